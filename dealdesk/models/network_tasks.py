@@ -1,0 +1,153 @@
+"""What one Spark task does for a neural network: score a batch, or take one shard through one epoch.
+
+This module needs only numpy and Arrow and is sent along with the tasks, so executors need not have the
+package installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+# Scores are counted in this many bins, which gives the area under the ROC curve at 200 thresholds.
+SCORE_BINS = 199
+
+# Inputs are standardised, so this only keeps absurd values from overflowing.
+_LARGEST_INPUT = 1e6
+_SCORING_ROWS = 2048
+
+SHARD_RESULT = (
+    "sums array<double>, "
+    "batches array<struct<split_name string, loss double, grad_norm double, n_rows int, n_correct int>>"
+)
+_BATCH = pa.struct(
+    {"split_name": pa.string(), "loss": pa.float64(), "grad_norm": pa.float64(), "n_rows": "int32", "n_correct": "int32"}
+)
+
+
+def layer_views(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each layer's matrix and bias, as views of the flat vector."""
+    ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(sizes)])
+    blocks = [block.reshape(-1, units) for block, units in zip(np.split(weights, ends[:-1]), sizes[1:])]
+    return [(block[:-1], block[-1]) for block in blocks]
+
+
+def _forward(layers, inputs: np.ndarray, dropout: float = 0.0, rng=None) -> tuple[list[np.ndarray], np.ndarray]:
+    """What went into each layer, and the class probabilities. Hidden units are ReLUs."""
+    signals = [inputs]
+    for matrix, bias in layers[:-1]:
+        hidden = np.maximum(signals[-1] @ matrix + bias, 0)
+        signals.append(hidden * (rng.random(hidden.shape) >= dropout) / (1 - dropout) if dropout else hidden)
+    scores = signals[-1] @ layers[-1][0] + layers[-1][1]
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return signals, odds / odds.sum(axis=1, keepdims=True)
+
+
+def predict(weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray) -> np.ndarray:
+    """The class probabilities of each row."""
+    layers = layer_views(weights, sizes)
+    chunks = np.array_split(inputs, len(inputs) // _SCORING_ROWS + 1)
+    return np.vstack([_forward(layers, chunk)[1] for chunk in chunks])
+
+
+def loss_gradient(layers, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, dropout=0.0, rng=None):
+    """A batch's class probabilities, and the flat gradient of its weighted mean log loss."""
+    signals, probabilities = _forward(layers, inputs, dropout, rng)
+    error = probabilities.copy()
+    error[np.arange(len(labels)), labels] -= 1
+    error *= row_weights[:, None] / len(labels)
+    parts = []
+    for (matrix, _), signal in zip(reversed(layers), reversed(signals)):
+        parts += [error.sum(axis=0), (signal.T @ error).ravel()]
+        if signal is not inputs:
+            error = (error @ matrix.T) * (signal > 0) / (1 - dropout)
+    return probabilities, np.concatenate(parts[::-1])
+
+
+def as_matrix(rows: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of equally long lists as a matrix."""
+    return rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).clip(-_LARGEST_INPUT, _LARGEST_INPUT)
+
+
+def _losses_and_hits(probabilities: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    own = probabilities[np.arange(len(labels)), labels].astype(float)
+    return -np.log(np.maximum(own, 1e-15)), probabilities.argmax(axis=1) == labels
+
+
+def _tally(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Rows, summed loss and hits, then a histogram of the last class's probability for other rows and its own."""
+    losses, hits = _losses_and_hits(probabilities, labels)
+    bins = np.minimum((probabilities[:, -1] * SCORE_BINS).astype(int), SCORE_BINS - 1)
+    histograms = np.bincount(bins + SCORE_BINS * (labels == probabilities.shape[1] - 1), minlength=2 * SCORE_BINS)
+    return np.concatenate([[len(labels), losses.sum(), hits.sum()], histograms])
+
+
+class ShardPass(NamedTuple):
+    """One pass over a shard: measure the given weights on all rows, then improve them on the fitting rows.
+
+    ``state`` has three rows: the weights and the two moment estimates of Adam (Kingma and Ba, 2015).
+    The task returns one row. Its ``sums`` are meant to be added up over shards: the two tallies, then
+    the step count and the new state, both times the number of fitting rows.
+    """
+
+    sizes: tuple[int, ...]
+    state: np.ndarray
+    steps: float
+    class_weights: np.ndarray
+    dropout: float
+    learning_rate: float
+    batch_size: int
+    seed: tuple[int, int]
+    trains: bool
+    logs_batches: bool
+
+    def _train(self, inputs: np.ndarray, labels: np.ndarray, rng) -> tuple[np.ndarray, np.ndarray, list[float]]:
+        """The new state, each row's probabilities when it was visited, and each batch's gradient norm."""
+        state = self.state.astype(inputs.dtype)
+        weights, momentum, energy = state
+        layers = layer_views(weights, self.sizes)
+        row_weights = self.class_weights[labels].astype(inputs.dtype)
+        seen, norms = np.empty((len(labels), self.sizes[-1])), []
+        for start in range(0, len(labels), self.batch_size):
+            rows = slice(start, start + self.batch_size)
+            seen[rows], gradient = loss_gradient(layers, inputs[rows], labels[rows], row_weights[rows], self.dropout, rng)
+            norms.append(float(np.sqrt(gradient @ gradient)))
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient * gradient - energy)
+            step = self.steps + len(norms)
+            rate = self.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+            weights -= rate * momentum / (np.sqrt(energy) + 1e-7)
+        return state, seen, norms
+
+    def _log(self, split: str, probabilities: np.ndarray, labels: np.ndarray, norms: Sequence[float] = ()) -> list:
+        losses, hits = _losses_and_hits(probabilities, labels)
+        batch = np.arange(len(labels)) // self.batch_size
+        n_rows = np.bincount(batch)
+        mean_losses, n_correct = np.bincount(batch, losses) / n_rows, np.bincount(batch, hits).astype(int)
+        return [(split, *line) for line in zip(mean_losses, norms or [None] * len(n_rows), n_rows, n_correct)]
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The function for ``mapInArrow`` over rows of ``inputs``, ``label`` and ``validates``."""
+        if not (batches := list(batches)):
+            return
+        shard = pa.concat_batches(batches)
+        inputs, labels = as_matrix(shard["inputs"], self.sizes[0]), shard["label"].to_numpy()
+        validates = shard["validates"].to_numpy(zero_copy_only=False)
+        measured = predict(self.state[0].astype(inputs.dtype), self.sizes, inputs)
+        tallies = [_tally(measured[rows], labels[rows]) for rows in (~validates, validates)]
+
+        rng = np.random.default_rng([*self.seed, TaskContext.get().partitionId()])
+        visited = rng.permutation(np.flatnonzero(~validates & self.trains))
+        state, seen, norms = self._train(inputs[visited], labels[visited], rng)
+        sums = np.concatenate([*tallies, len(visited) * np.append(self.steps + len(norms), state)])
+
+        log = []
+        if self.logs_batches:
+            log = self._log("valid", measured[validates], labels[validates])
+            log += self._log("train", seen, labels[visited], norms)
+        yield pa.record_batch({"sums": pa.array([sums]), "batches": pa.array([log], pa.list_(_BATCH))})
