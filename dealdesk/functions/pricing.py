@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dealdesk.functions.numeric import clip, is_finite, round_half_even
+from dealdesk.functions.text import PADDING
 
 LOST, PENDING, WON = 0, 1, 2
 
@@ -51,19 +52,20 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def _has_outcome(status: Column, outcome: int) -> Column:
-    spellings = "|".join(name.replace(" ", "[ -]") for name in OUTCOME_STATUSES[outcome])
-    return status.rlike(rf"\A\p{{IsWhite_Space}}*+(?i:{spellings})\p{{IsWhite_Space}}*+\z")
-
-
-def closed_flag(status: Column) -> Column:
-    """1 if the status means that the deal was won, else 0."""
-    return flag(_has_outcome(status, WON))
-
-
 def status_class(status: Column) -> Column:
     """The outcome class of a status, whatever its case, padding or hyphens; null if it is unknown."""
-    return F.coalesce(*[F.when(_has_outcome(status, outcome), outcome) for outcome in OUTCOME_STATUSES])
+    usual, unusual = [], []
+    for outcome, names in OUTCOME_STATUSES.items():
+        spellings = "|".join(name.replace(" ", "[ -]") for name in names)
+        usual.append(F.when(status.isin([name.title() for name in names]), outcome))
+        unusual.append(F.when(status.rlike(rf"\A{PADDING}(?i:{spellings}){PADDING}\z"), outcome))
+    # Nearly all statuses are written in title case, and never reach the slower patterns.
+    return F.coalesce(*usual, *unusual)
+
+
+def closed_flag(outcome: Column) -> Column:
+    """1 for the outcome class of a won deal, else 0."""
+    return flag(outcome == WON)
 
 
 def cyclic_encode(position: Column, period: int = 12) -> tuple[Column, Column]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealdesk.functions.numeric import add_up, clip
+from dealdesk.functions.numeric import clip
 
 DECISION_THRESHOLD = 0.5
 SMALLEST_PROBABILITY = 1e-15
@@ -18,14 +18,6 @@ def sigmoid(score: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-score))
 
 
-def softmax(scores: Sequence[Column]) -> list[Column]:
-    """Class probabilities from class scores. Measuring from the top score keeps huge scores from overflowing."""
-    top = F.greatest(*scores)
-    odds = [F.exp(score - top) for score in scores]
-    total = add_up(odds)
-    return [part / total for part in odds]
-
-
 def likeliest(probabilities: Sequence[str]) -> Column:
     """The position of the highest of some probability columns; the lowest position wins a tie."""
     top = F.greatest(*probabilities)

@@ -12,6 +12,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 # What exports write in place of a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL")
@@ -24,6 +25,11 @@ def strip(text: Column) -> Column:
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def has_content(text: Column) -> Column:
+    """Whether anything is left of the text once it is trimmed."""
+    return text.between("!", "~") | text.rlike(r"\P{IsWhite_Space}")
+
+
 def token_to_null(text: Column, keep: Collection[str] = ()) -> Column:
     """Null where the text is exactly one of the missing-value tokens, other than those in ``keep``."""
     return F.when(~text.isin([token for token in NULL_TOKENS if token not in keep]), text)

@@ -49,18 +49,16 @@ class OutcomeModel(ABC):
             return (F.col("p_close") > DECISION_THRESHOLD).cast("int")
         return likeliest(self.outputs)
 
-    def sweep(self, deals: DataFrame, key: str, feature: str, values: Column) -> DataFrame:
-        """Add ``curve``: each deal's probabilities with one feature set to each of some rising ``values``.
+    def transform_at(self, deals: DataFrame, feature: str, values: Sequence[float]) -> DataFrame:
+        """Score each deal with one feature set to each of a few values in turn, side by side in its row.
 
-        The curve is an array of structs with ``value`` and the outputs. ``key`` identifies a deal. Deals
-        are shuffled before they are repeated, so their repeats never leave the task that makes them.
+        Adds ``<output>_0`` for the first value, ``<output>_1`` for the second, and so on.
         """
-        spark = deals.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        points = deals.repartition(tasks, key).select("*", F.struct("*").alias("_deal"), F.explode(values).alias("value"))
-        scored = self.transform(points.withColumn(feature, F.col("value")))
-        curve = F.sort_array(F.collect_list(F.struct("value", *self.outputs)))
-        return scored.groupBy(key, "_deal").agg(curve.alias("curve")).select("_deal.*", "curve")
+        varied = deals.withColumn("_actual", F.col(feature))
+        for place, value in enumerate(values):
+            varied = self.transform(varied.withColumn(feature, F.lit(float(value))))
+            varied = varied.withColumnsRenamed({name: f"{name}_{place}" for name in self.outputs})
+        return varied.withColumn(feature, F.col("_actual")).drop("_actual")
 
 
 @contextmanager

@@ -13,13 +13,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.functions.numeric import add_up
-from dealdesk.functions.pricing import LOST, PENDING, WON, flag
-from dealdesk.functions.probability import sigmoid, softmax
+from dealdesk.functions.literals import double_sql, lookup_sql, name_sql
+from dealdesk.functions.pricing import LOST, PENDING, WON
 from dealdesk.models.base import CLOSE_FEATURES, CLOSE_PROBABILITY, STATUS_LINEAR_FEATURES, OutcomeModel
-from dealdesk.operators.encoding import MAX_CATEGORIES, indicator
+from dealdesk.operators.encoding import MAX_CATEGORIES, indicator_sql
 from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
-from dealdesk.operators.sizing import collect_bounded, local_table
+from dealdesk.operators.sizing import collect_bounded, local_table, split_codegen
 
 INTERCEPT = "intercept"
 
@@ -40,59 +39,52 @@ class LinearModel(OutcomeModel):
         rows = collect_bounded(terms.where(F.col("model_name") == model_name), _MOST_TERMS, f"terms of {model_name}")
         return cls({k: {row.feature: row.weight for row in rows if row.class_id == k} for k in cls.classes})
 
-    def terms(self) -> list[tuple[int, str, float]]:
-        """Class, feature name and weight of every term."""
-        return [(class_id, *term) for class_id, weights in self.weights.items() for term in weights.items()]
-
     def to_terms(self, spark: SparkSession, model_name: str) -> DataFrame:
         """The model as a table that :meth:`from_terms` reads."""
-        rows = [(model_name, *term) for term in self.terms()]
+        rows = [(model_name, class_id, *term) for class_id, terms in self.weights.items() for term in terms.items()]
         return local_table(spark, rows, "model_name string, class_id int, feature string, weight double")
 
-    def feature_values(self) -> dict[str, Column]:
-        """The value of each feature that the terms name, without the names that mean nothing."""
-        values = {}
-        for name in sorted({name for _, name, _ in self.terms()}):
-            if name == INTERCEPT:
-                values[name] = F.lit(1.0)
-            elif name in self.features.numeric:
-                values[name] = F.col(name)
-            elif column := next((c for c in self.features.categorical if name.startswith(f"{c}_")), None):
-                values[name] = indicator(column, name.removeprefix(f"{column}_"))
-        return values
-
-    def scores(self, without: str | None = None) -> list[Column]:
-        """The score of each class, optionally leaving one feature out."""
-        values = {name: value for name, value in self.feature_values().items() if name != without}
-        return [
-            add_up(values[name] * weight for name, weight in weights.items() if name in values)
-            for weights in self.weights.values()
-        ]
-
-    def slopes(self, feature: str) -> list[float]:
-        """By how much each class's score rises with one unit of a numeric feature."""
-        return [weights.get(feature, 0.0) for weights in self.weights.values()]
+    def _numeric_terms(self, class_id: int) -> dict[str, float]:
+        """A class's weights by the SQL for the value that they multiply, the intercept included."""
+        values = {INTERCEPT: "1D", **{name: name_sql(name) for name in self.features.numeric}}
+        return {values[name]: weight for name, weight in self.weights[class_id].items() if name in values}
+
+    def _category_terms(self, class_id: int, column: str) -> dict[str, float]:
+        prefix, terms = f"{column}_", self.weights[class_id]
+        return {name.removeprefix(prefix): weight for name, weight in terms.items() if name.startswith(prefix)}
+
+    def score(self, class_id: int) -> Column:
+        """The score of one class."""
+        parts = [f"{double_sql(weight)} * {value}" for value, weight in self._numeric_terms(class_id).items()]
+        parts += [lookup_sql(column, self._category_terms(class_id, column)) for column in self.features.categorical]
+        return F.expr(" + ".join(parts))
+
+    def slope(self, class_id: int, feature: str) -> float:
+        """By how much a class's score rises with one unit of a numeric feature."""
+        return self.weights[class_id].get(feature, 0.0) if feature in self.features.numeric else 0.0
 
     @abstractmethod
-    def probabilities(self, scores: Sequence[Column]) -> list[Column]:
+    def _probabilities_sql(self, scores: Sequence[str]) -> list[str]:
         """The outputs that follow from the class scores."""
 
-    def transform(self, deals: DataFrame) -> DataFrame:
-        names = [f"_score_{class_id}" for class_id in self.classes]
-        probabilities = self.probabilities([F.col(name) for name in names])
-        scored = deals.withColumns(dict(zip(names, self.scores())))
-        return scored.withColumns(dict(zip(self.outputs, probabilities))).drop(*names)
+    def _with_scores(self, deals: DataFrame) -> tuple[DataFrame, list[str]]:
+        scores = {f"_score_{class_id}": self.score(class_id) for class_id in self.classes}
+        return deals.withColumns(scores), list(scores)
 
-    def sweep(self, deals: DataFrame, key: str, feature: str, values: Column) -> DataFrame:
-        """As for any model, but without a shuffle, and the other features are scored only once per deal."""
-
-        def point(value: Column, rest: Column) -> Column:
-            scores = [rest[position] + slope * value for position, slope in enumerate(self.slopes(feature))]
-            named = [output.alias(name) for name, output in zip(self.outputs, self.probabilities(scores))]
-            return F.struct(value.alias("value"), *named)
+    def transform(self, deals: DataFrame) -> DataFrame:
+        scored, scores = self._with_scores(deals)
+        return scored.withColumns(dict(zip(self.outputs, map(F.expr, self._probabilities_sql(scores))))).drop(*scores)
 
-        rest_per_value = F.array_repeat(F.array(*self.scores(without=feature)), F.size(values))
-        return deals.withColumn("curve", F.zip_with(values, rest_per_value, point))
+    def transform_at(self, deals: DataFrame, feature: str, values: Sequence[float]) -> DataFrame:
+        """As for any model, but the features that stay fixed are scored only once."""
+        scored, scores = self._with_scores(deals.withColumns({"_actual": F.col(feature), feature: F.lit(0.0)}))
+        columns = {}
+        for place, value in enumerate(values):
+            moved = [f"({s} + {double_sql(self.slope(k, feature) * value)})" for k, s in zip(self.classes, scores)]
+            for name, probability in zip(self.outputs, self._probabilities_sql(moved)):
+                columns[f"{name}_{place}"] = F.expr(probability)
+        varied = split_codegen(scored).withColumns({feature: F.col("_actual"), **columns})
+        return split_codegen(varied.drop("_actual", *scores))
 
 
 class LinearCloseModel(LinearModel):
@@ -102,8 +94,8 @@ class LinearCloseModel(LinearModel):
     outputs = CLOSE_PROBABILITY
     classes = (1,)
 
-    def probabilities(self, scores: Sequence[Column]) -> list[Column]:
-        return [sigmoid(scores[0])]
+    def _probabilities_sql(self, scores: Sequence[str]) -> list[str]:
+        return [f"1 / (1 + exp(-{scores[0]}))"]
 
 
 class LinearStatusModel(LinearModel):
@@ -113,23 +105,36 @@ class LinearStatusModel(LinearModel):
     outputs = OUTCOME_PROBABILITIES
     classes = (LOST, PENDING, WON)
 
-    def probabilities(self, scores: Sequence[Column]) -> list[Column]:
-        return softmax(scores)
+    @staticmethod
+    def _odds_sql(scores: Sequence[str]) -> list[str]:
+        # Measuring from the top score keeps huge scores from overflowing.
+        return [f"exp({score} - greatest({', '.join(scores)}))" for score in scores]
+
+    def _probabilities_sql(self, scores: Sequence[str]) -> list[str]:
+        odds = self._odds_sql(scores)
+        return [f"{part} / ({' + '.join(odds)})" for part in odds]
+
+    def explain(self, deals: DataFrame, key: str) -> DataFrame:
+        """A row for each deal and class: its ``score``, its ``odds`` against the likeliest class, its ``probability``."""
+        scored, scores = self._with_scores(deals)
+        steps = zip(map(str, self.classes), scores, self._odds_sql(scores), self._probabilities_sql(scores))
+        cells = ", ".join(cell for row in steps for cell in row)
+        return scored.selectExpr(name_sql(key), f"stack({len(scores)}, {cells}) AS (class_id, score, odds, probability)")
 
     def gradient_norms(self, batched: DataFrame) -> DataFrame:
         """Per ``batch_id`` of labelled deals: the norm of the gradient of its summed and of its mean log loss."""
-        errors = {
-            f"_error_{class_id}": F.col(output) - flag(F.col(self.features.label) == class_id)
-            for class_id, output in zip(self.classes, self.outputs)
-        }
-        values = self.feature_values()
-        components = [F.sum(F.col(f"_error_{k}") * values[name]) for k, name, _ in self.terms() if name in values]
-        norm = F.expr("sqrt(aggregate(gradient, 0D, (total, part) -> total + part * part))")
+        errors, components = {}, []
+        for class_id, output in zip(self.classes, self.outputs):
+            errors[f"_error_{class_id}"] = F.expr(f"{output} - int({self.features.label} = {class_id})")
+            values = list(self._numeric_terms(class_id))
+            for column in self.features.categorical:
+                values += [indicator_sql(column, category) for category in self._category_terms(class_id, column)]
+            components += [f"sum(_error_{class_id} * {value})" for value in values]
+        norm = F.expr(f"sqrt(aggregate(array({', '.join(['0D', *components])}), 0D, (total, g) -> total + g * g))")
         return (
             self.transform(batched)
             .withColumns(errors)
             .groupBy("batch_id")
-            .agg(F.count("*").cast("int").alias("n_rows"), F.array(*components).cast("array<double>").alias("gradient"))
-            .select("batch_id", "n_rows", norm.alias("grad_norm_sum"))
+            .agg(F.count("*").cast("int").alias("n_rows"), norm.alias("grad_norm_sum"))
             .withColumn("grad_norm_mean", F.col("grad_norm_sum") / F.col("n_rows"))
         )

@@ -11,7 +11,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.functions.numeric import add_up
 from dealdesk.operators.encoding import Encoding
 from dealdesk.operators.sizing import spread
 from dealdesk.session import cached
@@ -35,11 +34,9 @@ def pca_projection(df: DataFrame, encoding: Encoding, keep: Sequence[str], k: in
     The axes are those of all rows. Each points the way that makes its largest loading positive.
     """
     mean, axes, shares = _principal_axes(df, encoding, k)
-    inputs = [*encoding.scaled(), *encoding.indicators()]
     coordinates = []
     for number, axis in enumerate(axes, 1):
         loadings = axis * np.sign(axis[np.abs(axis).argmax()])
-        projected = add_up(value * loading for value, loading in zip(inputs, loadings.tolist()))
-        coordinates.append((projected - float(mean @ loadings)).alias(f"pc{number}"))
+        coordinates.append((encoding.dot(loadings) - float(mean @ loadings)).alias(f"pc{number}"))
     explained = [F.lit(share).alias(f"explained_{number}") for number, share in enumerate(shares.tolist(), 1)]
     return df.select(*keep, *coordinates, *explained)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from dealdesk.operators.columns import columns_of_type, drop_columns, normalize_
 from dealdesk.operators.locations import PLACE, geocode_join, tidy_places
 from dealdesk.operators.phones import PhoneRules, normalize_phones
 from dealdesk.operators.profiling import commonest, with_every_column
+from dealdesk.operators.sizing import split_codegen
 
 # Addresses, contact names and the packing label, which no later job needs.
 DROPPED_COLUMNS = ("addressline1", "addressline2", "postalcode", "contactfirstname", "contactlastname", "dealsize")
@@ -27,6 +29,7 @@ PARSERS: Mapping[str, Callable[[Column], Column]] = {
     "salesamount": parse_number,
     "orderdate": parse_timestamp,
 }
+_ID_TYPES = {"ordernumber": "bigint", "orderlinenumber": "int", "qtr_id": "int", "month_id": "int", "year_id": "int"}
 
 # The territory NA is North America, not a missing value.
 NORTH_AMERICA = "NA"
@@ -61,6 +64,12 @@ def coerce_fields(df: DataFrame, parsers: Mapping[str, Callable[[Column], Column
     return strip_text(df, parsers).withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
 
 
+def coerce_ids(df: DataFrame) -> DataFrame:
+    """Convert those order and calendar ids that the table has from text to integers."""
+    present = set(df.columns)
+    return coerce_fields(df, {name: partial(parse_whole_number, to=to) for name, to in _ID_TYPES.items() if name in present})
+
+
 def coercion_losses(df: DataFrame, parsers: Mapping[str, Callable[[Column], Column]] = PARSERS) -> DataFrame:
     """Per column: how many values are missing, parse or would be lost, and the commonest lost text."""
     cells = []
@@ -95,8 +104,8 @@ def clean_lines(raw: DataFrame, lookups: Lookups) -> DataFrame:
     lines = coerce_fields(drop_columns(lines, DROPPED_COLUMNS).drop("exported_at"))
     lines = strip_text(lines, TRIMMED_COLUMNS)
     lines = apply_null_tokens(lines, [name for name in columns_of_type(lines, StringType) if name not in PLACE])
-    lines = geocode_join(tidy_places(lines, lookups.city_fixes), lookups.gazetteer)
-    lines = normalize_phones(lines, lookups.phone_rules).withColumn("phone", F.col("phone_e164"))
+    lines = geocode_join(tidy_places(split_codegen(lines), lookups.city_fixes), lookups.gazetteer)
+    lines = normalize_phones(split_codegen(lines), lookups.phone_rules).withColumn("phone", F.col("phone_e164"))
     return fill_territory(lines).drop("is_known", "phone_e164", "phone_verdict")
 
 

@@ -7,14 +7,16 @@ feature changes, and the discount is taken off ``priceeach * quantityordered``.
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealdesk.functions.literals import double_sql, name_sql
 from dealdesk.functions.numeric import is_finite
 from dealdesk.functions.pricing import expected_revenue
+from dealdesk.functions.probability import sigmoid
 from dealdesk.models.base import OutcomeModel
 from dealdesk.models.linear import LinearCloseModel
 from dealdesk.operators.cleaning import strip_text
@@ -57,11 +59,9 @@ def valid_contexts(requests: DataFrame) -> DataFrame:
 
 
 def _with_grid_size(contexts: DataFrame) -> DataFrame:
-    return with_grid(contexts).withColumns(
-        {
-            "n_grid": F.expr(f"int(floor((discount_max - discount_min) / discount_step + {_GRID_SLACK}) + 1)"),
-            "list_revenue": F.col("priceeach") * F.col("quantityordered"),
-        }
+    steps = f"floor(try_divide(discount_max - discount_min, discount_step) + {_GRID_SLACK})"
+    return with_grid(contexts).selectExpr(
+        "*", f"int({steps} + 1) AS n_grid", "priceeach * quantityordered AS list_revenue"
     )
 
 
@@ -69,62 +69,75 @@ def _grid_point(number: Column) -> Column:
     return F.col("discount_min") + number * F.col("discount_step")
 
 
-def _grid_points(first: Column, last: Column) -> Column:
-    return F.transform(F.sequence(first, last), _grid_point)
+def _offer_at(contexts: DataFrame, model: OutcomeModel, number: Column) -> DataFrame:
+    """Set the discount feature to a grid point, and add its ``p_close`` and ``expected_revenue``."""
+    scored = model.transform(contexts.withColumn(DISCOUNT, _grid_point(number)))
+    return scored.withColumn("expected_revenue", expected_revenue(*map(F.col, ["list_revenue", DISCOUNT, "p_close"])))
 
 
-def _revenue(discount: Column, p_close: Column) -> Column:
-    return expected_revenue(F.col("list_revenue"), discount, p_close)
+def _every_offer(contexts: DataFrame, model: OutcomeModel) -> DataFrame:
+    points = contexts.withColumn("grid_no", F.expr("explode(sequence(0, n_grid - 1))"))
+    return _offer_at(points, model, F.col("grid_no"))
 
 
-def _best_point(curve: Column) -> Column:
-    """The point of a curve with the highest revenue, the lowest discount on ties."""
+def _search_grid(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
+    """The best offer of any model. It is picked before the shuffle, which moves one row per context."""
+    others = [name for name in contexts.columns if name not in (key, DISCOUNT)]
+    standing = F.struct("expected_revenue", -F.col("grid_no"), DISCOUNT, "p_close", *others)
+    return _every_offer(contexts, model).groupBy(key).agg(F.max(standing).alias("_best")).select(key, "_best.*")
 
-    def standing(point: Column) -> Column:
-        revenue = _revenue(point.value, point.p_close)
-        return F.struct(revenue.alias("revenue"), (-point.value).alias("thrift"), point.value, point.p_close)
 
-    return F.array_max(F.transform(curve, standing))
-
-
-def _with_peak_span(contexts: DataFrame, model: LinearCloseModel) -> DataFrame:
-    """Add ``_first`` and ``_last``: the two grid points between which a logistic model's revenue peaks.
+def _solve_for_peak(contexts: DataFrame, model: LinearCloseModel) -> DataFrame:
+    """The best offer of a logistic model, from the two grid points around the peak of its revenue.
 
     With the score ``s + w * d``, revenue is proportional to ``(100 - d) * sigmoid(s + w * d)``. For ``w > 0``
-    that is log-concave, and peaks at ``d = 100 - (1 + y) / w`` where ``y + ln(y) = s + 100 * w - 1``. Where this
-    does not apply, or doubles would underflow or overflow and so create ties, the span is the whole grid.
+    that is log-concave, and peaks at ``d = 100 - (1 + y) / w`` where ``y + ln(y) = s + 100 * w - 1``. Three
+    Newton steps give ``y``. Where this does not apply, or where doubles would underflow and so create ties,
+    the context tries its whole grid.
     """
-    (slope,), (rest,) = model.slopes(DISCOUNT), model.scores(without=DISCOUNT)
-    end = F.col("n_grid") - 1
-    if not 1e-6 < slope < 1:
-        return contexts.withColumns({"_first": F.lit(0), "_last": end})
-    target, root = F.col("_target"), F.col("_root")
-    is_regular = F.col("list_revenue").between(1e-50, 1e50) & (F.abs(target) < 300)
-    solved = contexts.withColumn("_target", rest + (100 * slope - 1))
-    solved = solved.withColumn("_root", F.when(is_regular, F.log1p(F.exp(target))))
+    slope = model.slope(1, DISCOUNT)
+    target = f"(_score + {double_sql(100 * slope - 1)})"
+    is_regular = f"{1e-6 < slope < 1} AND list_revenue BETWEEN 1e-50 AND 1e50 AND abs({target}) < 300"
+    solved = contexts.withColumn(DISCOUNT, F.lit(0.0)).withColumn("_score", model.score(1))
+    solved = solved.withColumn("_y", F.expr(f"IF({is_regular}, log1p(exp({target})), NULL)"))
     for _ in range(3):
-        solved = solved.withColumn("_root", root * (1 + target - F.log(root)) / (1 + root))
-    before_peak = F.floor((100 - (1 + root) / slope - F.col("discount_min")) / F.col("discount_step"))
-    first = F.least(F.greatest(before_peak, F.lit(0)), end).cast("int")
-    last = F.when(root.isNull(), end).otherwise(F.least(first + 1, end))
-    return solved.withColumns({"_first": first, "_last": last}).drop("_target", "_root")
+        solved = solved.withColumn("_y", F.expr(f"_y * (1 + {target} - ln(_y)) / (1 + _y)"))
+    steps_to_peak = f"(100 - try_divide(1 + _y, {double_sql(slope)}) - discount_min) / discount_step"
+    solved = solved.withColumn("_before", F.expr(f"int(least(greatest(floor({steps_to_peak}), 0), n_grid - 1))"))
+
+    def revenue(number: Column) -> Column:
+        discount = _grid_point(number)
+        return expected_revenue(F.col("list_revenue"), discount, sigmoid(F.col("_score") + slope * discount))
+
+    before, after = F.col("_before"), F.expr("least(_before + 1, n_grid - 1)")
+    whole_grid = F.transform(F.expr("sequence(0, n_grid - 1)"), lambda number: F.struct(revenue(number), -number))
+    best = (
+        F.when(F.col("_y").isNull(), -F.array_max(whole_grid)["col2"])
+        .when(revenue(after) > revenue(before), after)
+        .otherwise(before)
+    )
+    return _offer_at(solved, model, best)
 
 
 def recommend_discount(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
     """Add ``n_grid``, ``list_revenue``, and ``best_discount`` with its ``p_close`` and ``expected_revenue``.
 
-    The best discount is the grid point with the highest revenue, the lowest on ties. A logistic model
-    needs no shuffle, and two points per context however fine the grid is.
+    The best discount is the grid point with the highest revenue, the lowest on ties. ``key`` identifies a
+    context. A logistic model needs no shuffle, and the same time however fine the grid is.
     """
-    sized = _with_grid_size(contexts)
-    if isinstance(model, LinearCloseModel):
-        spans = _with_peak_span(sized, model)
-    else:
-        spans = sized.withColumns({"_first": F.lit(0), "_last": F.col("n_grid") - 1})
-    swept = model.sweep(spans, key, DISCOUNT, _grid_points(F.col("_first"), F.col("_last")))
-    return swept.withColumn("_best", _best_point(F.col("curve"))).selectExpr(
-        *sized.columns, "_best.value AS best_discount", "_best.p_close", "_best.revenue AS expected_revenue"
-    )
+    sized = _with_grid_size(contexts.drop(DISCOUNT))
+    best = _solve_for_peak(sized, model) if isinstance(model, LinearCloseModel) else _search_grid(sized, model, key)
+    return best.withColumnRenamed(DISCOUNT, "best_discount").select(*sized.columns, *ADVICE)
+
+
+def answer_requests(requests: DataFrame, model: LinearCloseModel, key: str) -> DataFrame:
+    """Recommend for every quote request in one pass; one that is not ``is_valid`` gets null advice."""
+    checked = check_requests(requests).withColumn("is_valid", F.col("reason").isNull())
+
+    def if_valid(names: Iterable[str]) -> dict[str, Column]:
+        return {name: F.when(F.col("is_valid"), F.col(name)) for name in names}
+
+    return recommend_discount(checked.withColumns(if_valid(DEFAULT_GRID)), model, key).withColumns(if_valid(ADVICE))
 
 
 def discount_curve(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
@@ -132,20 +145,18 @@ def discount_curve(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFr
 
     ``expected_revenue`` has the discount taken off and ``expected_profit`` does not. ``is_best`` marks the
     recommended point. ``scaled_p_close`` is ``p_close`` times the best revenue, to draw both on one axis.
+    The best point is found first, so that the rows of the curves need not be shuffled or sorted.
     """
-    whole_grid = _grid_points(F.lit(0), F.col("n_grid") - 1)
-    sized = _with_grid_size(contexts)
-    swept = model.sweep(sized, key, DISCOUNT, whole_grid).withColumn("_best", _best_point(F.col("curve")))
-    discount, p_close = F.col("_point.value"), F.col("_point.p_close")
-    return swept.select("*", F.posexplode_outer("curve").alias("grid_no", "_point")).select(
-        *sized.columns,
+    advised = recommend_discount(contexts, model, key).withColumnRenamed("expected_revenue", "_best_revenue")
+    return _every_offer(advised, model).selectExpr(
+        *map(name_sql, contexts.drop(DISCOUNT).columns),
         "grid_no",
-        discount.alias("discount"),
-        p_close,
-        (p_close * F.col("list_revenue")).alias("expected_profit"),
-        _revenue(discount, p_close).alias("expected_revenue"),
-        (p_close * F.col("_best.revenue")).alias("scaled_p_close"),
-        (discount == F.col("_best.value")).alias("is_best"),
+        f"{DISCOUNT} AS discount",
+        "p_close",
+        "p_close * list_revenue AS expected_profit",
+        "expected_revenue",
+        "p_close * _best_revenue AS scaled_p_close",
+        f"{DISCOUNT} = best_discount AS is_best",
     )
 
 

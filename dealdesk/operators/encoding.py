@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.functions.numeric import add_up, finite_or_null
-from dealdesk.functions.pricing import flag
+from dealdesk.functions.literals import double_sql, lookup_sql, name_sql, text_sql
+from dealdesk.functions.numeric import finite_or_null
 from dealdesk.operators.ordering import top_k
 from dealdesk.operators.profiling import value_counts
 from dealdesk.operators.sizing import collect_bounded, join_lookup
@@ -48,14 +48,14 @@ class Scale:
     mean: float | None
     deviation: float
 
-    def apply(self, value: Column) -> Column:
-        """The value in deviations from the mean."""
-        return (value - F.lit(self.mean).cast("double")) / self.deviation
+    def sql(self, column: str) -> str:
+        """The column's value in deviations from the mean."""
+        return f"({name_sql(column)} - {double_sql(self.mean)}) / {double_sql(self.deviation)}"
 
 
 def scale_aggregates(column: str) -> dict[str, Column]:
     """The aggregates for the fields of a :class:`Scale`, using the population standard deviation."""
-    name = f"`{column}`"
+    name = name_sql(column)
     varies = f"min({name}) < max({name}) AND stddev_pop({name}) > 0"
     return {
         "mean": F.expr(f"IF({varies}, avg({name}), min({name}))"),
@@ -71,9 +71,7 @@ def fit_scales(df: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def standardize(df: DataFrame, scales: Mapping[str, Scale], prefix: str = "z_") -> DataFrame:
     """Add the scaled value of each column under a prefix; null where the value is not finite."""
-    return df.withColumns(
-        {prefix + name: scale.apply(finite_or_null(F.col(name).cast("double"))) for name, scale in scales.items()}
-    )
+    return df.withColumns({prefix + name: finite_or_null(F.expr(scale.sql(name))) for name, scale in scales.items()})
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,9 +87,9 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[st
     return {name: sorted(row.category for row in rows if row.column == name) for name in columns}
 
 
-def indicator(column: str, category: str) -> Column:
+def indicator_sql(column: str, category: str) -> str:
     """1 where the column, as text, is exactly the category, else 0."""
-    return flag(F.col(column).cast("string") == category)
+    return f"int(string({name_sql(column)}) <=> {text_sql(category)})"
 
 
 @dataclass(frozen=True)
@@ -119,36 +117,43 @@ class Encoding:
         """The name of each matrix column; indicators are called ``<column>_<category>``."""
         return [*self.scales, *[f"{column}_{category}" for column, category in self.categories]]
 
-    def scaled(self) -> list[Column]:
+    def scaled_sql(self) -> list[str]:
         """The numeric block."""
-        return [scale.apply(F.col(name)) for name, scale in self.scales.items()]
+        return [scale.sql(name) for name, scale in self.scales.items()]
 
-    def indicators(self) -> list[Column]:
+    def indicators_sql(self) -> list[str]:
         """The indicator block."""
-        return [indicator(column, category) for column, category in self.categories]
+        return [indicator_sql(column, category) for column, category in self.categories]
 
     def row(self) -> Column:
         """The whole matrix row, as an array of doubles."""
-        return F.array(*self.scaled(), *self.indicators())
+        return F.expr(f"array({', '.join(self.scaled_sql() + self.indicators_sql())})")
+
+    def dot(self, vector: Sequence[float]) -> Column:
+        """The inner product of the matrix row with a vector, without building the row."""
+        entries = iter(vector)
+        parts = [f"{scaled} * {double_sql(next(entries))}" for scaled in self.scaled_sql()]
+        parts += [lookup_sql(column, dict(zip(seen, entries))) for column, seen in self.vocabularies.items()]
+        return F.expr(" + ".join(parts))
 
 
 def design_matrix(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, a ``z_`` column for each scaled number, and the array ``indicators``."""
-    scaled = [value.alias(f"z_{name}") for name, value in zip(encoding.scales, encoding.scaled())]
-    indicators = encoding.indicators()
+    scaled = [F.expr(value).alias(f"z_{name}") for name, value in zip(encoding.scales, encoding.scaled_sql())]
+    indicators = encoding.indicators_sql()
     if len(scaled) + len(indicators) != len(set(encoding.names)):
         raise ValueError("The feature names do not match the width of the matrix")
-    return df.select(*keep, *scaled, F.array(*indicators).cast("array<int>").alias("indicators"))
+    return df.select(*keep, *scaled, F.expr(f"CAST(array({', '.join(indicators)}) AS array<int>) AS indicators"))
 
 
 def matrix_density(df: DataFrame, encoding: Encoding) -> DataFrame:
     """One row with the size of the design matrix and the share of its cells that are not zero."""
-    nonzero = [F.count_if(F.abs(value) > _ZERO_TOLERANCE) for value in encoding.scaled()]
-    nonzero += [F.count_if(F.col(name).cast("string").isin(list(seen))) for name, seen in encoding.vocabularies.items()]
-    sizes = df.agg(
-        F.count("*").alias("n_rows"),
-        F.lit(len(encoding.names)).cast("bigint").alias("n_columns"),
-        add_up(nonzero).cast("bigint").alias("n_nonzero"),
+    nonzero = [f"int(abs({value}) > {_ZERO_TOLERANCE})" for value in encoding.scaled_sql()]
+    nonzero += [f"int({lookup_sql(name, dict.fromkeys(seen, 1))})" for name, seen in encoding.vocabularies.items()]
+    sizes = df.selectExpr(
+        "count(*) AS n_rows",
+        f"{len(encoding.names)}L AS n_columns",
+        f"coalesce(sum({' + '.join(nonzero)}), 0) AS n_nonzero",
     )
     density = F.expr("try_divide(n_nonzero, n_rows * n_columns)")
     return sizes.withColumns({"density": density, "sparsity": 1.0 - density})

@@ -11,14 +11,14 @@ Each selection comes with all features; Spark computes only those that a job goe
 from __future__ import annotations
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.functions import pricing
 from dealdesk.functions.numeric import is_finite
-from dealdesk.operators.cleaning import strip_text
+from dealdesk.functions.text import has_content, strip
 from dealdesk.operators.columns import normalize_headers
 from dealdesk.operators.quantiles import quantiles
 from dealdesk.operators.sizing import attach_summary
@@ -48,35 +48,41 @@ _MODEL_READY_COLUMNS = (
 _POSITIVE_PRICES = "msrp > 0 AND priceeach > 0"
 
 
-def with_features(deals: DataFrame) -> DataFrame:
-    """Trim product line and status, and add every feature and label that is derived from a single deal."""
-    msrp, price, status = F.col("msrp"), F.col("priceeach"), F.col("status")
+@cache
+def _derived_columns() -> dict[str, Column]:
+    msrp, price = F.col("msrp"), F.col("priceeach")
     discount = pricing.discount_pct(msrp, price)
     size = price * F.col("quantityordered")
     month_sin, month_cos = pricing.cyclic_encode(F.col("month_id"))
-    derived = deals.withColumns(
-        {
-            "discount_percentage": discount,
-            DISCOUNT: pricing.clip_discount(discount),
-            "discount_outlier_flag": pricing.discount_outlier_flag(discount),
-            "deal_size": size,
-            "log_deal_size": F.log1p(size),
-            "price_to_msrp_ratio": F.try_divide(price, msrp),
-            "is_q4": pricing.flag(F.col("qtr_id") == 4),
-            "is_year_end": pricing.flag(F.col("month_id") == 12),
-            "month_sin": month_sin,
-            "month_cos": month_cos,
-            "is_closed": pricing.closed_flag(status),
-            "status_class": pricing.status_class(status),
-        }
-    )
-    return strip_text(derived, ["productline", "status"])
+    outcome = pricing.status_class(F.col("status"))
+    return {
+        "productline": strip(F.col("productline")),
+        "status": strip(F.col("status")),
+        "discount_percentage": discount,
+        DISCOUNT: pricing.clip_discount(discount),
+        "discount_outlier_flag": pricing.discount_outlier_flag(discount),
+        "deal_size": size,
+        "log_deal_size": F.log1p(size),
+        "price_to_msrp_ratio": F.try_divide(price, msrp),
+        "is_q4": pricing.flag(F.col("qtr_id") == 4),
+        "is_year_end": pricing.flag(F.col("month_id") == 12),
+        "month_sin": month_sin,
+        "month_cos": month_cos,
+        "is_closed": pricing.closed_flag(outcome),
+        "status_class": outcome,
+    }
+
+
+def with_features(deals: DataFrame) -> DataFrame:
+    """Trim product line and status, and add every feature and label that is derived from a single deal."""
+    return deals.withColumns(_derived_columns())
 
 
+@cache
 def is_filled(name: str) -> Column:
     """Whether an essential field of a deal holds a usable value; false or null if it does not."""
     if name == "productline":
-        return F.col(name).rlike(r"\P{IsWhite_Space}")
+        return has_content(F.col(name))
     return is_finite(F.col(name)) if name in ("msrp", "priceeach") else F.col(name).isNotNull()
 
 

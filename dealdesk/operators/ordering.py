@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from dealdesk.operators.sizing import is_small, pin
 from dealdesk.session import materialize
 
-ROWS_PER_RANGE = 250_000
+ROWS_PER_RANGE = 50_000
 MAX_RANGES = 20_000
+_PROBES_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,11 @@ def _range_count(n_rows: int) -> int:
 
 def range_cuts(df: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into ranges of similar size; none if all rows fit one range."""
-    ranges = _range_count(df.count())
-    if ranges <= 1:
+    n_rows = df.count()
+    if (ranges := _range_count(n_rows)) <= 1:
         return []
-    shares = [cut / ranges for cut in range(1, ranges)]
-    return sorted(set(df.approxQuantile(column, shares, 0.25 / ranges)))
+    probes = df.select(column).sample(min(1.0, _PROBES_PER_RANGE * ranges / n_rows), seed=0)
+    return sorted(set(probes.approxQuantile(column, [cut / ranges for cut in range(1, ranges)], 0.1 / ranges)))
 
 
 def random_bits_cuts(n_rows: int) -> list[float]:

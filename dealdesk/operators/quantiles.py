@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from dealdesk.functions.literals import double_sql
 from dealdesk.operators.sizing import join_lookup, pin
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -23,6 +24,7 @@ CELLS_PER_OCTAVE = 256
 # A cell with up to SORTABLE_ROWS rows is divided into its values, a larger one into SLICES equal parts.
 SORTABLE_ROWS = 1_000_000
 SLICES = 4096
+_MOST_RANGES_IN_FILTER = 48
 
 # The rank of an approximate quantile is off by at most one part in this many.
 SKETCH_ACCURACY = 10_000
@@ -49,6 +51,14 @@ def _cells_holding_ranks(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _within_any(ranges: Sequence[Row]) -> str:
+    """A filter that spares most values the join with the cells; it lets all pass if there are many cells."""
+    if len(ranges) > _MOST_RANGES_IN_FILTER:
+        return "true"
+    ends = [[double_sql(end) if isinstance(end, float) else f"{end}L" for end in pair] for pair in sorted(set(ranges))]
+    return " OR ".join(f"_value >= {lo} AND _value <= {hi}" for lo, hi in ends)
+
+
 def order_statistics(df: DataFrame, value: str, ranks: Column, by: Sequence[str] = ()) -> DataFrame:
     """The values at some zero-based ranks of each group's sorted values, nulls left out.
 
@@ -67,11 +77,11 @@ def order_statistics(df: DataFrame, value: str, ranks: Column, by: Sequence[str]
         .withColumn("_ranks", F.array_distinct(ranks))
     )
     cells = pin(_cells_holding_ranks(histogram, by))
-    while not (undecided := cells.where("_lo < _hi")).isEmpty():
+    while ranges := (undecided := cells.where("_lo < _hi")).select("_lo", "_hi").take(_MOST_RANGES_IN_FILTER + 1):
         own_value = F.expr(f"IF(_rows <= {SORTABLE_ROWS}, _value, NULL)")
         own_slice = F.expr(f"floor((_value - _lo) / (_hi - _lo) * {SLICES})")
         parts = (
-            join_lookup(values, undecided, [*by, "_cell"], "inner")
+            join_lookup(values.where(_within_any(ranges)), undecided, [*by, "_cell"], "inner")
             .where("_value BETWEEN _lo AND _hi")
             .groupBy(*by, "n_values", "_cell", "_below", "_ranks", own_slice, own_value)
             .agg(*extent)

@@ -10,13 +10,13 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealdesk.functions.randomness import SEED, normal, random_bits, uniform, uniform_between
-from dealdesk.operators.ordering import random_bits_cuts, with_position
+from dealdesk.operators.ordering import random_bits_cuts, top_k, with_position
 from dealdesk.operators.quantiles import order_statistics, quantiles
-from dealdesk.operators.sizing import attach_summary, collect_bounded, join_lookup, pin
+from dealdesk.operators.sizing import attach_summary, collect_bounded
 
 BATCH_SIZE = 64
 
@@ -77,16 +77,14 @@ def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
 def bootstrap(df: DataFrame, key: str, n: int = 200, seed: int = SEED) -> DataFrame:
     """``n`` rows with replacement, numbered by ``draw_id``.
 
-    Each draw names a position in a random order of the rows. The rows at those positions are found by
-    counting and fetched in one more scan, so the table is not shuffled.
+    Each draw names one of all positions at random. Since only their pattern of repeats matters, the
+    distinct positions are then filled from a sample without replacement, and the table is never numbered.
     """
     position = F.floor(uniform("draw_id", "bootstrap", seed) * df.count())
-    numbers = df.sparkSession.range(n).select(F.col("id").cast("int").alias("draw_id"))
-    draws = pin(numbers.withColumn("rank", position))
-    lots = df.withColumn("_lot", random_bits(key, "bootstrap order", seed))
-    positions = F.expr(f"array({', '.join(f'{row.rank}L' for row in draws.collect())})")
-    drawn = order_statistics(lots, "_lot", positions).join(draws, "rank").selectExpr("value AS _lot", "draw_id")
-    return join_lookup(lots, pin(drawn), ["_lot"], "inner").select("draw_id", *df.columns)
+    draws = df.sparkSession.range(n).select(F.col("id").cast("int").alias("draw_id"))
+    slots = draws.withColumn("_slot", F.dense_rank().over(Window.orderBy(position)))
+    sampled = top_k(df, n, "_slot", random_bits(key, "bootstrap order", seed), key)
+    return slots.join(sampled, "_slot").drop("_slot")
 
 
 def jitter(df: DataFrame, key: str, columns: Sequence[str], spread: float = 0.05, seed: int = SEED) -> DataFrame:

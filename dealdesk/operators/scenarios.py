@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -29,6 +30,9 @@ STRESS_DISCOUNT = 50.0
 JITTERED_FEATURES = ("msrp", "priceeach", "log_deal_size", "price_to_msrp_ratio")
 JITTER = 0.03
 
+GRID_AXES = ("log_deal_size", DISCOUNT)
+CLOUD_AXES = (*GRID_AXES, "quantityordered")
+
 
 def with_profit(scored: DataFrame, pending_value: float = PENDING_VALUE) -> DataFrame:
     """Add ``expected_profit`` and ``profit_margin`` to deals with outcome probabilities."""
@@ -64,8 +68,8 @@ def scores_per_discount(scores: DataFrame, deals: DataFrame, by: Sequence[str],
     return pin(valued.groupBy(*by, DISCOUNT).agg(F.sum("n_scores").alias("n_scores"), *_risk_means(F.col("n_scores"))))
 
 
-def _share(point: Column) -> Column:
-    return value_share(point["p_won"], point["p_pending"])
+def _share_at(place: int) -> Column:
+    return value_share(F.col(f"p_won_{place}"), F.col(f"p_pending_{place}"))
 
 
 def scenario_sweep(
@@ -73,28 +77,29 @@ def scenario_sweep(
 ) -> DataFrame:
     """A row for each deal and ``discount``, all else held fixed, with probabilities, profit and margin.
 
-    ``bin_no`` cuts the discounts into equal-width bins, and ``bin_profit`` is the deal's mean profit in the bin.
+    ``bin_no`` cuts the discounts into equal-width bins, and ``bin_profit`` is the deal's mean profit in the
+    bin. All of it is computed in the deal's own row, so nothing is shuffled.
     """
-    discounts = sorted(discounts)
-    edges = [discounts[0] + number * (discounts[-1] - discounts[0]) / bins for number in range(1, bins)]
-    bin_of = [bisect.bisect_left(edges, discount) for discount in discounts]
-    members = [[place for place, own in enumerate(bin_of) if own == number] for number in range(bins)]
-    curve = F.col("curve")
-    bin_shares = [add_up(_share(curve[place]) for place in places) / max(len(places), 1) for places in members]
-    points = (
-        model.sweep(deals, key, DISCOUNT, F.lit(discounts))
-        .withColumn("_bin_shares", F.array(*bin_shares))
-        .select(key, "deal_size", "_bin_shares", F.posexplode_outer("curve").alias("_place", "_point"))
-        .select("*", "_point.*", F.lit(bin_of)[F.col("_place")].alias("bin_no"))
-    )
+    edges = [min(discounts) + number * (max(discounts) - min(discounts)) / bins for number in range(1, bins)]
+    members = defaultdict(list)
+    for place, discount in enumerate(discounts):
+        members[bisect.bisect_left(edges, discount)].append(place)
+    bin_shares = {f"_bin_{number}": add_up(map(_share_at, places)) / len(places) for number, places in members.items()}
+    rows = [
+        ", ".join([str(place), *[f"{name}_{place}" for name in model.outputs], str(number), f"_bin_{number}"])
+        for number, places in members.items()
+        for place in places
+    ]
+    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (_place, {', '.join(model.outputs)}, bin_no, _bin_share)"
+    points = model.transform_at(deals, DISCOUNT, discounts).withColumns(bin_shares).selectExpr(key, "deal_size", stacked)
     return with_profit(points).select(
         key,
-        F.col("value").alias("discount"),
+        F.lit(list(discounts))[F.col("_place")].alias("discount"),
         *model.outputs,
         "expected_profit",
         "profit_margin",
         "bin_no",
-        F.expr("_bin_shares[bin_no] * deal_size AS bin_profit"),
+        F.expr("_bin_share * deal_size AS bin_profit"),
     )
 
 
@@ -106,23 +111,18 @@ def stress_test(
     ``sweep_min_margin`` and ``sweep_max_margin`` give the range of the ordinary sweep for comparison.
     """
     size = F.col("deal_size")
-    margins = F.when(size != 0, F.transform("curve", lambda point: _share(point) * 100))
-    stressed = model.sweep(deals, key, DISCOUNT, F.lit(list(SWEEP_DISCOUNTS))).withColumns(
+    shares = [_share_at(place) for place in range(len(SWEEP_DISCOUNTS))]
+    stressed = model.transform_at(deals, DISCOUNT, SWEEP_DISCOUNTS).withColumns(
         {
-            "_margins": margins,
+            "sweep_min_margin": F.when(size != 0, F.least(*shares) * 100),
+            "sweep_max_margin": F.when(size != 0, F.greatest(*shares) * 100),
             DISCOUNT: F.lit(discount),
             "log_deal_size": F.col("log_deal_size") + log_shift,
             "deal_size": size * math.exp(log_shift),
         }
     )
     return with_profit(model.transform(stressed)).select(
-        key,
-        *model.outputs,
-        "deal_size",
-        "expected_profit",
-        "profit_margin",
-        F.array_min("_margins").alias("sweep_min_margin"),
-        F.array_max("_margins").alias("sweep_max_margin"),
+        key, *model.outputs, "deal_size", "expected_profit", "profit_margin", "sweep_min_margin", "sweep_max_margin"
     )
 
 

@@ -1,4 +1,4 @@
-"""Every decision that depends on a table being small: collecting it, broadcasting it, spreading it out."""
+"""Every decision that depends on size: what to collect, what to broadcast, what to spread out."""
 
 from __future__ import annotations
 
@@ -14,10 +14,11 @@ from dealdesk.session import materialize
 
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 << 20
-SALTS = 64
+MOST_SALTS = 64
 
-# A task gets at least this much compressed input, so smaller inputs leave cores idle.
-_BYTES_PER_TASK = 4 << 20
+# A scan gives each task at least the first amount of compressed input; costly work pays off from the second.
+_BYTES_PER_SCAN_TASK = 4 << 20
+_BYTES_PER_BUSY_TASK = 128 << 10
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -59,15 +60,18 @@ def pin(summary: DataFrame) -> DataFrame:
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a lookup table on ``keys``, where null equals null.
 
-    A small lookup is broadcast. A large one is copied once per salt and shuffled, so that the facts of
-    a hot key are shared between many tasks. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A small lookup is broadcast. A large one is shuffled with one copy per salt, so that the facts of a hot
+    key are shared between tasks; the copies together stay below the size of the facts, and adaptive
+    execution splits what skew is left. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     keys = list(keys)
     if is_small(lookup):
         lookup = F.broadcast(lookup)
     else:
-        facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        affordable = MOST_SALTS if facts.isStreaming else estimated_bytes(facts) // max(estimated_bytes(lookup), 1)
+        salts = max(1, min(MOST_SALTS, affordable))
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         keys.append("_salt")
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -84,12 +88,22 @@ def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
     """Share a scan that is too small to occupy all cores between them, ahead of costly work per row.
 
     A larger input already has enough partitions and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) >= cores * _BYTES_PER_TASK:
+    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
+    if tasks <= 1 or size >= cores * _BYTES_PER_SCAN_TASK // 2:
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(tasks, unique_key) if unique_key else df.repartition(tasks)
+
+
+def split_codegen(df: DataFrame) -> DataFrame:
+    """Have Spark generate separate code for the steps before and after this point. No row moves.
+
+    Spark fuses a chain of projections into one Java method, and the JVM refuses to compile a method of
+    over 8,000 bytes, which then runs several times slower. A coalesce that merges nothing ends the chain.
+    """
+    return df.coalesce(2**31 - 1)

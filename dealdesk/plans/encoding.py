@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealdesk.models import pca
 from dealdesk.models.base import CLOSE_FEATURES, STATUS_LINEAR_FEATURES, STATUS_NETWORK_FEATURES
@@ -10,6 +11,7 @@ from dealdesk.operators import distributions, encoding
 from dealdesk.operators.cleaning import strip_text
 from dealdesk.operators.encoding import Encoding
 from dealdesk.operators.features import DISCOUNT, labelled_deals, priced_deals
+from dealdesk.operators.sampling import sample_rows
 from dealdesk.operators.sizing import local_table
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
@@ -28,6 +30,14 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return encoding.design_matrix(deals, layout, ["deal_id", "status_class"])
 
 
+def design_matrix_sample(spark: SparkSession, data_dir: str, rows: int = 200) -> DataFrame:
+    """Give the cells of some random rows of the design matrix, to draw as a heat map."""
+    deals = _labelled(spark, data_dir)
+    layout = Encoding.fit(deals, STATUS_LINEAR_FEATURES)
+    cells = sample_rows(deals, "deal_id", rows).select("deal_id", F.posexplode(layout.row()).alias("column_no", "value"))
+    return cells.select("deal_id", "column_no", F.lit(layout.names)[F.col("column_no")].alias("feature"), "value")
+
+
 def encode_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the open deals with a vocabulary and scales that are learned from past deals alone."""
     deals = priced_deals(read_table(spark, data_dir, "deals"))

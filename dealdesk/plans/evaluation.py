@@ -54,6 +54,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(_judged(spark, data_dir), _LABEL, _MODEL_AND_SPLIT)
 
 
+def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set how often each model predicts a class beside how often it occurs, to expose a model that ignores one."""
+    diagonal = confusion_matrix(spark, data_dir).where("actual_class = predicted_class")
+    return diagonal.selectExpr(
+        *_MODEL_AND_SPLIT, "actual_class AS class_id", "predicted_total AS n_predicted", "actual_total AS n_actual"
+    )
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's precision, recall and F1 per class, with their plain and weighted means."""
     return evaluation.classification_report(_judged(spark, data_dir), _LABEL, _MODEL_AND_SPLIT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.functions.pricing import closed_flag, discount_pct_rounded
+from dealdesk.functions.pricing import closed_flag, discount_pct_rounded, status_class
 from dealdesk.operators import features
 from dealdesk.operators.profiling import pricing_summary
 from dealdesk.operators.sizing import spread
@@ -19,7 +19,7 @@ def rounded_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "deals").select(
         "deal_id",
         discount_pct_rounded(F.col("msrp"), F.col("priceeach")).alias("discount_percentage"),
-        closed_flag(F.col("status")).alias("is_closed"),
+        closed_flag(status_class(F.col("status"))).alias("is_closed"),
     )
 
 

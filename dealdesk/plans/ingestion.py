@@ -13,7 +13,7 @@ from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import fingerprint, read_table
 
 # Neighbouring orders are exported together, so a load touches few of the blocks of this many order numbers.
-_ORDERS_PER_BLOCK = 20_000
+_ORDERS_PER_BLOCK = 1_000_000
 _ORDER_BUCKETS = 4_096
 
 
@@ -28,7 +28,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
     if table.complete():
         loaded = table.read(["header", "rejected"], files.select("file_id").schema)
         files = files.join(loaded.distinct(), "file_id", "anti")
-    records = export_files.parse_files(spread(files))
+    records = export_files.parse_files(spread(files, "file_id"))
     if not files.isEmpty():
         table.append(records)
     return table.read(["accepted"], records.select("file_id", *export_files.EXPORT_COLUMNS).schema)
@@ -41,7 +41,7 @@ def audit_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the export rows that were delivered more than once, with how often and when."""
-    raw = spread(read_table(spark, data_dir, "raw_order_lines"), *deliveries.LINE_KEY)
+    raw = spread(read_table(spark, data_dir, "raw_order_lines"))
     return deliveries.repeated_rows(raw, [*deliveries.LINE_KEY, "productcode", "status"])
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealdesk.models.linear import LinearCloseModel
 from dealdesk.operators import discounts, features
 from dealdesk.operators.cleaning import clean_sales
 from dealdesk.operators.columns import with_row_id
-from dealdesk.operators.deliveries import LINE_KEY
 from dealdesk.operators.sizing import spread
-from dealdesk.operators.typical import median_deals
+from dealdesk.operators.typical import median_deals, segment_contexts
 from dealdesk.sources.lookups import LOOKUP_TABLES, read_lookups
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import fingerprint, read_table
@@ -47,6 +47,15 @@ def segment_discount_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def typical_deal_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each product line's median and mean deal twice: on the usual grid, and on one that allows markups."""
+    typical = segment_contexts(features.priced_deals(read_table(spark, data_dir, "deals")))
+    grids = "stack(2, 0D, 40D, -30D, 15D) AS (discount_min, discount_max)"
+    contexts = typical.selectExpr("*", grids).withColumn("context", F.struct("productline", "center", "discount_min"))
+    advice = discounts.recommend_discount(contexts, _close_model(spark, data_dir), "context")
+    return advice.select("productline", "center", "discount_min", "discount_max", "list_revenue", *discounts.ADVICE)
+
+
 def discount_policy_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, per product line and year, the expected revenue that recommended discounts add to past deals."""
     deals = features.scorable_deals(read_table(spark, data_dir, "deals"))
@@ -66,7 +75,7 @@ def export_to_recommendation(spark: SparkSession, data_dir: str, output_dir: str
     outputs = Outputs(spark, output_dir)
 
     def clean() -> DataFrame:
-        return with_row_id(clean_sales(spread(raw, *LINE_KEY), lookups), "line_id")
+        return with_row_id(clean_sales(spread(raw), lookups), "line_id")
 
     def derive_features() -> DataFrame:
         return features.model_ready_v2(outputs.table("identified_order_lines").build_once(inputs, clean), "line_id")

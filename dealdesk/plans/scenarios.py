@@ -10,13 +10,11 @@ from dealdesk.operators.features import DISCOUNT, labelled_deals, scorable_deals
 from dealdesk.operators.ordering import with_position
 from dealdesk.operators.profiling import describe_numeric
 from dealdesk.operators.sampling import with_batch_id
+from dealdesk.operators.scenarios import CLOUD_AXES, GRID_AXES
 from dealdesk.operators.sizing import pin, spread
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
 
-GRID_AXES = ("log_deal_size", DISCOUNT)
-CLOUD_AXES = (*GRID_AXES, "quantityordered")
-
 
 def _status_model(spark: SparkSession, data_dir: str) -> LinearStatusModel:
     return LinearStatusModel.from_terms(read_table(spark, data_dir, "model_terms"), "status")
@@ -34,6 +32,11 @@ def score_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("deal_id", *model.outputs, predicted, "deal_size", "expected_profit", "profit_margin")
 
 
+def softmax_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every deal how each class's score turns into its probability."""
+    return _status_model(spark, data_dir).explain(scorable_deals(read_table(spark, data_dir, "deals")), "deal_id")
+
+
 def batch_gradient_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how hard each batch of 64 labelled deals, in id order, pulls at the model's weights."""
     numbered = with_position(labelled_deals(read_table(spark, data_dir, "deals")), "deal_id", "position")

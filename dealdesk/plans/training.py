@@ -6,7 +6,7 @@ in the output folder, and their holdout reports under ``reports/``.
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from dealdesk.models.network_training import (
     continue_training,
     fit_network,
 )
-from dealdesk.models.trees import BoostedTrees, fit_close_trees
+from dealdesk.models.trees import TREES, BoostedTrees, fit_close_trees
 from dealdesk.operators import discounts, evaluation, scenarios
 from dealdesk.operators.features import complete_deals, labelled_deals, priced_deals
 from dealdesk.operators.ordering import with_rank
@@ -44,34 +44,58 @@ def _publish_scores(outputs: Outputs, name: str, model: OutcomeModel, deals: Dat
     return outputs.table(f"{name}_scores").replace(scored.select(*columns))
 
 
-def _close_trees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, BoostedTrees]:
-    deals = stratified_split(complete_deals(read_table(spark, data_dir, "deals")), _KEY, "is_closed")
-    return deals, fit_close_trees(deals.where(_TRAIN), _KEY)
+def _outcome_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
+    return stratified_split(labelled_deals(read_table(spark, data_dir, "deals")), _KEY, "status_class", test_share)
 
 
-def train_close_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stratified_split(complete_deals(read_table(spark, data_dir, "deals")), _KEY, "is_closed")
+
+
+def _close_trees(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, BoostedTrees]:
+    deals = _tree_split(spark, data_dir)
+    return deals, fit_close_trees(deals.where(_TRAIN), _KEY, trees)
+
+
+def _export_holdout(outputs: Outputs, deals: DataFrame) -> DataFrame:
+    holdout = deals.where(_TEST).select(*CLOSE_FEATURES.names, CLOSE_FEATURES.label)
+    return outputs.csv_table("close_holdout").replace(holdout)
+
+
+def export_close_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the boosted trees' test deals as the CSV table ``close_holdout`` without training, and return them."""
+    return _export_holdout(Outputs(spark, output_dir), _tree_split(spark, data_dir))
+
+
+def train_close_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Train boosted trees on whether a deal closes, store them and the test deals, and score all deals."""
     outputs = Outputs(spark, output_dir)
-    deals, model = _close_trees(spark, data_dir)
+    deals, model = _close_trees(spark, data_dir, trees)
     saved = outputs.model("close_trees").publish(model.save)
-    outputs.csv_table("close_holdout").replace(deals.where(_TEST).select(*CLOSE_FEATURES.names, CLOSE_FEATURES.label))
+    _export_holdout(outputs, deals)
     # Scoring with the stored copy proves that it is complete.
     scores = _publish_scores(outputs, "close_trees", BoostedTrees.load(saved), deals)
     outputs.report("close_trees", evaluation.close_report(scores, ["split_name"]))
     return scores
 
 
-def tree_feature_importances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_feature_importances(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Train the boosted trees and rank their inputs by share of the split gain."""
-    _, model = _close_trees(spark, data_dir)
+    _, model = _close_trees(spark, data_dir, trees)
     shares = local_table(spark, model.feature_importances().items(), "feature string, importance double")
     ranked = with_rank(shares, "importance_rank", F.desc("importance"), "feature")
     return Outputs(spark, output_dir).table("tree_feature_importances").replace(ranked)
 
 
-def tree_discount_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_discount_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+) -> DataFrame:
     """Train the boosted trees and sweep each product line's median deal over discounts of 0 to 40%."""
-    deals, model = _close_trees(spark, data_dir)
+    deals, model = _close_trees(spark, data_dir, trees)
     typical = median_deals(deals).drop("n_deals")
     curves = discounts.discount_curve(typical, model, "productline").selectExpr(
         "productline", "int(discount) AS discount", *typical.columns[1:], "p_close", "expected_profit"
@@ -99,7 +123,7 @@ def _close_network(outputs: Outputs, data_dir: str) -> tuple[DataFrame, NetworkF
 
 
 def _status_network(outputs: Outputs, data_dir: str) -> tuple[DataFrame, NetworkFit]:
-    deals = stratified_split(labelled_deals(read_table(outputs.spark, data_dir, "deals")), _KEY, "status_class", 0.25)
+    deals = _outcome_split(outputs.spark, data_dir, test_share=0.25)
     return deals, _train_network(outputs, "status_network", deals, STATUS_NETWORK)
 
 
@@ -141,6 +165,22 @@ def train_status_network(spark: SparkSession, data_dir: str, output_dir: str | N
     return scores
 
 
+def status_network_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the status network and return its learning curve, with the epoch whose weights were stored."""
+    _, fit = _status_network(Outputs(spark, output_dir), data_dir)
+    return _history(spark, fit)
+
+
+def network_gradient_norms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the status network, then measure its loss gradient on every batch while its weights stay fixed."""
+    deals, fit = _status_network(Outputs(spark, output_dir), data_dir)
+    frozen = replace(STATUS_NETWORK, learning_rate=0.0, validation_share=0.0)
+    _, batches = continue_training(fit.model, deals.where(_TRAIN), _KEY, frozen, epochs=1)
+    return batches.selectExpr(
+        "step_no AS batch_id", "n_rows", "loss", "grad_norm * n_rows AS grad_norm_sum", "grad_norm AS grad_norm_mean"
+    )
+
+
 def continued_training_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 50
 ) -> DataFrame:
@@ -167,7 +207,7 @@ def network_what_if_study(spark: SparkSession, data_dir: str, output_dir: str |
 def train_status_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the multinomial logistic model, store it in the form of ``model_terms``, and score all labelled deals."""
     outputs = Outputs(spark, output_dir)
-    deals = stratified_split(labelled_deals(read_table(spark, data_dir, "deals")), _KEY, "status_class")
+    deals = _outcome_split(spark, data_dir)
     model = fit_status_logistic(deals.where(_TRAIN)).model()
     outputs.model("status_logistic").publish(model.to_terms(spark, "status").write.parquet)
     scores = _publish_scores(outputs, "status_logistic", model, deals)
@@ -184,12 +224,19 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "status_class int, feature string, weight double, objective double")
 
 
-def compare_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_probability_surface(spark: SparkSession, data_dir: str, points: int = 80) -> DataFrame:
+    """Train the logistic model and map its outcome probabilities over deal size and discount."""
+    deals = _outcome_split(spark, data_dir)
+    model = fit_status_logistic(deals.where(_TRAIN)).model()
+    return scenarios.score_grid(scenarios.feature_space(deals, model), model, *scenarios.GRID_AXES, points)
+
+
+def compare_outcome_models(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Train all four models on one split, and compare how well each tells won test deals from the rest."""
-    deals = stratified_split(labelled_deals(read_table(spark, data_dir, "deals")), _KEY, "status_class")
+    deals = _outcome_split(spark, data_dir)
     train, test = deals.where(_TRAIN), deals.where(_TEST)
     models = {
-        "close_trees": fit_close_trees(train, _KEY),
+        "close_trees": fit_close_trees(train, _KEY, trees),
         "close_network": fit_network(train, _KEY, CLOSE_NETWORK).model,
         "status_network": fit_network(train, _KEY, STATUS_NETWORK).model,
         "status_logistic": fit_status_logistic(train).model(),

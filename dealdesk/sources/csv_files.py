@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from dealdesk.functions.numeric import nan_to_null
-from dealdesk.functions.parsing import parse_whole_number
-from dealdesk.operators.cleaning import apply_null_tokens, coerce_fields
+from dealdesk.operators.cleaning import apply_null_tokens, coerce_ids
 from dealdesk.operators.columns import columns_of_type, normalize_headers
 
 LATIN_1 = "ISO-8859-1"
@@ -27,8 +24,6 @@ _DIALECT = {
 # Naming the record end keeps the reader from guessing it and rewriting line breaks inside fields.
 _OWN_FILES = {**_DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
 
-_ID_TYPES = {"ordernumber": "bigint", "orderlinenumber": "int", "qtr_id": "int", "month_id": "int", "year_id": "int"}
-
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 files, each with a header. Fields are quoted where needed."""
@@ -52,5 +47,4 @@ def read_sales_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> D
     Order and calendar ids are typed; all else stays text. The line total may be called ``sales``.
     """
     lines = normalize_headers(spark.read.options(**_DIALECT).csv(path, encoding=encoding, multiLine=True))
-    ids = {name: partial(parse_whole_number, to=to) for name, to in _ID_TYPES.items() if name in lines.columns}
-    return coerce_fields(lines, ids).withColumnRenamed("sales", "salesamount")
+    return coerce_ids(lines).withColumnRenamed("sales", "salesamount")

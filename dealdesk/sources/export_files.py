@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dealdesk.functions.text import strip
 from dealdesk.operators.cleaning import apply_null_tokens
-from dealdesk.operators.sizing import join_lookup
+from dealdesk.operators.sizing import join_lookup, split_codegen
 from dealdesk.session import materialize
 from dealdesk.sources.csv_files import LATIN_1
 from dealdesk.sources.tables import OPTIONAL_COLUMNS, column_names
@@ -78,8 +78,12 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.sha2("file_bytes", 256).alias("digest"),
         )
     )
-    originals = audited.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
-    return join_lookup(audited, originals, ["digest"]).drop("digest")
+    resent = audited.groupBy("digest").agg(F.min("file_id").alias("original")).where(F.count("*") > 1)
+    return (
+        join_lookup(audited, resent, ["digest"])
+        .withColumn("first_file_id", F.coalesce("original", "file_id"))
+        .drop("digest", "original")
+    )
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -117,4 +121,4 @@ def parse_files(files: DataFrame) -> DataFrame:
         for number, name in enumerate(EXPORT_COLUMNS)
     ]
     parsed = judged.select("file_id", "record_no", "reason", "record", *values, "outcome")
-    return apply_null_tokens(parsed, EXPORT_COLUMNS)
+    return apply_null_tokens(split_codegen(parsed), EXPORT_COLUMNS)

@@ -53,11 +53,9 @@ def stream_recommend_discounts(
 ) -> DataFrame:
     """Answer each arriving quote request once: with the best discount, or with nulls if it is invalid."""
     model = LinearCloseModel.from_terms(read_table(spark, data_dir, "model_terms"), "close")
-    requests = discounts.check_requests(stream_table(spark, data_dir, "deal_contexts", files_per_batch))
-    advised = discounts.recommend_discount(requests.where("reason IS NULL"), model, "context_id")
-    answers = advised.unionByName(requests.where("reason IS NOT NULL"), allowMissingColumns=True).selectExpr(
-        "context_id", "requested_at", "reason IS NULL AS is_valid", *discounts.ADVICE
-    )
+    requests = stream_table(spark, data_dir, "deal_contexts", files_per_batch)
+    answered = discounts.answer_requests(requests, model, "context_id")
+    answers = answered.select("context_id", "requested_at", "is_valid", *discounts.ADVICE)
     return append_stream(answers, Outputs(spark, output_dir), "quote_answers")
 
 

@@ -15,22 +15,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from dealdesk.session import cached
 from dealdesk.sources.outputs import Outputs
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row may be dropped for being late, so state has no watermark and has to live on disk, not on the heap.
+# These apply while a stream runs, unless the session has its own values.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    # No row may be dropped for being late, so state has no watermark and has to live on disk, not on the heap.
-    settings = outputs.spark.conf
-    chooses_store = settings.get(_STATE_STORE, None) is None
-    if chooses_store:
-        settings.set(_STATE_STORE, _ROCKSDB)
+    session = outputs.spark.conf
+    unset = [key for key in _STATE_SETTINGS if session.get(key, None) is None]
+    for key in unset:
+        session.set(key, _STATE_SETTINGS[key])
     try:
         query = writer.trigger(availableNow=True).start(checkpointLocation=outputs.path(f"checkpoints/{name}"))
         query.awaitTermination()
     finally:
-        if chooses_store:
-            settings.unset(_STATE_STORE)
+        for key in unset:
+            session.unset(key)
 
 
 def append_stream(rows: DataFrame, outputs: Outputs, name: str) -> DataFrame:

@@ -6,9 +6,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dealdesk.statements import duckdb_sql
+
 
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the folder."""
@@ -40,3 +43,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_is_close, got.values(), wanted.values())), f"{got} != {wanted}"
+
+
+def stated(name: str, data_dir: str | Path) -> pa.Table:
+    """The result of one of the library's SQL statements."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(duckdb_sql(name)).to_arrow_table()
+
+
+def pairwise_auc(is_positive, scores) -> float:
+    """The area under the ROC curve, by comparing every positive row with every negative one."""
+    is_positive, scores = np.asarray(is_positive, bool), np.asarray(scores)
+    return float(np.sign(scores[is_positive, None] - scores[~is_positive]).mean() / 2 + 0.5)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark starts from."""
+    return df._jdf.queryExecution().executedPlan().toString()
