@@ -9,7 +9,7 @@ from dealdesk.operators import deliveries, locations
 from dealdesk.operators.sizing import spread
 from dealdesk.sources import export_files
 from dealdesk.sources.lookups import read_lookup
-from dealdesk.sources.outputs import Outputs
+from dealdesk.sources.outputs import Outputs, bucket_by
 from dealdesk.sources.tables import fingerprint, read_table
 
 # Neighbouring orders are exported together, so a load touches few of the blocks of this many order numbers.
@@ -54,13 +54,13 @@ def upsert_order_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = Outputs(spark, output_dir)
     raw = read_table(spark, data_dir, "raw_order_lines")
     delivery = fingerprint(spark, data_dir, "raw_order_lines")
-    outputs.table("keyless_order_lines").build_once(delivery, lambda: deliveries.keyless_rows(raw))
+    outputs.appended_table("keyless_order_lines").append(deliveries.keyless_rows(raw), tag=delivery)
 
-    block = F.expr(f"ordernumber DIV {_ORDERS_PER_BLOCK}")
-    table = outputs.merged_table("current_order_lines", block, _ORDER_BUCKETS)
+    table = outputs.merged_table("current_order_lines")
+    bucket = bucket_by(F.expr(f"ordernumber DIV {_ORDERS_PER_BLOCK}"), _ORDER_BUCKETS)
     versions = deliveries.line_versions(raw)
     for number, load in enumerate(deliveries.split_by_export_time(versions, loads), 1):
-        table.upsert(load, deliveries.merge_versions, tag=f"{delivery}-{number}of{loads}")
+        table.upsert(load, bucket, deliveries.merge_versions, tag=f"{delivery}-{number}of{loads}")
     return table.read(versions.schema)
 
 

@@ -71,18 +71,19 @@ def export_to_recommendation(spark: SparkSession, data_dir: str, output_dir: str
     raw = read_table(spark, data_dir, "raw_order_lines")
     lookups = read_lookups(spark, data_dir)
     model = _close_model(spark, data_dir)
-    inputs = fingerprint(spark, data_dir, "raw_order_lines", "model_terms", *LOOKUP_TABLES)
+    export = fingerprint(spark, data_dir, "raw_order_lines", *LOOKUP_TABLES)
+    terms = fingerprint(spark, data_dir, "model_terms")
     outputs = Outputs(spark, output_dir)
 
     def clean() -> DataFrame:
         return with_row_id(clean_sales(spread(raw), lookups), "line_id")
 
     def derive_features() -> DataFrame:
-        return features.model_ready_v2(outputs.table("identified_order_lines").build_once(inputs, clean), "line_id")
+        return features.model_ready_v2(outputs.table("identified_order_lines").build_once(export, clean), "line_id")
 
     def recommend() -> DataFrame:
-        ready = outputs.table("model_ready_lines").build_once(inputs, derive_features)
+        ready = outputs.table("model_ready_lines").build_once(export, derive_features)
         typical = median_deals(ready).withColumnRenamed("n_deals", "n_lines")
         return discounts.recommend_discount(typical, model, "productline").select(*typical.columns, *discounts.ADVICE)
 
-    return outputs.table("line_recommendations").build_once(inputs, recommend)
+    return outputs.table("line_recommendations").build_once(f"{export}-{terms}", recommend)

@@ -26,6 +26,15 @@ _COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-.+)?")
 
 
+def bucket_by(locality: Column, buckets: int) -> Column:
+    """A row's bucket in a :class:`MergedTable`. Rows with the same ``locality`` are stored and rewritten together.
+
+    It must follow from the row's key, and should be something that the changes of one load have in
+    common, such as their month.
+    """
+    return F.pmod(F.hash(locality), F.lit(buckets)).alias("bucket")
+
+
 class Versions:
     """The numbered folders of one table or model. One job at a time may write to it."""
 
@@ -47,6 +56,10 @@ class Versions:
             raise FileNotFoundError(f"Nothing complete has been written to {self.path}")
         return folders[-1]
 
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(folder.endswith(f"-{tag}") for folder in self.complete()) if tag else False
+
     def publish(self, write: Callable[[str], None], tag: str = "") -> str:
         """Have ``write`` fill the next folder, then mark it complete. The ``tag`` becomes part of its name."""
         number = 1 + max((number for number, _ in self._numbered()), default=0)
@@ -100,32 +113,31 @@ class CsvTable(ReplacedTable):
 
 
 class AppendedTable(Versions):
-    """A Parquet table to which each write adds rows, all of them or none, in one sub-folder per ``section``."""
+    """A Parquet table to which each write adds rows, all of them or none.
+
+    With a ``section`` column, the rows of each of its values are stored apart and can be read on their own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, section: str):
+    def __init__(self, spark: SparkSession, path: str, section: str | None = None):
         super().__init__(spark, path)
         self.section = section
 
-    def append(self, df: DataFrame) -> None:
-        """Add the rows."""
-        self.publish(df.write.partitionBy(self.section).parquet)
+    def append(self, df: DataFrame, tag: str = "") -> None:
+        """Add the rows, unless rows with this ``tag`` were added before."""
+        if not self.has(tag):
+            self.publish(lambda folder: df.write.parquet(folder, partitionBy=self.section), tag)
 
-    def read(self, sections: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        """The rows of some sections, from all finished writes."""
-        folders = [f"{folder}/{self.section}={value}" for folder in self.complete() for value in sections]
-        return self._read_parquet([folder for folder in folders if files.exists(self.spark, folder)], schema)
+    def read(self, sections: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
+        """The rows of all finished writes; a table with sections needs to be told which to read."""
+        folders = self.complete()
+        if self.section:
+            wanted = [f"{folder}/{self.section}={value}" for folder in folders for value in sections]
+            folders = [folder for folder in wanted if files.exists(self.spark, folder)]
+        return self._read_parquet(folders, schema)
 
 
 class MergedTable(Versions):
-    """A Parquet table kept current by upserts, which rewrite only the buckets that they touch.
-
-    Rows with the same ``locality`` share a bucket. It must follow from the row's key and should be
-    something that the changes of one load have in common, such as their month.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, locality: Column, buckets: int):
-        super().__init__(spark, path)
-        self.bucket = F.pmod(F.hash(locality), F.lit(buckets)).alias("bucket")
+    """A Parquet table kept current by upserts, which rewrite only the buckets that they touch."""
 
     def _bucket_folders(self) -> dict[str, str]:
         """For each bucket, its folder in the last write that touched it."""
@@ -140,17 +152,22 @@ class MergedTable(Versions):
         """The current rows."""
         return self._read_parquet(list(self._bucket_folders().values()), schema)
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], tag: str = "") -> None:
-        """Replace the touched buckets by ``merge(stored, changes)``, unless this ``tag`` was merged before."""
-        if tag and any(folder.endswith(f"-{tag}") for folder in self.complete()):
+    def upsert(
+        self, changes: DataFrame, bucket: Column, merge: Callable[[DataFrame, DataFrame], DataFrame], tag: str = ""
+    ) -> None:
+        """Replace the touched buckets by ``merge(stored, changes)``, unless this ``tag`` was merged before.
+
+        ``bucket`` comes from :func:`bucket_by`, and has to be the same for the whole life of the table.
+        """
+        if self.has(tag):
             return
-        touched = {f"bucket={row.bucket}" for row in changes.select(self.bucket).distinct().collect()}
+        touched = {f"bucket={row.bucket}" for row in changes.select(bucket).distinct().collect()}
         if not touched:
             return
         folders = [folder for name, folder in self._bucket_folders().items() if name in touched]
         merged = merge(self._read_parquet(folders, changes.schema), changes)
         # Rebalancing gives each bucket few files, yet shares a large bucket between tasks.
-        rows = merged.select("*", self.bucket).hint("rebalance", "bucket")
+        rows = merged.select("*", bucket).hint("rebalance", "bucket")
         self.publish(rows.write.partitionBy("bucket").parquet, tag)
 
     def superseded(self) -> list[str]:
@@ -178,13 +195,13 @@ class Outputs:
         """A CSV table that is replaced as a whole."""
         return CsvTable(self.spark, self.path(name))
 
-    def appended_table(self, name: str, section: str) -> AppendedTable:
+    def appended_table(self, name: str, section: str | None = None) -> AppendedTable:
         """A table that only grows."""
         return AppendedTable(self.spark, self.path(name), section)
 
-    def merged_table(self, name: str, locality: Column, buckets: int) -> MergedTable:
+    def merged_table(self, name: str) -> MergedTable:
         """A table that is kept current by upserts."""
-        return MergedTable(self.spark, self.path(name), locality, buckets)
+        return MergedTable(self.spark, self.path(name))
 
     def model(self, name: str) -> Versions:
         """The saved versions of a model."""

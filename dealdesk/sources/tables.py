@@ -67,7 +67,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table as a stream of its files, with its declared schema."""
     # The file source accepts a folder or a pattern but no single file; as a pattern the path may be either.
     pattern = re.sub(r"(.)\Z", r"[\1]", table_path(data_dir, name))
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default a file is skipped if its date is a week before that of the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:

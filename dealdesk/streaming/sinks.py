@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dealdesk.session import cached
-from dealdesk.sources.outputs import Outputs
+from dealdesk.sources.outputs import Outputs, bucket_by
 
 # No row may be dropped for being late, so state has no watermark and has to live on disk, not on the heap.
 # These apply while a stream runs, unless the session has its own values.
@@ -53,14 +53,14 @@ def upsert_stream(
     The rows are totals and not increments, so applying a batch again does no harm. ``stored_by`` are
     those of the ``keys`` that decide which rows are stored, and so rewritten, together.
     """
-    table = outputs.merged_table(name, F.struct(*stored_by), buckets)
+    table = outputs.merged_table(name)
 
     def newer_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, [stored[key].eqNullSafe(changed[key]) for key in keys], "anti").unionByName(changed)
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            table.upsert(changed, newer_wins)
+            table.upsert(changed, bucket_by(F.struct(*stored_by), buckets), newer_wins)
 
     _catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert), outputs, name)
     return table.read(totals.schema)

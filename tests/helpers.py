@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dealdesk.sources import files
 from dealdesk.statements import duckdb_sql
 
 
@@ -60,3 +64,21 @@ def pairwise_auc(is_positive, scores) -> float:
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark starts from."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(folder: str) -> Iterator[None]:
+    """Stop a job when it has written a folder with this text in its path, but has not yet marked it complete."""
+    touch = files.touch
+
+    def touch_or_stop(spark, path):
+        if folder in path:
+            raise Stopped(path)
+        touch(spark, path)
+
+    with mock.patch.object(files, "touch", touch_or_stop):
+        yield
