@@ -15,7 +15,7 @@ from dealdesk.streaming import jobs as streaming_jobs
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the batch and streaming job modules."""
-    batch = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    batch = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "dealdesk.plans.")]
     return {
         name: member
         for module in (*batch, streaming_jobs)

@@ -115,11 +115,11 @@ class LinearStatusModel(LinearModel):
         return [f"{part} / ({' + '.join(odds)})" for part in odds]
 
     def explain(self, deals: DataFrame, key: str) -> DataFrame:
-        """A row for each deal and class: its ``score``, its ``odds`` against the likeliest class, its ``probability``."""
+        """A row for each deal and class: ``score``, ``odds`` against the likeliest class, and ``probability``."""
         scored, scores = self._with_scores(deals)
         steps = zip(map(str, self.classes), scores, self._odds_sql(scores), self._probabilities_sql(scores))
         cells = ", ".join(cell for row in steps for cell in row)
-        return scored.selectExpr(name_sql(key), f"stack({len(scores)}, {cells}) AS (class_id, score, odds, probability)")
+        return scored.select(key, F.expr(f"stack({len(scores)}, {cells}) AS (class_id, score, odds, probability)"))
 
     def gradient_norms(self, batched: DataFrame) -> DataFrame:
         """Per ``batch_id`` of labelled deals: the norm of the gradient of its summed and of its mean log loss."""

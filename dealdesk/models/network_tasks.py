@@ -26,7 +26,7 @@ SHARD_RESULT = (
     "batches array<struct<split_name string, loss double, grad_norm double, n_rows int, n_correct int>>"
 )
 _BATCH = pa.struct(
-    {"split_name": pa.string(), "loss": pa.float64(), "grad_norm": pa.float64(), "n_rows": "int32", "n_correct": "int32"}
+    {"split_name": "string", "loss": "double", "grad_norm": "double", "n_rows": "int32", "n_correct": "int32"}
 )
 
 
@@ -115,7 +115,8 @@ class ShardPass(NamedTuple):
         seen, norms = np.empty((len(labels), self.sizes[-1])), []
         for start in range(0, len(labels), self.batch_size):
             rows = slice(start, start + self.batch_size)
-            seen[rows], gradient = loss_gradient(layers, inputs[rows], labels[rows], row_weights[rows], self.dropout, rng)
+            batch = inputs[rows], labels[rows], row_weights[rows]
+            seen[rows], gradient = loss_gradient(layers, *batch, self.dropout, rng)
             norms.append(float(np.sqrt(gradient @ gradient)))
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient * gradient - energy)

@@ -102,13 +102,18 @@ def with_position(df: DataFrame, order: str, name: str, cuts: Sequence[float] |
     return counted.withColumn(name, F.coalesce(name, F.lit(0)))
 
 
+def with_row_number(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number all rows from 1 in any sort order. The sorted rows are stored first, which fixes their order."""
+    ordered = materialize(df.orderBy(*order).withColumn("_order", F.monotonically_increasing_id()))
+    return with_position(ordered, "_order", name).withColumn(name, F.col(name) + 1).drop("_order")
+
+
 def with_rank(summary: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Number the rows of a summary from 1 in any sort order, however many there turn out to be."""
+    """Number the rows of a summary from 1, in one task if there turn out to be few."""
     summary = pin(summary)
     if is_small(summary):
         return summary.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-    ordered = materialize(summary.orderBy(*order).withColumn("_order", F.monotonically_increasing_id()))
-    return with_position(ordered, "_order", name).withColumn(name, (F.col(name) + 1).cast("int")).drop("_order")
+    return with_row_number(summary, name, *order).withColumn(name, F.col(name).cast("int"))
 
 
 def top_k(df: DataFrame, k: int, name: str, *order: Column | str) -> DataFrame:

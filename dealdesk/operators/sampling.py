@@ -34,13 +34,9 @@ def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     return dict(sorted(sizes.items()))
 
 
-def class_weights(df: DataFrame, label: str) -> DataFrame:
-    """Per class: ``n_rows``, and the ``class_weight`` that gives every class the same total weight."""
-    sizes = df.groupBy(label).agg(F.count("*").alias("n_rows"))
-    classes = sizes.agg(F.collect_list(F.struct(label, "n_rows")).alias("classes"), F.avg("n_rows").alias("mean_size"))
-    return classes.select(F.inline("classes"), "mean_size").select(
-        label, "n_rows", (F.col("mean_size") / F.col("n_rows")).alias("class_weight")
-    )
+def balancing_weights(sizes: Mapping[int, int]) -> dict[int, float]:
+    """The weight per row that gives every class the same total weight, and all rows a mean weight of 1."""
+    return {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
 
 
 def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:

@@ -19,7 +19,6 @@ from dealdesk.operators.binning import aggregate_by_bin
 from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
 from dealdesk.operators.features import DISCOUNT
 from dealdesk.operators.sampling import COMMON_RANGE, bootstrap, jitter, redraw_uniform
-from dealdesk.operators.sizing import pin
 from dealdesk.operators.typical import typical_row
 from dealdesk.session import materialize
 
@@ -42,7 +41,8 @@ def with_profit(scored: DataFrame, pending_value: float = PENDING_VALUE) -> Data
 
 
 def _risk_means(rows: Column) -> list[Column]:
-    return [(F.sum(F.col(name) * rows) / F.sum(rows)).alias(name) for name in (*OUTCOME_PROBABILITIES, "expected_profit")]
+    names = (*OUTCOME_PROBABILITIES, "expected_profit")
+    return [(F.sum(F.col(name) * rows) / F.sum(rows)).alias(name) for name in names]
 
 
 def risk_by_discount_bin(
@@ -60,12 +60,14 @@ def risk_by_discount_bin(
 def scores_per_discount(scores: DataFrame, deals: DataFrame, by: Sequence[str], key: str = "deal_id") -> DataFrame:
     """Join logged probabilities to their deals, and reduce them to ``n_scores`` and means per distinct discount.
 
-    A deal may have been scored very often, so its scores are averaged before the join.
+    A deal may have been scored very often, so its scores are averaged before the join. The result is
+    stored, since binning reads it twice.
     """
     means = [F.avg(name).alias(name) for name in OUTCOME_PROBABILITIES]
     per_deal = scores.groupBy(key, *by).agg(F.count("*").alias("n_scores"), *means)
     valued = with_profit(per_deal.join(deals.select(key, DISCOUNT, "deal_size"), key))
-    return pin(valued.groupBy(*by, DISCOUNT).agg(F.sum("n_scores").alias("n_scores"), *_risk_means(F.col("n_scores"))))
+    measures = [F.sum("n_scores").alias("n_scores"), *_risk_means(F.col("n_scores"))]
+    return materialize(valued.groupBy(*by, DISCOUNT).agg(*measures))
 
 
 def _share_at(place: int) -> Column:
@@ -91,8 +93,8 @@ def scenario_sweep(
         for place in places
     ]
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (_place, {', '.join(model.outputs)}, bin_no, _bin_share)"
-    points = model.transform_at(deals, DISCOUNT, discounts).withColumns(bin_shares).selectExpr(key, "deal_size", stacked)
-    return with_profit(points).select(
+    swept = model.transform_at(deals, DISCOUNT, discounts).withColumns(bin_shares)
+    return with_profit(swept.selectExpr(key, "deal_size", stacked)).select(
         key,
         F.lit(list(discounts))[F.col("_place")].alias("discount"),
         *model.outputs,
@@ -173,7 +175,8 @@ def score_grid(space: DataFrame, model: OutcomeModel, x: str, y: str, points: in
     grid = space
     for feature, number in ((x, "x_no"), (y, "y_no")):
         grid = grid.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        grid = grid.withColumn(feature, F.expr(f"{feature}_lo + ({feature}_hi - {feature}_lo) * {number} / {points - 1}"))
+        lowest, highest = F.col(f"{feature}_lo"), F.col(f"{feature}_hi")
+        grid = grid.withColumn(feature, lowest + (highest - lowest) * F.col(number) / (points - 1))
     scored = model.transform(grid)
     return scored.select("x_no", "y_no", x, y, *model.outputs, model.prediction().alias("predicted_class"))
 

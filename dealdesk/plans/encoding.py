@@ -34,7 +34,8 @@ def design_matrix_sample(spark: SparkSession, data_dir: str, rows: int = 200) ->
     """Give the cells of some random rows of the design matrix, to draw as a heat map."""
     deals = _labelled(spark, data_dir)
     layout = Encoding.fit(deals, STATUS_LINEAR_FEATURES)
-    cells = sample_rows(deals, "deal_id", rows).select("deal_id", F.posexplode(layout.row()).alias("column_no", "value"))
+    sample = sample_rows(deals, "deal_id", rows)
+    cells = sample.select("deal_id", F.posexplode(layout.row()).alias("column_no", "value"))
     return cells.select("deal_id", "column_no", F.lit(layout.names)[F.col("column_no")].alias("feature"), "value")
 
 

@@ -25,7 +25,7 @@ def rounded_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_model_ready(outputs: Outputs, name: str, table: DataFrame) -> DataFrame:
     written = outputs.table(name).replace(table)
-    outputs.report(name, pricing_summary(written, "productline"))
+    outputs.report(**{name: pricing_summary(written, "productline")})
     return written
 
 

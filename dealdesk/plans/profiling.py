@@ -20,8 +20,8 @@ from dealdesk.sources.tables import read_table
 
 def preview_deals(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the deals with the lowest ids, as stored."""
-    first = top_k(read_table(spark, data_dir, "deals"), rows, "row_no", "deal_id")
-    return first.select("deal_id", "row_no", "orderdate", "productline", "quantityordered", "priceeach", "msrp", "status")
+    shown = ("orderdate", "productline", "quantityordered", "priceeach", "msrp", "status")
+    return top_k(read_table(spark, data_dir, "deals"), rows, "row_no", "deal_id").select("deal_id", "row_no", *shown)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealdesk.operators import sampling, scenarios
 from dealdesk.operators.features import DISCOUNT, labelled_deals, scorable_deals
+from dealdesk.operators.sizing import local_table
 from dealdesk.sources.tables import read_table
 
 
@@ -44,5 +45,6 @@ def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the weights under which lost, pending and won deals count equally in training."""
-    weights = sampling.class_weights(_labelled(spark, data_dir, "status_class"), "status_class")
-    return weights.withColumnRenamed("n_rows", "n_deals")
+    sizes = sampling.class_sizes(_labelled(spark, data_dir, "status_class"), "status_class")
+    rows = [(label, sizes[label], weight) for label, weight in sampling.balancing_weights(sizes).items()]
+    return local_table(spark, rows, "status_class int, n_deals bigint, class_weight double")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealdesk.models.linear import LinearStatusModel
 from dealdesk.operators import scenarios
 from dealdesk.operators.features import DISCOUNT, labelled_deals, scorable_deals
-from dealdesk.operators.ordering import with_position
+from dealdesk.operators.ordering import range_cuts, with_position
 from dealdesk.operators.profiling import describe_numeric
 from dealdesk.operators.sampling import with_batch_id
 from dealdesk.operators.scenarios import CLOUD_AXES, GRID_AXES
@@ -39,7 +39,8 @@ def softmax_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_gradient_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how hard each batch of 64 labelled deals, in id order, pulls at the model's weights."""
-    numbered = with_position(labelled_deals(read_table(spark, data_dir, "deals")), "deal_id", "position")
+    deals = read_table(spark, data_dir, "deals")
+    numbered = with_position(labelled_deals(deals), "deal_id", "position", range_cuts(deals, "deal_id"))
     return _status_model(spark, data_dir).gradient_norms(with_batch_id(numbered, "position"))
 
 
@@ -59,8 +60,10 @@ def perturbed_portfolio(spark: SparkSession, data_dir: str, output_dir: str | No
     deals = scorable_deals(read_table(spark, data_dir, "deals"))
     columns = ("draw_id", "deal_id", *scenarios.JITTERED_FEATURES, DISCOUNT, *model.outputs, "expected_profit")
     portfolio = pin(scenarios.perturbed_portfolio(deals, model, "deal_id").select(*columns))
-    outputs.report("portfolio_probabilities", describe_numeric(portfolio, model.outputs))
-    outputs.report("portfolio_by_discount", scenarios.risk_by_discount_bin(portfolio))
+    outputs.report(
+        portfolio_probabilities=describe_numeric(portfolio, model.outputs),
+        portfolio_by_discount=scenarios.risk_by_discount_bin(portfolio),
+    )
     return portfolio
 
 

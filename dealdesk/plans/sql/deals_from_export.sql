@@ -1,0 +1,4 @@
+-- uses: clean_order_lines
+SELECT row_number() OVER () AS deal_id, ordernumber, orderdate, qtr_id, month_id, year_id, quantityordered, priceeach,
+       msrp, status, productline, productcode, customername, country
+FROM (FROM clean_order_lines ORDER BY ALL NULLS FIRST)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    UNPIVOT (SELECT COLUMNS(['quantityordered', 'priceeach', 'msrp', 'qtr_id', 'month_id', 'year_id'])::DOUBLE FROM deals)
+    UNPIVOT (SELECT COLUMNS(['quantityordered', 'priceeach', 'msrp', 'qtr_id', 'month_id', 'year_id'])::DOUBLE
+             FROM deals)
     ON COLUMNS(*) INTO NAME feature VALUE x
 )
 SELECT column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value,

@@ -12,4 +12,5 @@ WITH quartiles AS (
 )
 SELECT feature, scale_name, (low - origin) / unit AS whisker_lo, (q1 - origin) / unit AS q25,
        (q2 - origin) / unit AS q50, (q3 - origin) / unit AS q75, (high - origin) / unit AS whisker_hi, n_outliers
-FROM (SELECT *, unnest(['raw', 'scaled']) AS scale_name, unnest([0, mean]) AS origin, unnest([1, sd]) AS unit FROM boxes)
+FROM (SELECT *, unnest(['raw', 'scaled']) AS scale_name, unnest([0, mean]) AS origin, unnest([1, sd]) AS unit
+      FROM boxes)

@@ -29,7 +29,7 @@ from dealdesk.operators.sampling import stratified_split
 from dealdesk.operators.sizing import join_lookup, local_table, spread
 from dealdesk.operators.training_logs import epoch_summary
 from dealdesk.operators.typical import median_deals
-from dealdesk.session import materialize
+from dealdesk.session import concurrently, materialize
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def train_close_trees(
     _export_holdout(outputs, deals)
     # Scoring with the stored copy proves that it is complete.
     scores = _publish_scores(outputs, "close_trees", BoostedTrees.load(saved), deals)
-    outputs.report("close_trees", evaluation.close_report(scores, ["split_name"]))
+    outputs.report(close_trees=evaluation.close_report(scores, ["split_name"]))
     return scores
 
 
@@ -113,7 +113,7 @@ def _history(spark: SparkSession, fit: NetworkFit) -> DataFrame:
 def _train_network(outputs: Outputs, name: str, deals: DataFrame, settings: NetworkSettings) -> NetworkFit:
     fit = fit_network(deals.where(_TRAIN), _KEY, settings)
     outputs.model(name).publish(fit.model.save)
-    outputs.report(f"{name}_history", _history(outputs.spark, fit))
+    outputs.report(**{f"{name}_history": _history(outputs.spark, fit)})
     return fit
 
 
@@ -132,7 +132,7 @@ def train_close_network(spark: SparkSession, data_dir: str, output_dir: str | No
     outputs = Outputs(spark, output_dir)
     deals, fit = _close_network(outputs, data_dir)
     scores = _publish_scores(outputs, "close_network", fit.model, deals)
-    outputs.report("close_network", evaluation.close_report(scores, ["split_name"]))
+    outputs.report(close_network=evaluation.close_report(scores, ["split_name"]))
     return scores
 
 
@@ -150,18 +150,15 @@ def network_discount_advice(spark: SparkSession, data_dir: str, output_dir: str
     return advice.select("context_id", "n_grid", "list_revenue", *discounts.ADVICE)
 
 
-def _report_outcomes(outputs: Outputs, name: str, scores: DataFrame) -> None:
-    test = scores.where(_TEST)
-    outputs.report(f"{name}_confusion", evaluation.confusion_matrix(test, "status_class"))
-    outputs.report(f"{name}_classes", evaluation.classification_report(test, "status_class"))
-
-
 def train_status_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the class-weighted neural network on lost, pending and won, and score all labelled deals."""
     outputs = Outputs(spark, output_dir)
     deals, fit = _status_network(outputs, data_dir)
     scores = _publish_scores(outputs, "status_network", fit.model, deals)
-    _report_outcomes(outputs, "status_network", scores)
+    outputs.report(
+        status_network_confusion=evaluation.confusion_matrix(scores.where(_TEST), "status_class"),
+        status_network_classes=evaluation.classification_report(scores.where(_TEST), "status_class"),
+    )
     return scores
 
 
@@ -211,9 +208,12 @@ def train_status_logistic(spark: SparkSession, data_dir: str, output_dir: str |
     model = fit_status_logistic(deals.where(_TRAIN)).model()
     outputs.model("status_logistic").publish(model.to_terms(spark, "status").write.parquet)
     scores = _publish_scores(outputs, "status_logistic", model, deals)
-    outputs.report("status_logistic", evaluation.outcome_report(scores, "status_class", ["split_name"]))
-    outputs.report("status_logistic_calibration", evaluation.calibration_curve(scores.where(_TEST), "status_class"))
-    _report_outcomes(outputs, "status_logistic", scores)
+    outputs.report(
+        status_logistic=evaluation.outcome_report(scores, "status_class", ["split_name"]),
+        status_logistic_confusion=evaluation.confusion_matrix(scores.where(_TEST), "status_class"),
+        status_logistic_classes=evaluation.classification_report(scores.where(_TEST), "status_class"),
+        status_logistic_calibration=evaluation.calibration_curve(scores.where(_TEST), "status_class"),
+    )
     return scores
 
 
@@ -235,12 +235,13 @@ def compare_outcome_models(spark: SparkSession, data_dir: str, trees: int = TREE
     """Train all four models on one split, and compare how well each tells won test deals from the rest."""
     deals = _outcome_split(spark, data_dir)
     train, test = deals.where(_TRAIN), deals.where(_TEST)
-    models = {
-        "close_trees": fit_close_trees(train, _KEY, trees),
-        "close_network": fit_network(train, _KEY, CLOSE_NETWORK).model,
-        "status_network": fit_network(train, _KEY, STATUS_NETWORK).model,
-        "status_logistic": fit_status_logistic(train).model(),
+    fits = {
+        "close_trees": lambda: fit_close_trees(train, _KEY, trees),
+        "close_network": lambda: fit_network(train, _KEY, CLOSE_NETWORK).model,
+        "status_network": lambda: fit_network(train, _KEY, STATUS_NETWORK).model,
+        "status_logistic": lambda: fit_status_logistic(train).model(),
     }
+    models = dict(zip(fits, concurrently(spark, *fits.values())))
     for name, model in models.items():
         # The last output of every model is its probability of winning.
         test = model.transform(test).withColumnRenamed(model.outputs[-1], name)

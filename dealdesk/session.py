@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Generated methods beyond this size are never compiled by the JVM, so Spark does better without them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs add no jars, and without a class loader per session generated code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -63,3 +70,10 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side, so that the cluster is not idle between the short jobs of one."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

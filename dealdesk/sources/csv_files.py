@@ -12,27 +12,29 @@ from dealdesk.operators.columns import columns_of_type, normalize_headers
 
 LATIN_1 = "ISO-8859-1"
 
-# Spark's defaults would trim text, escape quotes with a backslash and cut times to milliseconds.
+# Spark's defaults would trim text, escape quotes with a backslash, rewrite line breaks and cut times to milliseconds.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-# Naming the record end keeps the reader from guessing it and rewriting line breaks inside fields.
-_OWN_FILES = {**_DIALECT, "encoding": "UTF-8", "lineSep": "\n"}
+
+# Fields may hold line breaks, so a file cannot be divided between tasks and has to stay moderate.
+_RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 files, each with a header. Fields are quoted where needed."""
-    df.write.options(**_OWN_FILES).csv(path)
+    df.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or value that does not fit the schema is an error."""
-    return spark.read.options(**_OWN_FILES).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def missing_as_null(df: DataFrame) -> DataFrame:
@@ -44,7 +46,13 @@ def missing_as_null(df: DataFrame) -> DataFrame:
 def read_sales_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
     """Raw order lines from CSV exports that share one header, ready for cleaning.
 
-    Order and calendar ids are typed; all else stays text. The line total may be called ``sales``.
+    Order and calendar ids are typed; all else stays text. The line total may be called ``sales``, and
+    ``exported_at`` is the date of the line's file.
     """
-    lines = normalize_headers(spark.read.options(**_DIALECT).csv(path, encoding=encoding, multiLine=True))
-    return coerce_ids(lines).withColumnRenamed("sales", "salesamount")
+    # Records are split at LF, which leaves the CR of a CRLF in the last field, or alone on a blank line.
+    files = spark.read.options(**_DIALECT).csv(path, encoding=encoding, multiLine=True, enforceSchema=False)
+    lines = normalize_headers(files.withColumn("exported_at", F.col("_metadata.file_modification_time")))
+    first, *_, last = lines.columns[:-1]
+    is_blank = lines[first].eqNullSafe("\r") & lines[last].isNull()
+    records = lines.where(~is_blank).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+    return coerce_ids(records).withColumnRenamed("sales", "salesamount")

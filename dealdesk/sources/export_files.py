@@ -14,7 +14,7 @@ from dealdesk.operators.cleaning import apply_null_tokens
 from dealdesk.operators.sizing import join_lookup, split_codegen
 from dealdesk.session import materialize
 from dealdesk.sources.csv_files import LATIN_1
-from dealdesk.sources.tables import OPTIONAL_COLUMNS, column_names
+from dealdesk.sources.schemas import OPTIONAL_COLUMNS, column_names
 
 EXPORT_COLUMNS = [name for name in column_names("raw_order_lines") if name != "exported_at"]
 

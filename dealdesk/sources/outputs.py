@@ -11,12 +11,13 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealdesk.session import scratch_path
+from dealdesk.session import concurrently, scratch_path
 from dealdesk.sources import files
 from dealdesk.sources.csv_files import read_csv, write_csv
 
@@ -89,12 +90,13 @@ class ReplacedTable(Versions):
         self.publish(lambda folder: self._write(df, folder), tag)
         return self.read(df.schema)
 
+    def is_current(self, tag: str) -> bool:
+        """Whether the table was last built from the input that ``tag`` stands for."""
+        return any(folder.endswith(f"-{tag}") for folder in self.complete()[-1:])
+
     def build_once(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table as built from the input that ``tag`` stands for; it is built only if it is not there yet."""
-        if any(folder.endswith(f"-{tag}") for folder in self.complete()[-1:]):
-            log.info("%s is up to date", self.path)
-            return self.read()
-        return self.replace(build(), tag)
+        """The stored table if it is current, else a newly built one."""
+        return self.read() if self.is_current(tag) else self.replace(build(), tag)
 
     def superseded(self) -> list[str]:
         """The finished writes that readers no longer see."""
@@ -207,6 +209,7 @@ class Outputs:
         """The saved versions of a model."""
         return Versions(self.spark, self.path(f"models/{name}"))
 
-    def report(self, name: str, summary: DataFrame) -> None:
-        """Keep a summary for people to read, as the table ``reports/<name>``."""
-        self.table(f"reports/{name}").publish(summary.write.parquet)
+    def report(self, **summaries: DataFrame) -> None:
+        """Keep summaries for people to read, each as the table ``reports/<name>``."""
+        tables = {self.table(f"reports/{name}"): summary for name, summary in summaries.items()}
+        concurrently(self.spark, *[partial(table.publish, summary.write.parquet) for table, summary in tables.items()])

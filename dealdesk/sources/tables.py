@@ -1,84 +1,50 @@
-"""The input tables. Each is the Parquet file or folder ``<data_dir>/<name>.parquet``."""
+"""The input tables. Each is the Parquet file or folder ``<data_dir>/<name>.parquet``.
 
-from __future__ import annotations
+Two may instead be left as they are delivered: the raw order lines as the Latin-1 file or folder
+``raw_order_lines.csv``, and the branch exports as the files of the folder ``export_files``.
+"""
 
-import re
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealdesk.operators.columns import conform
+from dealdesk.sources.csv_files import read_sales_csv
+from dealdesk.sources.export_files import read_export_folder
 from dealdesk.sources.files import exists
+from dealdesk.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
-SCHEMAS = {
-    "raw_order_lines": """
-        ordernumber bigint, orderlinenumber int, quantityordered string, priceeach string, msrp string,
-        salesamount string, orderdate string, status string, qtr_id int, month_id int, year_id int,
-        productline string, productcode string, customername string, phone string, addressline1 string,
-        addressline2 string, city string, state string, postalcode string, country string, territory string,
-        contactlastname string, contactfirstname string, dealsize string, exported_at timestamp""",
-    "export_files": "file_id bigint, file_name string, received_at timestamp, file_bytes binary",
-    "deals": """
-        deal_id bigint, ordernumber bigint, orderdate timestamp_ntz, qtr_id int, month_id int, year_id int,
-        quantityordered int, priceeach double, msrp double, status string, productline string,
-        productcode string, customername string, country string""",
-    "deal_contexts": """
-        context_id bigint, requested_at timestamp, productline string, quantityordered double, msrp double,
-        priceeach double, month_id int, year_id int, asked_discount double, discount_min double,
-        discount_max double, discount_step double""",
-    "score_log": """
-        deal_id bigint, model_name string, split_name string, scored_at timestamp, actual_class int,
-        p_lost double, p_pending double, p_won double""",
-    "batch_log": """
-        run_id bigint, step_no bigint, epoch_no int, split_name string, loss double, grad_norm double,
-        n_rows int, n_correct int""",
-    "geocode_replies": """
-        reply_id bigint, city string, state string, country string, replied_at timestamp,
-        latitude double, longitude double""",
-    "gazetteer": "city string, state string, country string, latitude double, longitude double",
-    "city_fixes": "misspelt string, corrected string",
-    "phone_countries": "country string, calling_code string, trunk_rule string",
-    "area_codes": "country string, city string, area_code string",
-    "model_terms": "model_name string, class_id int, feature string, weight double",
-}
-
-# Most countries have no states, so a table may leave the column out.
-OPTIONAL_COLUMNS = ("state",)
-
-
-def column_names(name: str) -> list[str]:
-    """The declared columns of an input table."""
-    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+_AS_DELIVERED = {"raw_order_lines": (".csv", read_sales_csv), "export_files": ("", read_export_folder)}
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where an input table lies, if the folder holds it."""
+    endings = [".parquet", _AS_DELIVERED[name][0]] if name in _AS_DELIVERED else [".parquet"]
+    return next((path for ending in endings if exists(spark, path := f"{data_dir}/{name}{ending}")), None)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. A missing column is an error before any work starts."""
-    stored = spark.read.parquet(table_path(data_dir, name))
+    if (path := find_table(spark, data_dir, name)) is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    stored = spark.read.parquet(path) if path.endswith(".parquet") else _AS_DELIVERED[name][1](spark, path)
     return conform(stored, StructType.fromDDL(SCHEMAS[name]), OPTIONAL_COLUMNS, f"Table {name}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of its files, with its declared schema."""
-    # The file source accepts a folder or a pattern but no single file; as a pattern the path may be either.
-    pattern = re.sub(r"(.)\Z", r"[\1]", table_path(data_dir, name))
+    """A Parquet input table as a stream of its files, with its declared schema."""
+    if not exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no Parquet table {name}")
     # By default a file is skipped if its date is a week before that of the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[name]).parquet(pattern)
-
-
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds the table."""
-    return exists(spark, table_path(data_dir, name))
+    # The file source accepts a folder or a pattern but no single file; as a pattern the path may be either.
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}[.]parquet")
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A short text that changes when a file of one of the tables is added, removed or rewritten."""
-    paths = [table_path(data_dir, name) for name in names if has_table(spark, data_dir, name)]
+    paths = [path for name in names if (path := find_table(spark, data_dir, name))]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -87,4 +87,5 @@ def stream_score_monitor(
         evaluation.log_loss("actual_class").alias("log_loss"),
         F.avg(F.greatest(*evaluation.OUTCOME_PROBABILITIES)).alias("mean_top_p"),
     )
-    return upsert_stream(daily, Outputs(spark, output_dir), "daily_scores", ["model_name", "score_date"], ["score_date"])
+    keys = ["model_name", "score_date"]
+    return upsert_stream(daily, Outputs(spark, output_dir), "daily_scores", keys, stored_by=["score_date"])

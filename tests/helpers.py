@@ -11,6 +11,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from dealdesk.sources import files
@@ -66,6 +67,13 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def selected_cases(request: pytest.FixtureRequest, parameter: str) -> list:
+    """The values of a parameter among those tests of the requesting module that are going to run."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    return list(dict.fromkeys(case[parameter] for case in cases if parameter in case))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dealdesk.sources.lookups import BUILT_IN_ROWS
-from dealdesk.sources.tables import SCHEMAS, column_names
+from dealdesk.sources.schemas import SCHEMAS, column_names
 
 NAN, INF = math.nan, math.inf
 START = datetime(2025, 3, 8, 22, tzinfo=UTC)
@@ -49,8 +49,9 @@ PHONES = [
 ]
 PLACES = [
     ("NYC", "NY", "USA"), ("Boston", "MA", "USA"), ("Boston", None, "USA"), ("London", None, "UK"),
-    (" Paris\t", "NA", "France "), ("paris", "", "France"), ("Gensve", None, "Switzerland"), ("Genf", None, "Switzerland"),
-    ("Montreal", "QC", "Canada"), (None, None, None), ("Oslo", None, "nan"), ("NULL", None, "Norway"), ("Atlantis", None, "Mu"),
+    (" Paris\t", "NA", "France "), ("paris", "", "France"), ("Gensve", None, "Switzerland"),
+    ("Genf", None, "Switzerland"), ("Montreal", "QC", "Canada"), (None, None, None), ("Oslo", None, "nan"),
+    ("NULL", None, "Norway"), ("Atlantis", None, "Mu"),
 ]
 
 
@@ -144,6 +145,7 @@ def _raw_order_lines(dice: _Dice) -> list[dict]:
 
 
 def _deal_contexts(dice: _Dice) -> list[dict]:
+    odd_quantities = [None, NAN, INF, 0, -2, 2.5, 20_000, 35_550, 1e12]
     odd_grids = [
         (-30, 15, None), (None, 33, 5), (0, 0.3, 0.1), (-100, 100, 2.5), (10, 10, 1), (100, 100, 1), (0, 40, 500),
         (30, 10, 1), (0, 101, 1), (0, 40, 0), (0, 40, 0.05), (NAN, 40, 1), (0, NAN, 1), (0, 40, NAN), (0, 40, INF),
@@ -154,7 +156,7 @@ def _deal_contexts(dice: _Dice) -> list[dict]:
             "context_id": context_id,
             "requested_at": dice.moment(),
             "productline": dice.mostly(dice.choice(LINES), [*ODD_LINES, "Unseen"], 0.3),
-            "quantityordered": dice.mostly(dice.randint(1, 99), [None, NAN, INF, 0, -2, 2.5, 20_000, 35_550, 1e12], 0.3),
+            "quantityordered": dice.mostly(dice.randint(1, 99), odd_quantities, 0.3),
             "msrp": dice.mostly(120.0, [None, NAN, 0.0, -5.0]),
             "priceeach": dice.mostly(dice.uniform(50, 130), [None, -INF, 0.0, -80.0]),
             "month_id": dice.mostly(3, [None]),
@@ -167,11 +169,12 @@ def _deal_contexts(dice: _Dice) -> list[dict]:
 
 
 def _score_log(dice: _Dice) -> list[dict]:
-    odd_scores = [(0.5, 0, 0.5), (0.3, 0.3, 0.3), (0, 0, 1), (1, 0, 0), (0.2, 0.1, 7 / 199), (20, 10, 70), (None, 0, 1)]
+    odd_scores = [(0.5, 0, 0.5), (0.3, 0.3, 0.3), (0, 0, 1), (1, 0, 0), (0.2, 0.1, 7 / 199)]
+    improper = [(20, 10, 70), (None, 0, 1), (0, NAN, 1), (0, 0, INF)]
     rows = []
     for _ in range(400):
         p_won, model = round(dice.random(), dice.choice([1, 6])), dice.mostly("first", ["second", "only wins"], 0.4)
-        scores = dice.mostly(((1 - p_won) * 0.6, (1 - p_won) * 0.4, p_won), [*odd_scores, (0, NAN, 1), (0, 0, INF)], 0.3)
+        scores = dice.mostly(((1 - p_won) * 0.6, (1 - p_won) * 0.4, p_won), odd_scores + improper, 0.3)
         rows.append(
             {
                 "deal_id": dice.mostly(dice.randrange(520), [2], 0.3),

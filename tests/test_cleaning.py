@@ -9,12 +9,12 @@ from dealdesk.operators.columns import SchemaError, normalize_headers, with_row_
 from dealdesk.operators.features import with_size_buckets
 from dealdesk.operators.phones import normalize_phones
 from dealdesk.operators.sizing import local_table
-from dealdesk.plans.cleaning import clean_order_lines
+from dealdesk.plans.cleaning import audit_missing_coordinates, clean_order_lines
 from dealdesk.sources.csv_files import read_sales_csv
 from dealdesk.sources.lookups import read_lookups, read_phone_rules
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, stated
 
 PHONE_CASES = [
     ("2125550100", "USA", "NYC", "+12125550100", "valid"),
@@ -58,8 +58,12 @@ def test_a_latin_1_export_without_states_is_cleaned(spark, tmp_path):
         "ORDERNUMBER,QUANTITYORDERED,PRICEEACH,SALES,ORDERDATE,STATUS,PRODUCTLINE,MSRP,PRODUCTCODE,PHONE,ADDRESSLINE1,"
         "ADDRESSLINE2,CITY,POSTALCODE,COUNTRY,TERRITORY,CONTACTLASTNAME,CONTACTFIRSTNAME,DEALSIZE,NOTE"
     )
-    line = '7,30,95.7,2871,2/24/2003 0:00,Shipped{},Vélos,95,K1,0555 0100,"1, Rue",,Gensve,1,Switzerland,NA,A,B,S,"a ""b"""'
-    (tmp_path / "export.csv").write_text("\r\n".join([header, line.format(""), line.format(" ")]), encoding="latin-1")
+    line = (
+        '7,30,95.7,2871,2/24/2003 0:00,Shipped{},Vélos,95,K1,0555 0100,"1, Rue",'
+        ',Gensve,1,Switzerland,NA,A,B,S,"a ""b"""'
+    )
+    records = [header, line.format(""), "", line.format(" "), ""]
+    (tmp_path / "export.csv").write_text("\r\n".join(records), encoding="latin-1")
     (row,) = clean_sales(read_sales_csv(spark, str(tmp_path / "export.csv")), read_lookups(spark, tmp_path)).collect()
     assert row.asDict() == {
         "ordernumber": 7,
@@ -89,6 +93,13 @@ def test_the_report_counts_the_stored_lines(spark, awkward_dir, tmp_path):
     assert {row.column_name: row.n_missing for row in report} == {c: lines[c].null_count for c in lines.column_names}
 
 
+def test_the_coordinate_audit_reads_the_table_that_cleaning_stored(spark, awkward_dir, tmp_path):
+    clean_order_lines(spark, awkward_dir, tmp_path)
+    audit = audit_missing_coordinates(spark, awkward_dir, tmp_path)
+    assert_same_rows(audit, stated("audit_missing_coordinates", awkward_dir))
+    assert len(list((tmp_path / "cleaned_order_lines").iterdir())) == 1
+
+
 def test_a_missing_column_is_named_before_anything_is_written(spark, awkward_dir, tmp_path):
     raw = read_table(spark, awkward_dir, "raw_order_lines")
     raw.drop("phone", "state").write.parquet(str(tmp_path / "raw_order_lines.parquet"))

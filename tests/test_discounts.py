@@ -70,11 +70,9 @@ def test_any_model_can_be_swept_and_stressed(spark, awkward_dir):
 
 def status_probabilities(data_dir, deals):
     scores = np.zeros((len(deals), 3))
+    values = pd.get_dummies(deals.assign(intercept=1), columns=["productline", "year_id", "qtr_id"])
     for term in pd.read_parquet(f"{data_dir}/model_terms.parquet").query("model_name == 'status'").itertuples():
-        value = deals.assign(intercept=1).get(term.feature)
-        if value is None:
-            value = sum(f"{name}_" + deals[name].astype(str) == term.feature for name in ("productline", "year_id", "qtr_id"))
-        scores[:, term.class_id] += term.weight * value.to_numpy(float)
+        scores[:, term.class_id] += term.weight * np.asarray(values.get(term.feature, 0))
     return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
 
 

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from dealdesk.functions.text import NULL_TOKENS
-from dealdesk.plans.cleaning import clean_export_files
+from dealdesk.plans.cleaning import clean_export_files, deals_from_export
 from dealdesk.plans.ingestion import audit_export_files, ingest_export_files
 from dealdesk.sources.export_files import EXPORT_COLUMNS, parse_files, read_export_folder
+from dealdesk.sources.lookups import LOOKUP_TABLES
 from dealdesk.sources.outputs import Outputs
 from tests import made_up
 from tests.helpers import assert_same_rows, stated
@@ -37,10 +38,8 @@ ODD_FILES = [
 
 
 def write_files(folder, texts):
-    rows = [
-        {"file_id": number, "file_name": "export.csv", "received_at": made_up.START, "file_bytes": text.encode("latin-1")}
-        for number, text in enumerate(texts)
-    ]
+    delivery = {"file_name": "export.csv", "received_at": made_up.START}
+    rows = [{"file_id": number, "file_bytes": text.encode("latin-1"), **delivery} for number, text in enumerate(texts)]
     return made_up.write_tables(folder, {"export_files": rows})
 
 
@@ -63,7 +62,8 @@ def read_by_hand(data_dir):
             if len(record) != len(names):
                 rejected.append((file_id, "field_count"))
                 continue
-            kept = dict(pair for pair in zip(names, record) if pair[1] not in NULL_TOKENS or pair == ("territory", "NA"))
+            fields = zip(names, record)
+            kept = dict(field for field in fields if field[1] not in NULL_TOKENS or field == ("territory", "NA"))
             accepted.append((file_id, *map(kept.get, EXPORT_COLUMNS)))
     return Counter(audits), Counter(accepted), Counter(rejected)
 
@@ -109,3 +109,7 @@ def test_lines_from_files_are_cleaned_like_the_same_lines_from_a_table(spark, tm
     made_up.write_tables(tmp_path, {**tables, "raw_order_lines": lines})
     data_dir = write_files(tmp_path, [text.getvalue()])
     assert_same_rows(clean_export_files(spark, data_dir), stated("clean_order_lines", data_dir))
+
+    csv_dir = made_up.write_tables(tmp_path / "csv", {name: tables[name] for name in LOOKUP_TABLES})
+    (tmp_path / "csv" / "raw_order_lines.csv").write_bytes(text.getvalue().encode("latin-1"))
+    assert_same_rows(deals_from_export(spark, csv_dir), stated("deals_from_export", data_dir))

@@ -51,7 +51,7 @@ def test_publishing_again_replaces_the_csv_table(spark, awkward_dir, constant_di
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():
