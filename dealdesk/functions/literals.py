@@ -29,5 +29,5 @@ def text_sql(value: str) -> str:
 
 def lookup_sql(column: str, values: Mapping[str, float]) -> str:
     """The number listed for the column's value as text, 0 if there is none."""
-    cases = " ".join(f"WHEN {text_sql(key)} THEN {double_sql(value)}" for key, value in values.items())
-    return f"CASE string({name_sql(column)}) {cases} ELSE 0D END" if values else "0D"
+    entries = ", ".join(f"{text_sql(key)}, {double_sql(value)}" for key, value in values.items())
+    return f"coalesce(map({entries})[string({name_sql(column)})], 0D)" if values else "0D"

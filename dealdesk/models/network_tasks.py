@@ -14,12 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
+Layers = list[tuple[np.ndarray, np.ndarray]]
+
 # Scores are counted in this many bins, which gives the area under the ROC curve at 200 thresholds.
 SCORE_BINS = 199
 
 # Inputs are standardised, so this only keeps absurd values from overflowing.
 _LARGEST_INPUT = 1e6
-_SCORING_ROWS = 2048
+_SCORING_ROWS = 512
+# Drawing dropout masks costs as much as using them, so each batch takes a random stretch of this many rows.
+_MASK_ROWS = 4096
+# Keeps the moments of idle weights from decaying into subnormal numbers, on which processors are very slow.
+_GRADIENT_FLOOR = 1e-12
 
 SHARD_RESULT = (
     "sums array<double>, "
@@ -30,42 +36,45 @@ _BATCH = pa.struct(
 )
 
 
-def layer_views(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+def layer_views(weights: np.ndarray, sizes: Sequence[int]) -> Layers:
     """Each layer's matrix and bias, as views of the flat vector."""
     ends = np.cumsum([(inputs + 1) * units for inputs, units in pairwise(sizes)])
     blocks = [block.reshape(-1, units) for block, units in zip(np.split(weights, ends[:-1]), sizes[1:])]
     return [(block[:-1], block[-1]) for block in blocks]
 
 
-def _forward(layers, inputs: np.ndarray, dropout: float = 0.0, rng=None) -> tuple[list[np.ndarray], np.ndarray]:
-    """What went into each layer, and the class probabilities. Hidden units are ReLUs."""
+def _forward(layers: Layers, inputs: np.ndarray, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+    """What went into each layer, and last the class probabilities. Hidden units are ReLUs times their mask."""
     signals = [inputs]
-    for matrix, bias in layers[:-1]:
+    for depth, (matrix, bias) in enumerate(layers[:-1]):
         hidden = np.maximum(signals[-1] @ matrix + bias, 0)
-        signals.append(hidden * (rng.random(hidden.shape) >= dropout) / (1 - dropout) if dropout else hidden)
-    scores = signals[-1] @ layers[-1][0] + layers[-1][1]
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return signals, odds / odds.sum(axis=1, keepdims=True)
+        signals.append(hidden * masks[depth] if masks else hidden)
+    # With the classes as rows, numpy reduces along long runs of memory.
+    scores = layers[-1][0].T @ signals[-1].T + layers[-1][1][:, None]
+    odds = np.exp(scores - scores.max(axis=0))
+    return [*signals, (odds / odds.sum(axis=0)).T]
 
 
 def predict(weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray) -> np.ndarray:
     """The class probabilities of each row."""
     layers = layer_views(weights, sizes)
     chunks = np.array_split(inputs, len(inputs) // _SCORING_ROWS + 1)
-    return np.vstack([_forward(layers, chunk)[1] for chunk in chunks])
+    return np.vstack([_forward(layers, chunk)[-1] for chunk in chunks])
 
 
-def loss_gradient(layers, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, dropout=0.0, rng=None):
-    """A batch's class probabilities, and the flat gradient of its weighted mean log loss."""
-    signals, probabilities = _forward(layers, inputs, dropout, rng)
+def loss_gradient(
+    layers: Layers, inputs: np.ndarray, labels: np.ndarray, row_weights: np.ndarray, masks: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's class probabilities and the flat gradient of its weighted mean log loss, under dropout masks."""
+    *signals, probabilities = _forward(layers, inputs, masks)
     error = probabilities.copy()
     error[np.arange(len(labels)), labels] -= 1
     error *= row_weights[:, None] / len(labels)
     parts = []
-    for (matrix, _), signal in zip(reversed(layers), reversed(signals)):
-        parts += [error.sum(axis=0), (signal.T @ error).ravel()]
-        if signal is not inputs:
-            error = (error @ matrix.T) * (signal > 0) / (1 - dropout)
+    for depth in reversed(range(len(layers))):
+        parts += [error.sum(axis=0), (signals[depth].T @ error).ravel()]
+        if depth:
+            error = (error @ layers[depth][0].T) * (signals[depth] > 0) * masks[depth - 1]
     return probabilities, np.concatenate(parts[::-1])
 
 
@@ -112,12 +121,17 @@ class ShardPass(NamedTuple):
         weights, momentum, energy = state
         layers = layer_views(weights, self.sizes)
         row_weights = self.class_weights[labels].astype(inputs.dtype)
+        kept = [rng.random((_MASK_ROWS + self.batch_size, units)) >= self.dropout for units in self.sizes[1:-1]]
+        pools = [(mask / (1 - self.dropout)).astype(inputs.dtype) for mask in kept]
+        starts = range(0, len(labels), self.batch_size)
         seen, norms = np.empty((len(labels), self.sizes[-1])), []
-        for start in range(0, len(labels), self.batch_size):
-            rows = slice(start, start + self.batch_size)
-            batch = inputs[rows], labels[rows], row_weights[rows]
-            seen[rows], gradient = loss_gradient(layers, *batch, self.dropout, rng)
-            norms.append(float(np.sqrt(gradient @ gradient)))
+        for start, offsets in zip(starts, rng.integers(_MASK_ROWS, size=(len(starts), len(pools))).tolist()):
+            size = min(self.batch_size, len(labels) - start)
+            rows = slice(start, start + size)
+            masks = [pool[offset : offset + size] for pool, offset in zip(pools, offsets)]
+            seen[rows], gradient = loss_gradient(layers, inputs[rows], labels[rows], row_weights[rows], masks)
+            norms.append(float(gradient @ gradient) ** 0.5)
+            gradient += _GRADIENT_FLOOR
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient * gradient - energy)
             step = self.steps + len(norms)

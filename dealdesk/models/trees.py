@@ -55,7 +55,8 @@ def fit_close_trees(
     # MLlib cuts the lineage of its running predictions only if there is a checkpoint folder.
     shared_folder(train.sparkSession)
     label = CLOSE_FEATURES.label
-    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as (examples, _):
+    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as shards:
+        examples = shards.rows
         lines = fit_vocabularies(examples, ["productline"])["productline"]
         indexer = StringIndexerModel.from_labels(lines, "productline", "_line", handleInvalid="keep")
         # The last slot, which the encoder drops, is the one for unseen lines.

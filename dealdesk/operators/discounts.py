@@ -82,9 +82,9 @@ def _every_offer(contexts: DataFrame, model: OutcomeModel) -> DataFrame:
 
 def _search_grid(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
     """The best offer of any model. It is picked before the shuffle, which moves one row per context."""
-    others = [name for name in contexts.columns if name not in (key, DISCOUNT)]
-    standing = F.struct("expected_revenue", -F.col("grid_no"), DISCOUNT, "p_close", *others)
-    return _every_offer(contexts, model).groupBy(key).agg(F.max(standing).alias("_best")).select(key, "_best.*")
+    standing = F.struct("expected_revenue", -F.col("grid_no"), DISCOUNT, "p_close")
+    best = _every_offer(contexts, model).groupBy(key).agg(F.max(standing).alias("_best"))
+    return contexts.join(best.select(key, "_best.*"), key)
 
 
 def _solve_for_peak(contexts: DataFrame, model: LinearCloseModel) -> DataFrame:

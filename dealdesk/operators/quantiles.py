@@ -24,7 +24,7 @@ CELLS_PER_OCTAVE = 256
 # A cell with up to SORTABLE_ROWS rows is divided into its values, a larger one into SLICES equal parts.
 SORTABLE_ROWS = 1_000_000
 SLICES = 4096
-_MOST_RANGES_IN_FILTER = 48
+_MOST_CELLS_IN_FILTER = 48
 
 # The rank of an approximate quantile is off by at most one part in this many.
 SKETCH_ACCURACY = 10_000
@@ -51,12 +51,25 @@ def _cells_holding_ranks(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _within_any(ranges: Sequence[Row]) -> str:
+def _extent() -> list[Column]:
+    return [F.expr(text) for text in ("count(*) AS _rows", "min(_value) AS _lo", "max(_value) AS _hi")]
+
+
+def _within_any(cells: Sequence[Row]) -> str:
     """A filter that spares most values the join with the cells; it lets all pass if there are many cells."""
-    if len(ranges) > _MOST_RANGES_IN_FILTER:
+    if len(cells) > _MOST_CELLS_IN_FILTER:
         return "true"
-    ends = [[double_sql(end) if isinstance(end, float) else f"{end}L" for end in pair] for pair in sorted(set(ranges))]
-    return " OR ".join(f"_value >= {lo} AND _value <= {hi}" for lo, hi in ends)
+    literal = double_sql if isinstance(cells[0]["_lo"], float) else "{}L".format
+    return " OR ".join(f"_value >= {literal(cell['_lo'])} AND _value <= {literal(cell['_hi'])}" for cell in cells)
+
+
+def _divide(cells: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the values inside the cells by finer parts, and keep the parts with a wanted rank."""
+    own_value = F.expr(f"IF(_rows <= {SORTABLE_ROWS}, _value, NULL)")
+    own_slice = F.expr(f"floor((_value - _lo) / (_hi - _lo) * {SLICES})")
+    inside = join_lookup(values, cells, [*by, "_cell"], "inner").where("_value BETWEEN _lo AND _hi")
+    parts = inside.groupBy(*by, "n_values", "_cell", "_below", "_ranks", own_slice, own_value).agg(*_extent())
+    return _cells_holding_ranks(parts, by)
 
 
 def order_statistics(df: DataFrame, value: str, ranks: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -69,25 +82,22 @@ def order_statistics(df: DataFrame, value: str, ranks: Column, by: Sequence[str]
     values = df.where(F.col(value).isNotNull()).select(
         *by, F.col(value).alias("_value"), _magnitude_cell(F.col(value).cast("double")).alias("_cell")
     )
-    extent = [F.count("*").alias("_rows"), F.min("_value").alias("_lo"), F.max("_value").alias("_hi")]
     histogram = (
         values.groupBy(*by, "_cell")
-        .agg(*extent, F.lit(0).alias("_below"))
+        .agg(*_extent(), F.lit(0).alias("_below"))
         .withColumn("n_values", F.sum("_rows").over(Window.partitionBy(*by)))
         .withColumn("_ranks", F.array_distinct(ranks))
     )
-    cells = pin(_cells_holding_ranks(histogram, by))
-    while ranges := (undecided := cells.where("_lo < _hi")).select("_lo", "_hi").take(_MOST_RANGES_IN_FILTER + 1):
-        own_value = F.expr(f"IF(_rows <= {SORTABLE_ROWS}, _value, NULL)")
-        own_slice = F.expr(f"floor((_value - _lo) / (_hi - _lo) * {SLICES})")
-        parts = (
-            join_lookup(values.where(_within_any(ranges)), undecided, [*by, "_cell"], "inner")
-            .where("_value BETWEEN _lo AND _hi")
-            .groupBy(*by, "n_values", "_cell", "_below", "_ranks", own_slice, own_value)
-            .agg(*extent)
-        )
-        cells = pin(_cells_holding_ranks(parts, by).unionByName(cells.where("_lo = _hi")))
-    return cells.select(*by, "n_values", F.explode("_ranks").alias("rank"), F.col("_lo").alias("value"))
+    cells = _cells_holding_ranks(histogram, by)
+    is_settled = False
+    while not is_settled:
+        cells = pin(cells)
+        undecided = cells.where("_lo < _hi")
+        fullest = undecided.orderBy(F.desc("_rows")).take(_MOST_CELLS_IN_FILTER + 1)
+        is_settled = all(cell["_rows"] <= SORTABLE_ROWS for cell in fullest)
+        if fullest:
+            cells = _divide(undecided, values.where(_within_any(fullest)), by).unionByName(cells.where("_lo = _hi"))
+    return cells.select(*by, "n_values", F.explode_outer("_ranks").alias("rank"), F.col("_lo").alias("value"))
 
 
 def _position(n_values: Column, probability: float) -> tuple[Column, Column]:

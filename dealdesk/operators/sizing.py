@@ -88,12 +88,13 @@ def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     )
 
 
-def spread(df: DataFrame, unique_key: str | None = None) -> DataFrame:
+def spread(df: DataFrame, unique_key: str | None = None, size: int | None = None) -> DataFrame:
     """Share a scan that is too small to occupy all cores between them, ahead of costly work per row.
 
-    A larger input already has enough partitions and is not shuffled.
+    A larger input already has enough partitions and is not shuffled. A stream has to be told its ``size``.
     """
-    cores, size = df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df) if size is None else size
     tasks = min(cores, size // _BYTES_PER_BUSY_TASK)
     if tasks <= 1 or size >= cores * _BYTES_PER_SCAN_TASK // 2:
         return df

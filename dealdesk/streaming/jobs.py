@@ -13,27 +13,25 @@ from dealdesk.functions.times import utc_date
 from dealdesk.models.linear import LinearCloseModel
 from dealdesk.operators import discounts, evaluation, locations
 from dealdesk.operators.cleaning import clean_lines
-from dealdesk.operators.columns import row_digest
 from dealdesk.operators.features import DISCOUNT, priced_deals
+from dealdesk.operators.sizing import spread
+from dealdesk.sources.files import total_bytes
 from dealdesk.sources.lookups import read_lookup, read_lookups
 from dealdesk.sources.outputs import Outputs
-from dealdesk.sources.tables import read_table, stream_table
+from dealdesk.sources.tables import find_table, read_table, stream_table
+from dealdesk.streaming.repeats import first_arrivals
 from dealdesk.streaming.sinks import append_stream, upsert_stream
 
 FILES_PER_BATCH = 10_000
 
 
-def _first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row the first time it arrives. The state holds a digest of each row and not the row."""
-    return rows.withColumn("_digest", row_digest(rows)).dropDuplicates(["_digest"]).drop("_digest")
-
-
 def stream_clean_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean order lines as they are exported, and append each distinct cleaned line once."""
     raw = stream_table(spark, data_dir, "raw_order_lines", files_per_batch)
-    cleaned = _first_arrivals(clean_lines(raw, read_lookups(spark, data_dir)))
+    size = total_bytes(spark, find_table(spark, data_dir, "raw_order_lines"))
+    cleaned = first_arrivals(clean_lines(spread(raw, size=size), read_lookups(spark, data_dir)))
     return append_stream(cleaned, Outputs(spark, output_dir), "streamed_order_lines")
 
 
@@ -80,7 +78,7 @@ def stream_score_monitor(
 ) -> DataFrame:
     """Keep each model's daily accuracy, log loss and confidence current; a redelivered score counts once."""
     scores = evaluation.judged_scores(stream_table(spark, data_dir, "score_log", files_per_batch), "actual_class")
-    per_day = _first_arrivals(scores).groupBy("model_name", utc_date(F.col("scored_at")).alias("score_date"))
+    per_day = first_arrivals(scores).groupBy("model_name", utc_date(F.col("scored_at")).alias("score_date"))
     daily = per_day.agg(
         F.count("*").alias("n_rows"),
         evaluation.accuracy("actual_class").alias("accuracy"),

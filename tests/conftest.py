@@ -56,7 +56,7 @@ def constant_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths that are meant for billions."""
     monkeypatch.setattr(sizing, "SMALL_ROWS", 1)
     monkeypatch.setattr(sizing, "SMALL_BYTES", 1)
@@ -65,3 +65,6 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(quantiles, "CELLS_PER_OCTAVE", 1)
     monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 30)
     monkeypatch.setattr(quantiles, "SLICES", 16)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
