@@ -8,6 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from dealdesk.catalog import jobs
+from dealdesk.operators.columns import SchemaError
 from dealdesk.session import build_session
 
 
@@ -32,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dealdesk").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (FileNotFoundError, SchemaError) as error:
+        raise SystemExit(f"dealdesk: {error}") from error
     if destination:
         result.write.parquet(destination)
     else:

@@ -15,7 +15,6 @@ from dealdesk.models.base import STATUS_LINEAR_FEATURES
 from dealdesk.models.linear import INTERCEPT, LinearStatusModel
 from dealdesk.operators.encoding import Encoding
 from dealdesk.operators.sampling import class_sizes
-from dealdesk.operators.sizing import spread
 
 # The score of a class that training never saw; its probability is exactly 0.
 _IMPOSSIBLE = -1e300
@@ -56,7 +55,7 @@ def fit_status_logistic(train: DataFrame, loss_weight: float = 0.5, max_iteratio
 
     # MLlib minimises the mean loss plus regParam times half the squared weights: the objective divided by this.
     divisor = loss_weight * sum(sizes.values())
-    examples = spread(train).select(
+    examples = train.select(
         array_to_vector(encoding.row()).alias("features"),
         (F.array_position(F.lit(list(sizes)), F.col(label)) - 1).alias("label"),
     )

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.operators.encoding import Encoding
-from dealdesk.operators.sizing import spread
 from dealdesk.session import cached
 
 
 def _principal_axes(df: DataFrame, encoding: Encoding, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The mean row, the first ``k`` axes as rows, and their shares of the variance; zeros if nothing varies."""
     width = len(encoding.names)
-    with cached(spread(df).select(array_to_vector(encoding.row()).alias("row"))) as rows:
+    with cached(df.select(array_to_vector(encoding.row()).alias("row"))) as rows:
         if not rows.isEmpty():
             mean, variance = rows.select(Summarizer.metrics("mean", "variance").summary(rows.row)).first()[0]
             if variance.toArray().any():

@@ -100,6 +100,7 @@ def tree_discount_curves(
     curves = discounts.discount_curve(typical, model, "productline").selectExpr(
         "productline", "int(discount) AS discount", *typical.columns[1:], "p_close", "expected_profit"
     )
+    # Each curve is stored in one piece. Product lines are free text, which makes poor folder names.
     by_line = curves.repartition("productline").sortWithinPartitions("productline", "discount")
     return Outputs(spark, output_dir).table("tree_discount_curves").replace(by_line)
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealdesk.operators.sizing import local_table
 from dealdesk.session import concurrently, scratch_path
 from dealdesk.sources import files
 from dealdesk.sources.csv_files import read_csv, write_csv
@@ -71,6 +72,10 @@ class Versions:
         return folder
 
     def _read_parquet(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        if not folders:
+            if schema is None:
+                raise FileNotFoundError(f"{self.path} holds no such rows")
+            return local_table(self.spark, [], schema.toDDL())
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*folders)
 

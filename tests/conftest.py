@@ -55,6 +55,12 @@ def constant_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("constant"), tables)
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request) -> str:
+    """The made-up tables, and then the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths that are meant for billions."""

@@ -14,6 +14,12 @@ def test_a_job_takes_its_parameters_as_options(spark, small_dir, tmp_path, monke
     assert (tmp_path / "rejected_deals").is_dir()
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="has no table deals"):
+        command_line.main(["preview_deals", str(tmp_path)])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         command_line.main(["--help"])

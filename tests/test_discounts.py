@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dealdesk.models.base import OutcomeModel
+from dealdesk.models.base import STATUS_LINEAR_FEATURES, OutcomeModel
 from dealdesk.models.linear import LinearCloseModel, LinearStatusModel
 from dealdesk.operators import discounts, scenarios
 from dealdesk.operators.features import DISCOUNT, scorable_deals
@@ -69,16 +69,19 @@ def test_any_model_can_be_swept_and_stressed(spark, awkward_dir):
 
 
 def status_probabilities(data_dir, deals):
+    features = STATUS_LINEAR_FEATURES
+    values = pd.get_dummies(deals[list(features.names)].assign(intercept=1), columns=list(features.categorical))
+    terms = pd.read_parquet(f"{data_dir}/model_terms.parquet").query("model_name == 'status' and class_id < 3")
     scores = np.zeros((len(deals), 3))
-    values = pd.get_dummies(deals.assign(intercept=1), columns=["productline", "year_id", "qtr_id"])
-    for term in pd.read_parquet(f"{data_dir}/model_terms.parquet").query("model_name == 'status'").itertuples():
+    for term in terms.itertuples():
         scores[:, term.class_id] += term.weight * np.asarray(values.get(term.feature, 0))
-    return np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
-def test_perturbed_portfolio(spark, small_dir, tmp_path):
-    deals = stated("scorable_deals", small_dir).to_pandas().set_index("deal_id")
-    portfolio = perturbed_portfolio(spark, small_dir, tmp_path).toPandas()
+def test_perturbed_portfolio(spark, data_dir, tmp_path):
+    deals = stated("scorable_deals", data_dir).to_pandas().set_index("deal_id")
+    portfolio = perturbed_portfolio(spark, data_dir, tmp_path).toPandas()
     drawn = deals.loc[portfolio.deal_id].reset_index()
     jittered = list(scenarios.JITTERED_FEATURES)
     noise = (portfolio[jittered] / drawn[jittered] - 1).stack()
@@ -87,7 +90,7 @@ def test_perturbed_portfolio(spark, small_dir, tmp_path):
     halves = np.histogram(portfolio[DISCOUNT], 2, deals[DISCOUNT].quantile([0.01, 0.99]))[0]
     assert halves.sum() == 200 and halves.min() >= 75
 
-    expected = status_probabilities(small_dir, drawn.assign(**portfolio[[*jittered, DISCOUNT]]))
+    expected = status_probabilities(data_dir, drawn.assign(**portfolio[[*jittered, DISCOUNT]]))
     assert np.allclose(portfolio[["p_lost", "p_pending", "p_won"]], expected)
     assert np.allclose(portfolio.expected_profit, expected @ [0, 0.4, 1] * drawn.deal_size)
 
@@ -99,15 +102,15 @@ def test_perturbed_portfolio(spark, small_dir, tmp_path):
     assert np.allclose(binned.expected_profit, by_bin.expected_profit.mean(), equal_nan=True)
 
 
-def test_decision_cloud(spark, small_dir):
+def test_decision_cloud(spark, data_dir):
     axes = list(scenarios.CLOUD_AXES)
-    cloud = decision_cloud(spark, small_dir).toPandas()
-    box = stated("labelled_deals", small_dir).to_pandas()[axes].quantile([0.01, 0.99]).to_numpy().T
+    cloud = decision_cloud(spark, data_dir).toPandas()
+    box = stated("labelled_deals", data_dir).to_pandas()[axes].quantile([0.01, 0.99]).to_numpy().T
     octants = np.histogramdd(cloud[axes].to_numpy(), 2, box)[0]
     assert sorted(cloud.point_no) == list(range(6000))
     assert octants.sum() == 6000 and abs(octants - 750).max() < 100
-    points = cloud.assign(**stated("baseline_deal", small_dir).drop_columns(axes).to_pylist()[0])
-    assert (cloud.predicted_class == status_probabilities(small_dir, points).argmax(axis=1)).all()
+    points = cloud.assign(**stated("baseline_deal", data_dir).drop_columns(axes).to_pylist()[0])
+    assert (cloud.predicted_class == status_probabilities(data_dir, points).argmax(axis=1)).all()
 
 
 def test_no_deals_give_no_portfolio(spark, empty_dir):

@@ -77,9 +77,9 @@ def assert_near_rank(values, estimate, probability):
     assert (values <= estimate + margin).sum() >= (probability - 0.001) * len(values) - 1
 
 
-def test_estimated_size_edges(spark, medium_dir):
-    found = approx_deal_size_buckets(spark, medium_dir).toPandas()
-    assert len(found) == stated("complete_deals", medium_dir).num_rows
+def test_estimated_size_edges(spark, data_dir):
+    found = approx_deal_size_buckets(spark, data_dir).toPandas()
+    assert len(found) == stated("complete_deals", data_dir).num_rows
     ((small, medium),) = found[["edge_33", "edge_66"]].drop_duplicates().to_numpy()
     assert_near_rank(found.deal_size, small, 0.33)
     assert_near_rank(found.deal_size, medium, 0.66)
@@ -87,9 +87,9 @@ def test_estimated_size_edges(spark, medium_dir):
     assert (found.deal_size_buckets == labels).all()
 
 
-def test_estimated_feature_quantiles(spark, medium_dir):
-    deals = stated("scorable_deals", medium_dir).to_pandas()
-    found = approx_feature_quantiles(spark, medium_dir).collect()
+def test_estimated_feature_quantiles(spark, data_dir):
+    deals = stated("scorable_deals", data_dir).to_pandas()
+    found = approx_feature_quantiles(spark, data_dir).collect()
     assert len(found) == deals.productline.nunique() * 6 * 5
     for row in found:
         values = deals[row.feature][deals.productline == row.productline]
@@ -106,9 +106,9 @@ def assert_sketch_is_close(row, values):
     assert abs(row.top_count - counts[row.top_value]) <= 0.01 * row.n_values
 
 
-def test_estimated_export_profile(spark, medium_dir):
-    raw = pq.read_table(f"{medium_dir}/raw_order_lines.parquet")
-    found = approx_export_profile(spark, medium_dir).collect()
+def test_estimated_export_profile(spark, data_dir):
+    raw = pq.read_table(f"{data_dir}/raw_order_lines.parquet")
+    found = approx_export_profile(spark, data_dir).collect()
     assert len(found) == 9
     for row in found:
         assert_sketch_is_close(row, raw[row.column_name].to_pylist())

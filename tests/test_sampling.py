@@ -65,6 +65,17 @@ def test_split_and_batches_are_exact_on_the_paths_for_large_tables(spark, as_if_
     assert sorted(row.shuffle_position for row in sampling.assign_batches(rows, "id").collect()) == list(range(701))
 
 
+def test_awkward_deals_are_all_kept_or_all_eligible(spark, awkward_dir):
+    def ids(job):
+        return sorted(row.deal_id for row in job(spark, awkward_dir).collect())
+
+    labelled_ids = sorted(stated("labelled_deals", awkward_dir)["deal_id"].to_pylist())
+    assert ids(jobs.stratified_split) == ids(jobs.training_batches) == ids(jobs.sample_deals) == labelled_ids
+    assert ids(jobs.jitter_deals) == sorted(stated("scorable_deals", awkward_dir)["deal_id"].to_pylist())
+    drawn = ids(jobs.bootstrap_deals)
+    assert len(set(drawn)) < len(drawn) == 200 and set(drawn) < set(labelled_ids)
+
+
 def test_rows_without_a_label_cannot_be_split(spark):
     with pytest.raises(ValueError, match="have no label"):
         sampling.stratified_split(numbered(spark, 9).withColumn("label", F.nullifzero("label")), "id", "label")
