@@ -13,10 +13,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.functions.literals import double_sql, lookup_sql, name_sql
+from dealdesk.functions.literals import double_sql, lookup_sql, name_sql, text_sql
 from dealdesk.functions.pricing import LOST, PENDING, WON
 from dealdesk.models.base import CLOSE_FEATURES, CLOSE_PROBABILITY, STATUS_LINEAR_FEATURES, OutcomeModel
-from dealdesk.operators.encoding import MAX_CATEGORIES, indicator_sql
+from dealdesk.operators.encoding import MAX_CATEGORIES
 from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
 from dealdesk.operators.sizing import collect_bounded, local_table, split_codegen
 
@@ -128,7 +128,8 @@ class LinearStatusModel(LinearModel):
             errors[f"_error_{class_id}"] = F.expr(f"{output} - int({self.features.label} = {class_id})")
             values = list(self._numeric_terms(class_id))
             for column in self.features.categorical:
-                values += [indicator_sql(column, category) for category in self._category_terms(class_id, column)]
+                categories = map(text_sql, self._category_terms(class_id, column))
+                values += [f"int(string({name_sql(column)}) = {category})" for category in categories]
             components += [f"sum(_error_{class_id} * {value})" for value in values]
         norm = F.expr(f"sqrt(aggregate(array({', '.join(['0D', *components])}), 0D, (total, g) -> total + g * g))")
         return (

@@ -66,8 +66,8 @@ def coerce_fields(df: DataFrame, parsers: Mapping[str, Callable[[Column], Column
 
 def coerce_ids(df: DataFrame) -> DataFrame:
     """Convert those order and calendar ids that the table has from text to integers."""
-    present = [name for name in df.columns if name in _ID_TYPES]
-    return coerce_fields(df, {name: partial(parse_whole_number, to=_ID_TYPES[name]) for name in present})
+    parsers = {name: partial(parse_whole_number, to=_ID_TYPES[name]) for name in df.columns if name in _ID_TYPES}
+    return split_codegen(coerce_fields(df, parsers))
 
 
 def coercion_losses(df: DataFrame, parsers: Mapping[str, Callable[[Column], Column]] = PARSERS) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.functions.literals import double_sql, lookup_sql, name_sql, text_sql
+from dealdesk.functions.literals import double_sql, lookup_sql, name_sql
 from dealdesk.functions.numeric import finite_or_null
 from dealdesk.operators.ordering import top_k
 from dealdesk.operators.profiling import value_counts
@@ -87,9 +87,11 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[st
     return {name: sorted(row.category for row in rows if row.column == name) for name in columns}
 
 
-def indicator_sql(column: str, category: str) -> str:
-    """1 where the column, as text, is exactly the category, else 0."""
-    return f"int(string({name_sql(column)}) <=> {text_sql(category)})"
+def _one_hot_sql(column: str, vocabulary: Sequence[str]) -> str:
+    """A column's indicators as an array. It is cut from a constant, so the code is short for any vocabulary."""
+    size = len(vocabulary)
+    offset = lookup_sql(column, {category: size - slot for slot, category in enumerate(vocabulary)})
+    return f"slice(concat(array_repeat(0, {size}), array(1), array_repeat(0, {size})), int({offset}) + 1, {size})"
 
 
 @dataclass(frozen=True)
@@ -107,27 +109,24 @@ class Encoding:
         """Learn scales and categories from the training rows."""
         return cls(fit_scales(train, features.numeric), fit_vocabularies(train, features.categorical))
 
-    @property
-    def categories(self) -> list[tuple[str, str]]:
-        """Column and category of each indicator, in matrix order."""
-        return [(column, category) for column, vocabulary in self.vocabularies.items() for category in vocabulary]
-
     @property
     def names(self) -> list[str]:
         """The name of each matrix column; indicators are called ``<column>_<category>``."""
-        return [*self.scales, *[f"{column}_{category}" for column, category in self.categories]]
+        indicators = [f"{column}_{category}" for column, seen in self.vocabularies.items() for category in seen]
+        return [*self.scales, *indicators]
 
     def scaled_sql(self) -> list[str]:
         """The numeric block."""
         return [scale.sql(name) for name, scale in self.scales.items()]
 
-    def indicators_sql(self) -> list[str]:
-        """The indicator block."""
-        return [indicator_sql(column, category) for column, category in self.categories]
+    def indicators(self) -> Column:
+        """The indicator block, as an array of ints."""
+        blocks = [_one_hot_sql(column, seen) for column, seen in self.vocabularies.items()]
+        return F.expr(f"concat({', '.join(['CAST(array() AS array<int>)', *blocks])})")
 
     def row(self) -> Column:
         """The whole matrix row, as an array of doubles."""
-        return F.expr(f"array({', '.join(self.scaled_sql() + self.indicators_sql())})")
+        return F.concat(F.expr(f"array({', '.join(self.scaled_sql())})"), self.indicators().cast("array<double>"))
 
     def dot(self, vector: Sequence[float]) -> Column:
         """The inner product of the matrix row with a vector, without building the row."""
@@ -140,10 +139,10 @@ class Encoding:
 def design_matrix(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, a ``z_`` column for each scaled number, and the array ``indicators``."""
     scaled = [F.expr(value).alias(f"z_{name}") for name, value in zip(encoding.scales, encoding.scaled_sql())]
-    indicators = encoding.indicators_sql()
-    if len(scaled) + len(indicators) != len(set(encoding.names)):
+    n_indicators = sum(map(len, encoding.vocabularies.values()))
+    if len(scaled) + n_indicators != len(set(encoding.names)):
         raise ValueError("The feature names do not match the width of the matrix")
-    return df.select(*keep, *scaled, F.expr(f"CAST(array({', '.join(indicators)}) AS array<int>) AS indicators"))
+    return df.select(*keep, *scaled, encoding.indicators().alias("indicators"))
 
 
 def matrix_density(df: DataFrame, encoding: Encoding) -> DataFrame:

@@ -13,7 +13,7 @@ from dealdesk.functions.times import MICROS_PER_SECOND, from_micros, to_micros
 from dealdesk.operators.columns import columns_of_type
 from dealdesk.operators.ordering import with_rank
 from dealdesk.operators.quantiles import QUARTILES, group_quantiles, quantiles
-from dealdesk.operators.sizing import attach_summary, local_table
+from dealdesk.operators.sizing import attach_summary, for_sketching, local_table
 
 # Sketch sizes: distinct counts are off by about 0.6%, and a frequency by at most 0.1% of the values.
 _DISTINCT_SKETCH_BITS = 15
@@ -112,7 +112,7 @@ def sketch_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "top_value": F.coalesce(top["item"], F.min(name)),
             "top_count": F.coalesce(top["count"], F.least(F.count(name), F.lit(1))),
         }
-    return per_column(df, "column_name", statistics)
+    return per_column(for_sketching(df), "column_name", statistics)
 
 
 def _nearest_second(total_micros: Column, parts: Column) -> Column:

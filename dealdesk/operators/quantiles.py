@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dealdesk.functions.literals import double_sql
-from dealdesk.operators.sizing import join_lookup, pin
+from dealdesk.operators.sizing import for_sketching, join_lookup, pin
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -152,4 +152,4 @@ def quantiles(
         return group_quantiles(values, "value", probabilities, [*by, "feature"])
     sketch = F.percentile_approx("value", list(probabilities.values()), SKETCH_ACCURACY)
     estimates = [sketch[position].alias(name) for position, name in enumerate(probabilities)]
-    return values.groupBy(*by, "feature").agg(F.count("*").alias("n_values"), *estimates)
+    return for_sketching(values).groupBy(*by, "feature").agg(F.count("*").alias("n_values"), *estimates)

@@ -49,25 +49,40 @@ def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int
     return {label: whole + (label in favoured) for label, (whole, _) in shares.items()}
 
 
+def _by_class(label: str, values: Mapping[int, int]) -> Column:
+    if not values:
+        return F.lit(None).cast("bigint")
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(label)].cast("bigint")
+
+
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split_name``, 'train' or 'test', and ``class_test_rows``, the exact test quota of the row's class.
 
     A class's test rows are those with its lowest random numbers. Only the number at which the quota is
     full has to be found, so the rows themselves are neither sorted nor shuffled.
     """
-    quota = last_drawn = F.lit(None).cast("bigint")
-    for value, places in holdout_quotas(class_sizes(df, label), test_share).items():
-        quota = F.when(F.col(label) == value, places).otherwise(quota)
+    quota = _by_class(label, holdout_quotas(class_sizes(df, label), test_share))
     lot = random_bits(key, "split", seed)
-    for row in order_statistics(df.withColumn("_lot", lot), "_lot", F.array(quota - 1), [label]).collect():
-        last_drawn = F.when(F.col(label) == row[label], row.value).otherwise(last_drawn)
+    ends = order_statistics(df.withColumn("_lot", lot), "_lot", F.array(quota - 1), [label])
+    last_drawn = _by_class(label, dict(collect_bounded(ends.select(label, "value"), _MOST_CLASSES, "classes")))
     split_name = F.when(lot <= last_drawn, "test").otherwise("train")
     return df.withColumns({"split_name": split_name, "class_test_rows": quota})
 
 
+def _luckiest(df: DataFrame, n_rows: int, n: int, key: str, purpose: str, seed: int) -> DataFrame:
+    """The ``n`` rows with the lowest random numbers, numbered from 1 as ``_slot``.
+
+    Without the filter, every task would send ``n`` rows to the one that picks the winners. It leaves ten
+    standard deviations to spare, so the chance that it changes the result is below 1e-20.
+    """
+    lot = uniform(key, purpose, seed)
+    contenders = df.where(lot * n_rows <= n + 10 * math.sqrt(n) + 100)
+    return top_k(contenders, n, "_slot", lot, key)
+
+
 def sample_rows(df: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """``n`` rows without replacement, or all if there are fewer."""
-    return df.orderBy(random_bits(key, "sample", seed), key).limit(n)
+    return _luckiest(df, df.count(), n, key, "sample", seed).drop("_slot")
 
 
 def bootstrap(df: DataFrame, key: str, n: int = 200, seed: int = SEED) -> DataFrame:
@@ -76,11 +91,11 @@ def bootstrap(df: DataFrame, key: str, n: int = 200, seed: int = SEED) -> DataFr
     Each draw names one of all positions at random. Since only their pattern of repeats matters, the
     distinct positions are then filled from a sample without replacement, and the table is never numbered.
     """
-    position = F.floor(uniform("draw_id", "bootstrap", seed) * df.count())
+    n_rows = df.count()
+    position = F.floor(uniform("draw_id", "bootstrap", seed) * n_rows)
     draws = df.sparkSession.range(n).select(F.col("id").cast("int").alias("draw_id"))
     slots = draws.withColumn("_slot", F.dense_rank().over(Window.orderBy(position)))
-    sampled = top_k(df, n, "_slot", random_bits(key, "bootstrap order", seed), key)
-    return slots.join(sampled, "_slot").drop("_slot")
+    return slots.join(_luckiest(df, n_rows, n, key, "bootstrap order", seed), "_slot").drop("_slot")
 
 
 def jitter(df: DataFrame, key: str, columns: Sequence[str], spread: float = 0.05, seed: int = SEED) -> DataFrame:

@@ -20,6 +20,9 @@ MOST_SALTS = 64
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_PER_BUSY_TASK = 128 << 10
 
+# Leaves work for executors that join while the scan is running.
+_FEWEST_SKETCHES = 2_000
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate, taken from file sizes without running a job. It is huge if the size is unknown."""
@@ -101,6 +104,14 @@ def spread(df: DataFrame, unique_key: str | None = None, size: int | None = None
     return df.repartition(tasks, unique_key) if unique_key else df.repartition(tasks)
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Merge the partitions of a huge scan, without a shuffle, so that their number follows the cluster.
+
+    Each partition makes a sketch and one task merges them all, so their number must not grow with the data.
+    """
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, _FEWEST_SKETCHES))
+
+
 def split_codegen(df: DataFrame) -> DataFrame:
     """Have Spark generate separate code for the steps before and after this point. No row moves.
 

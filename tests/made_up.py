@@ -149,7 +149,7 @@ def _deal_contexts(dice: _Dice) -> list[dict]:
     odd_grids = [
         (-30, 15, None), (None, 33, 5), (0, 0.3, 0.1), (-100, 100, 2.5), (10, 10, 1), (100, 100, 1), (0, 40, 500),
         (30, 10, 1), (0, 101, 1), (0, 40, 0), (0, 40, 0.05), (NAN, 40, 1), (0, NAN, 1), (0, 40, NAN), (0, 40, INF),
-        (50, None, None),
+        (50, None, None), (0, INF, 1), (0, 40, 1e-12),
     ]
     return [
         {
