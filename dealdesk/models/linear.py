@@ -6,6 +6,7 @@ A term is a class, a feature name and a weight. The name is ``intercept``, a num
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Self
@@ -20,6 +21,8 @@ from dealdesk.operators.encoding import MAX_CATEGORIES
 from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
 from dealdesk.operators.sizing import collect_bounded, local_table, split_codegen
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 _MOST_TERMS = 4 * MAX_CATEGORIES
@@ -37,6 +40,8 @@ class LinearModel(OutcomeModel):
     def from_terms(cls, terms: DataFrame, model_name: str) -> Self:
         """Load one model from a table of ``model_name``, ``class_id``, ``feature`` and ``weight``."""
         rows = collect_bounded(terms.where(F.col("model_name") == model_name), _MOST_TERMS, f"terms of {model_name}")
+        if not rows:
+            log.warning("There are no terms for the model %s, so all its scores are 0", model_name)
         return cls({k: {row.feature: row.weight for row in rows if row.class_id == k} for k in cls.classes})
 
     def to_terms(self, spark: SparkSession, model_name: str) -> DataFrame:

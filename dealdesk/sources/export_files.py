@@ -19,9 +19,10 @@ from dealdesk.sources.schemas import OPTIONAL_COLUMNS, column_names
 EXPORT_COLUMNS = [name for name in column_names("raw_order_lines") if name != "exported_at"]
 
 # All repetition is possessive, so that long fields neither backtrack nor deepen the stack.
+# A quote opens a field only at the start of one; anywhere else it is ordinary text.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED_FIELD = rf'(?<![^,\n])"{_IN_QUOTES}"'
+_RECORD = rf'((?:[^"\r\n]++|{_QUOTED_FIELD}|"|\r(?!\n))++)'
 _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 _COMMA_AND_CONTENT = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)'
 
@@ -94,7 +95,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     ``header``: the header of a good file. So every file leaves at least one row.
     """
     is_good = F.col("verdict") == "ok"
-    records = F.array_remove(F.regexp_extract_all("text", F.lit(_RECORD)), "")
+    records = F.regexp_extract_all("text", F.lit(_RECORD))
     positions = F.transform(F.lit(EXPORT_COLUMNS), lambda name: F.array_position("header", name).cast("int") - 1)
     per_file = check_headers(files).select(
         "file_id",

@@ -32,6 +32,7 @@ ODD_FILES = [
     f"{HEADER}, CITY\n{RECORD},x\n",
     f'{HEADER},"Zone, ""É""",\n{RECORD},x,\n',
     f'{HEADER}\n"a,""b""\r\n\nc\\",{REST}\n"",{REST}\n"NA",{REST}\n"""",{REST}\n ÿ\x85 ,{REST}\n",",{REST}\n',
+    f'{HEADER}\n5" wheel,{REST}\n6" wheel,{REST}\n',
     f"{HEADER}\n{',' * 24}\n{','.join(['NA'] * 25)}\n",
     f'{HEADER}\n"' + 'long, ""note""\n' * 8_000 + f'",{REST}\n' + f"{RECORD}\n" * 3_000,
 ]
