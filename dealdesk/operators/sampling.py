@@ -7,15 +7,16 @@ is ordered or divided, and a task that is run again gives the same rows.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealdesk.functions.randomness import SEED, normal, random_bits, uniform, uniform_between
 from dealdesk.operators.ordering import random_bits_cuts, top_k, with_position
-from dealdesk.operators.quantiles import order_statistics, quantiles
+from dealdesk.operators.quantiles import quantiles
 from dealdesk.operators.sizing import attach_summary, collect_bounded
 
 BATCH_SIZE = 64
@@ -24,6 +25,7 @@ BATCH_SIZE = 64
 COMMON_RANGE = {"lo": 0.01, "hi": 0.99}
 
 _MOST_CLASSES = 1_000
+_DIGIT_BITS = 12
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
@@ -55,18 +57,46 @@ def _by_class(label: str, values: Mapping[int, int]) -> Column:
     return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(label)].cast("bigint")
 
 
+def _digit_counts(lots: DataFrame, label: str, shift: int) -> dict[int, dict[int, int]]:
+    """Rows per class and value of the upper bits of ``_lot``, in ascending order."""
+    counts, rows = defaultdict(dict), lots.groupBy(label, F.shiftright("_lot", shift)).count()
+    for class_id, digits, n_rows in collect_bounded(rows, _MOST_CLASSES << _DIGIT_BITS, f"counts by {label}"):
+        counts[class_id][digits] = n_rows
+    if None in counts:
+        raise ValueError(f"{sum(counts[None].values())} rows have no {label}")
+    return {class_id: dict(sorted(cells.items())) for class_id, cells in sorted(counts.items())}
+
+
 def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """Add ``split_name``, 'train' or 'test', and ``class_test_rows``, the exact test quota of the row's class.
 
-    A class's test rows are those with its lowest random numbers. Only the number at which the quota is
-    full has to be found, so the rows themselves are neither sorted nor shuffled.
+    A class's test rows are those with its lowest random numbers. The number at which the quota is full is found by
+    counting, twelve bits per scan, so the rows are neither sorted nor shuffled. The first scan also sizes the
+    classes; a million rows take two scans and a trillion four.
     """
-    quota = _by_class(label, holdout_quotas(class_sizes(df, label), test_share))
-    lot = random_bits(key, "split", seed)
-    ends = order_statistics(df.withColumn("_lot", lot), "_lot", F.array(quota - 1), [label])
-    last_drawn = _by_class(label, dict(collect_bounded(ends.select(label, "value"), _MOST_CLASSES, "classes")))
-    split_name = F.when(lot <= last_drawn, "test").otherwise("train")
-    return df.withColumns({"split_name": split_name, "class_test_rows": quota})
+    lot, shift = random_bits(key, "split", seed), 64 - _DIGIT_BITS
+    lots = df.select(label, lot.alias("_lot"))
+    counts = _digit_counts(lots, label, shift)
+    quotas = holdout_quotas({class_id: sum(cells.values()) for class_id, cells in counts.items()}, test_share)
+    missing, last_drawn = {class_id: quota for class_id, quota in quotas.items() if quota}, {}
+    while missing:
+        straddling = {}
+        for class_id in list(missing):
+            for digits, n_rows in counts[class_id].items():
+                if n_rows > missing[class_id] and shift:
+                    straddling[class_id] = digits
+                    break
+                last_drawn[class_id] = ((digits + 1) << shift) - 1
+                missing[class_id] -= n_rows
+                if missing[class_id] <= 0:
+                    del missing[class_id]
+                    break
+        if straddling:
+            inside = lots.where(F.shiftright("_lot", shift) == _by_class(label, straddling))
+            shift = max(shift - _DIGIT_BITS, 0)
+            counts = _digit_counts(inside, label, shift)
+    split_name = F.when(lot <= _by_class(label, last_drawn), "test").otherwise("train")
+    return df.withColumns({"split_name": split_name, "class_test_rows": _by_class(label, quotas)})
 
 
 def _luckiest(df: DataFrame, n_rows: int, n: int, key: str, purpose: str, seed: int) -> DataFrame:

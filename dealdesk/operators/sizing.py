@@ -12,13 +12,13 @@ from pyspark.sql.types import StructType
 
 from dealdesk.session import materialize
 
-SMALL_ROWS = 100_000
 SMALL_BYTES = 16 << 20
 MOST_SALTS = 64
 
 # A scan gives each task at least the first amount of compressed input; costly work pays off from the second.
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_PER_BUSY_TASK = 128 << 10
+_TEXT_BYTES_PER_TASK = 128 << 20
 
 # Leaves work for executors that join while the scan is running.
 _FEWEST_SKETCHES = 2_000
@@ -50,14 +50,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary now, so that it can be used several times and its size is known.
+    """Compute a summary once and store it, so that it can be used several times and its size is known.
 
-    A small one is held in memory as a single partition; any other is written to the shared folder.
+    A small one is read back as a single partition, which spares later steps their shuffles.
     """
-    rows = summary.limit(SMALL_ROWS + 1).toArrow()
-    if rows.num_rows > SMALL_ROWS or rows.nbytes > SMALL_BYTES:
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(rows, summary.schema).coalesce(1)
+    stored = materialize(summary)
+    return stored.coalesce(1) if is_small(stored) else stored
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -104,6 +102,13 @@ def spread(df: DataFrame, unique_key: str | None = None, size: int | None = None
     return df.repartition(tasks, unique_key) if unique_key else df.repartition(tasks)
 
 
+def deal_out(df: DataFrame, size: int) -> DataFrame:
+    """Share the rows of files that cannot be split, ``size`` bytes in all, between as many tasks as they are worth."""
+    busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_BUSY_TASK)
+    tasks = max(busy_cores, size // _TEXT_BYTES_PER_TASK)
+    return df.repartition(tasks) if tasks > 1 else df
+
+
 def for_sketching(df: DataFrame) -> DataFrame:
     """Merge the partitions of a huge scan, without a shuffle, so that their number follows the cluster.
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dealdesk.functions.randomness import random_bits
 from dealdesk.operators import sampling
 from dealdesk.operators.scenarios import JITTERED_FEATURES
 from dealdesk.plans import sampling as jobs
@@ -49,6 +50,14 @@ def test_spare_test_places_go_to_the_largest_remainders(sizes, share, quotas):
     assert sampling.holdout_quotas(sizes, share) == quotas
 
 
+@pytest.mark.parametrize("digit_bits", [2, 12])
+def test_the_test_rows_are_those_with_the_lowest_lots(spark, monkeypatch, digit_bits):
+    monkeypatch.setattr(sampling, "_DIGIT_BITS", digit_bits)
+    split = sampling.stratified_split(numbered(spark, 500), "id", "label").withColumn("lot", random_bits("id", "split"))
+    rows = split.toPandas().sort_values("lot")
+    assert ((rows.groupby("label").cumcount() < rows.class_test_rows) == (rows.split_name == "test")).all()
+
+
 def test_split_fills_each_quota_at_random(spark, medium_dir, labelled):
     split = jobs.stratified_split(spark, medium_dir).toPandas()
     test = split[split.split_name == "test"]
