@@ -21,7 +21,12 @@ def parse_number(text: Column) -> Column:
 def parse_whole_number(text: Column, to: str = "int") -> Column:
     """An integer from trimmed text such as '41', '41.0' or '4e1'; null if it has a fraction or is too large."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (number == F.rint(number)), number.try_cast(to))
+    whole = number.try_cast(to)
+    if to == "bigint":
+        # From 2^53 on a double loses digits.
+        size, exact = F.abs(number), text.try_cast("decimal(38, 18)")
+        whole = F.when(size < 2.0**53, whole).when((size < 1e19) & (exact % 1 == 0), exact.try_cast(to))
+    return F.when(text.rlike(_NUMBER) & (number == F.rint(number)), whole)
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from dealdesk.operators import deliveries, locations
 from dealdesk.operators.sizing import spread
 from dealdesk.sources import export_files
+from dealdesk.sources.arrivals import unconsumed
+from dealdesk.sources.csv_files import malformed_sales_records
 from dealdesk.sources.lookups import read_lookup
 from dealdesk.sources.outputs import Outputs, bucket_by
-from dealdesk.sources.tables import fingerprint, read_table
+from dealdesk.sources.tables import list_files, read_table, table_path
 
 # Neighbouring orders are exported together, so a load touches few of the blocks of this many order numbers.
 _ORDERS_PER_BLOCK = 1_000_000
@@ -25,7 +27,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     table = Outputs(spark, output_dir).appended_table("export_records", section="outcome")
     files = read_table(spark, data_dir, "export_files")
-    if table.complete():
+    if table.exists():
         loaded = table.read(["header", "rejected"], files.select("file_id").schema)
         files = files.join(loaded.distinct(), "file_id", "anti")
     records = export_files.parse_files(spread(files, "file_id"))
@@ -48,20 +50,25 @@ def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
     """Keep ``current_order_lines`` at the latest version of every order line, and return it.
 
-    The exports are merged in ``loads`` spans of export time, each committed on its own, so a restart goes
-    on with the first span that is missing. Rows without a full key go to ``keyless_order_lines``.
+    Only files that are new since the last run are read. They are merged in ``loads`` spans of export time, each
+    committed on its own, so a restart goes on with the first span that is missing. Rows without a full key go to
+    ``keyless_order_lines``, and CSV records with the wrong number of fields to ``malformed_order_lines``.
     """
-    outputs = Outputs(spark, output_dir)
-    raw = read_table(spark, data_dir, "raw_order_lines")
-    delivery = fingerprint(spark, data_dir, "raw_order_lines")
-    outputs.appended_table("keyless_order_lines").append(deliveries.keyless_rows(raw), tag=delivery)
-
-    table = outputs.merged_table("current_order_lines")
+    outputs, name = Outputs(spark, output_dir), "raw_order_lines"
+    raw = read_table(spark, data_dir, name)
+    table, keyless = outputs.merged_table("current_order_lines"), outputs.appended_table("keyless_order_lines")
     bucket = bucket_by(F.expr(f"ordernumber DIV {_ORDERS_PER_BLOCK}"), _ORDER_BUCKETS)
-    versions = deliveries.line_versions(raw)
-    for number, load in enumerate(deliveries.split_by_export_time(versions, loads), 1):
-        table.upsert(load, bucket, deliveries.merge_versions, tag=f"{delivery}-{number}of{loads}")
-    return table.read(versions.schema)
+    for delivery in unconsumed(outputs.table("consumed_order_files"), list_files(spark, data_dir, name)):
+        arrived, tag = read_table(spark, data_dir, name, delivery.paths), f"delivery{delivery.number}"
+        quarantines = {keyless: deliveries.keyless_rows(arrived)}
+        if table_path(spark, data_dir, name).endswith(".csv"):
+            malformed = outputs.appended_table("malformed_order_lines")
+            quarantines[malformed] = malformed_sales_records(spark, delivery.paths)
+        for quarantine, rows in quarantines.items():
+            quarantine.append(rows.exceptAll(quarantine.read(schema=rows.schema)) if delivery.rewrites else rows, tag)
+        for number, load in enumerate(deliveries.split_by_export_time(deliveries.line_versions(arrived), loads), 1):
+            table.upsert(load, bucket, deliveries.merge_versions, tag=f"{tag}-{number}of{loads}")
+    return table.read(deliveries.line_versions(raw).schema)
 
 
 def refresh_gazetteer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,6 +77,6 @@ def refresh_gazetteer(spark: SparkSession, data_dir: str, output_dir: str | None
     merged = locations.merge_replies(
         read_lookup(spark, data_dir, "gazetteer"),
         read_table(spark, data_dir, "geocode_replies"),
-        earlier=table.read() if table.complete() else None,
+        earlier=table.read() if table.exists() else None,
     )
     return table.replace(merged).drop("replied_at", "reply_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -9,6 +11,8 @@ from pyspark.sql.types import DoubleType, StructType
 from dealdesk.functions.numeric import nan_to_null
 from dealdesk.operators.cleaning import apply_null_tokens, coerce_ids
 from dealdesk.operators.columns import columns_of_type, normalize_headers
+from dealdesk.operators.sizing import deal_out
+from dealdesk.sources.files import total_bytes
 
 LATIN_1 = "ISO-8859-1"
 
@@ -26,6 +30,8 @@ _DIALECT = {
 # Fields may hold line breaks, so a file cannot be divided between tasks and has to stay moderate.
 _RECORDS_PER_FILE = 1_000_000
 
+_MALFORMED = "_malformed"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of UTF-8 files, each with a header. Fields are quoted where needed."""
@@ -43,16 +49,35 @@ def missing_as_null(df: DataFrame) -> DataFrame:
     return apply_null_tokens(df.withColumns(numbers))
 
 
-def read_sales_csv(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:
+def _sales_records(spark: SparkSession, paths: str | Sequence[str], encoding: str) -> DataFrame:
+    """The records as text. ``_malformed`` holds the whole of one whose fields do not match the header in number."""
+    options = {**_DIALECT, "encoding": encoding, "multiLine": True, "enforceSchema": False, "columnPruning": False}
+    header = spark.read.options(**options).csv(paths).schema
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_MALFORMED)
+    files = reader.csv(paths, header.add(_MALFORMED, "string"))
+    source = {"exported_at": F.col("_metadata.file_modification_time"), "_file": F.col("_metadata.file_path")}
+    records = normalize_headers(files.withColumns(source))
+    # Records are split at LF, which leaves the CR of a CRLF in the last field, or alone on a blank line.
+    first, *_, last = records.drop(_MALFORMED, *source).columns
+    is_blank = records[first].eqNullSafe("\r") & records[last].isNull()
+    return records.where(~is_blank).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
+
+
+def read_sales_csv(spark: SparkSession, paths: str | Sequence[str], encoding: str = LATIN_1) -> DataFrame:
     """Raw order lines from CSV exports that share one header, ready for cleaning.
 
     Order and calendar ids are typed; all else stays text. The line total may be called ``sales``, and
-    ``exported_at`` is the date of the line's file.
+    ``exported_at`` is the date of the line's file. Records with too many or too few fields are left out; see
+    :func:`malformed_sales_records`. Only one task can split a file into records, so they are dealt out at once.
     """
-    # Records are split at LF, which leaves the CR of a CRLF in the last field, or alone on a blank line.
-    files = spark.read.options(**_DIALECT).csv(path, encoding=encoding, multiLine=True, enforceSchema=False)
-    lines = normalize_headers(files.withColumn("exported_at", F.col("_metadata.file_modification_time")))
-    first, *_, last = lines.columns[:-1]
-    is_blank = lines[first].eqNullSafe("\r") & lines[last].isNull()
-    records = lines.where(~is_blank).withColumn(last, F.regexp_replace(last, r"\r\z", ""))
-    return coerce_ids(records).withColumnRenamed("sales", "salesamount")
+    records = _sales_records(spark, paths, encoding)
+    size = sum(total_bytes(spark, path) for path in ([paths] if isinstance(paths, str) else paths))
+    lines = deal_out(records.where(F.col(_MALFORMED).isNull()).drop(_MALFORMED, "_file"), size)
+    return coerce_ids(lines).withColumnRenamed("sales", "salesamount")
+
+
+def malformed_sales_records(spark: SparkSession, paths: str | Sequence[str], encoding: str = LATIN_1) -> DataFrame:
+    """What :func:`read_sales_csv` leaves out: ``file_name``, ``reason`` and the ``record`` as it was written."""
+    malformed = _sales_records(spark, paths, encoding).where(F.col(_MALFORMED).isNotNull())
+    record = F.btrim(_MALFORMED, F.lit("\r\n")).alias("record")
+    return malformed.select(F.col("_file").alias("file_name"), F.lit("field_count").alias("reason"), record)

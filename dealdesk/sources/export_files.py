@@ -27,7 +27,7 @@ _FIRST_RECORD = rf"\A(?:\r?\n)*+{_RECORD}"
 _COMMA_AND_CONTENT = rf',"?+((?<="){_IN_QUOTES}|[^,]*+)'
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """The files of a folder in the form of the ``export_files`` table. A file's id follows from its path."""
     files = spark.read.format("binaryFile").load(folder)
     return files.selectExpr(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +37,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _open(spark, path)
     file_system.create(location, False).close()
+
+
+def write_json(spark: SparkSession, path: str, value: object) -> None:
+    """Create a small JSON file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> object:
+    """The value in a small JSON file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from dealdesk.sources.csv_files import read_csv, write_csv
 log = logging.getLogger(__name__)
 
 _COMPLETE = "_COMPLETE"
+_MANIFEST = "_buckets.json"
 _VERSION_NAME = re.compile(r"v(\d+)(?:-.+)?")
 
 
@@ -48,19 +50,28 @@ class Versions:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return sorted((int(match[1]), f"{self.path}/{match[0]}") for match in matches if match)
 
+    def _newest_first(self, ending: str = "") -> Iterator[str]:
+        """The finished writes whose name has that ending. Each is looked at only when it is asked for."""
+        folders = (folder for _, folder in reversed(self._numbered()) if folder.endswith(ending))
+        return (folder for folder in folders if files.exists(self.spark, f"{folder}/{_COMPLETE}"))
+
     def complete(self) -> list[str]:
-        """The folders of the finished writes, oldest first."""
-        return [folder for _, folder in self._numbered() if files.exists(self.spark, f"{folder}/{_COMPLETE}")]
+        """The folders of all finished writes, oldest first."""
+        return list(self._newest_first())[::-1]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._newest_first())
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        if not (folders := self.complete()):
+        if (folder := next(self._newest_first(), None)) is None:
             raise FileNotFoundError(f"Nothing complete has been written to {self.path}")
-        return folders[-1]
+        return folder
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(folder.endswith(f"-{tag}") for folder in self.complete()) if tag else False
+    def find(self, tag: str) -> str | None:
+        """The folder of the last finished write with this tag, if there is one."""
+        return next(self._newest_first(f"-{tag}"), None) if tag else None
 
     def publish(self, write: Callable[[str], None], tag: str = "") -> str:
         """Have ``write`` fill the next folder, then mark it complete. The ``tag`` becomes part of its name."""
@@ -97,7 +108,7 @@ class ReplacedTable(Versions):
 
     def is_current(self, tag: str) -> bool:
         """Whether the table was last built from the input that ``tag`` stands for."""
-        return any(folder.endswith(f"-{tag}") for folder in self.complete()[-1:])
+        return next(self._newest_first(), "").endswith(f"-{tag}")
 
     def build_once(self, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if it is current, else a newly built one."""
@@ -131,7 +142,7 @@ class AppendedTable(Versions):
 
     def append(self, df: DataFrame, tag: str = "") -> None:
         """Add the rows, unless rows with this ``tag`` were added before."""
-        if not self.has(tag):
+        if not self.find(tag):
             self.publish(lambda folder: df.write.parquet(folder, partitionBy=self.section), tag)
 
     def read(self, sections: Sequence[str] = (), schema: StructType | None = None) -> DataFrame:
@@ -144,20 +155,21 @@ class AppendedTable(Versions):
 
 
 class MergedTable(Versions):
-    """A Parquet table kept current by upserts, which rewrite only the buckets that they touch."""
+    """A Parquet table kept current by upserts, which rewrite only the buckets that they touch.
+
+    Each write has a manifest that names the write holding each live bucket, so only the newest is ever consulted.
+    """
+
+    def _manifest(self) -> dict[str, str]:
+        newest = next(self._newest_first(), None)
+        return files.read_json(self.spark, f"{newest}/{_MANIFEST}") if newest else {}
 
-    def _bucket_folders(self) -> dict[str, str]:
-        """For each bucket, its folder in the last write that touched it."""
-        return {
-            name: f"{folder}/{name}"
-            for folder in self.complete()
-            for name in files.list_names(self.spark, folder)
-            if name.startswith("bucket=")
-        }
+    def _read_buckets(self, manifest: Mapping[str, str], schema: StructType | None) -> DataFrame:
+        return self._read_parquet([f"{self.path}/{write}/{bucket}" for bucket, write in manifest.items()], schema)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows."""
-        return self._read_parquet(list(self._bucket_folders().values()), schema)
+        return self._read_buckets(self._manifest(), schema)
 
     def upsert(
         self, changes: DataFrame, bucket: Column, merge: Callable[[DataFrame, DataFrame], DataFrame], tag: str = ""
@@ -166,21 +178,28 @@ class MergedTable(Versions):
 
         ``bucket`` comes from :func:`bucket_by`, and has to be the same for the whole life of the table.
         """
-        if self.has(tag):
+        if self.find(tag):
             return
         touched = {f"bucket={row.bucket}" for row in changes.select(bucket).distinct().collect()}
         if not touched:
             return
-        folders = [folder for name, folder in self._bucket_folders().items() if name in touched]
-        merged = merge(self._read_parquet(folders, changes.schema), changes)
+        manifest = self._manifest()
+        stored = self._read_buckets({name: manifest[name] for name in touched & manifest.keys()}, changes.schema)
         # Rebalancing gives each bucket few files, yet shares a large bucket between tasks.
-        rows = merged.select("*", bucket).hint("rebalance", "bucket")
-        self.publish(rows.write.partitionBy("bucket").parquet, tag)
+        rows = merge(stored, changes).select("*", bucket).hint("rebalance", "bucket")
+
+        def write(folder: str) -> None:
+            rows.write.partitionBy("bucket").parquet(folder)
+            written = touched.intersection(files.list_names(self.spark, folder))
+            kept = {name: holder for name, holder in manifest.items() if name not in touched}
+            files.write_json(self.spark, f"{folder}/{_MANIFEST}", kept | dict.fromkeys(written, basename(folder)))
+
+        self.publish(write, tag)
 
     def superseded(self) -> list[str]:
-        """The finished writes all of whose buckets have been written again since."""
-        in_use = {folder.rpartition("/")[0] for folder in self._bucket_folders().values()}
-        return [folder for folder in self.complete() if folder not in in_use]
+        """The finished writes, other than the newest, all of whose buckets have been written again since."""
+        in_use = set(self._manifest().values())
+        return [folder for folder in self.complete()[:-1] if basename(folder) not in in_use]
 
 
 class Outputs:

@@ -6,18 +6,29 @@ Two may instead be left as they are delivered: the raw order lines as the Latin-
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from dealdesk.functions.literals import name_sql, text_sql
 from dealdesk.operators.columns import conform
 from dealdesk.sources.csv_files import read_sales_csv
 from dealdesk.sources.export_files import read_export_folder
-from dealdesk.sources.files import exists
+from dealdesk.sources.files import exists, total_bytes
 from dealdesk.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
 _AS_DELIVERED = {"raw_order_lines": (".csv", read_sales_csv), "export_files": ("", read_export_folder)}
 
+# Values that no real row holds. A stream reads them where a file lacks a column, and stops on seeing one.
+_ABSENT = {
+    StringType: "'(this file has no such column)'",
+    NumericType: "-2147483641",
+    (TimestampType, TimestampNTZType): "'0001-02-03 04:05:06.000007'",
+}
+
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """Where an input table lies, if the folder holds it."""
@@ -25,26 +36,62 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for ending in endings if exists(spark, path := f"{data_dir}/{name}{ending}")), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared columns and types. A missing column is an error before any work starts."""
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies that the folder has to hold."""
     if (path := find_table(spark, data_dir, name)) is None:
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    stored = spark.read.parquet(path) if path.endswith(".parquet") else _AS_DELIVERED[name][1](spark, path)
+    return path
+
+
+def _declared(stored: DataFrame, name: str) -> DataFrame:
     return conform(stored, StructType.fromDDL(SCHEMAS[name]), OPTIONAL_COLUMNS, f"Table {name}")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, only_files: Sequence[str] = ()) -> DataFrame:
+    """An input table, or some of its files, with its declared columns and types. A missing column is an error."""
+    path = table_path(spark, data_dir, name)
+    # Spark takes a path for a pattern, so wildcards in the names of files are escaped.
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in only_files] or [path]
+    stored = spark.read.parquet(*paths) if path.endswith(".parquet") else _AS_DELIVERED[name][1](spark, paths)
+    return _declared(stored, name)
+
+
+def _guarded(field: StructField, table: str) -> tuple[StructField, str]:
+    """How to read a stored column, and the SQL that passes it on, so that a file without it is an error."""
+    absent = next((value for kind, value in _ABSENT.items() if isinstance(field.dataType, kind)), None)
+    column = name_sql(field.name)
+    if absent is None or field.name.strip().lower() in OPTIONAL_COLUMNS:
+        return field, column
+    absent = f"try_cast({absent} AS {field.dataType.simpleString()})"
+    fault = text_sql(f"A file of table {table} lacks the column '{field.name}'")
+    guard = f"IF({column} = {absent}, raise_error({fault}), {column}) AS {column}"
+    return StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent}), guard
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A Parquet input table as a stream of its files, with its declared schema."""
-    if not exists(spark, f"{data_dir}/{name}.parquet"):
+    """A Parquet input table as a stream of its files, with its declared columns and types.
+
+    Names and types are matched as in :func:`read_table`, and a missing column is an error before the stream starts.
+    A single file that lacks a column in use fails its batch, and so is not counted as consumed.
+    """
+    if not exists(spark, path := f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no Parquet table {name}")
+    stored = spark.read.parquet(path).schema if total_bytes(spark, path) else StructType.fromDDL(SCHEMAS[name])
+    fields, guards = zip(*(_guarded(field, name) for field in stored))
     # By default a file is skipped if its date is a week before that of the newest one.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     # The file source accepts a folder or a pattern but no single file; as a pattern the path may be either.
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}[.]parquet")
+    arriving = reader.schema(StructType(list(fields))).parquet(f"{data_dir}/{name}[.]parquet")
+    return _declared(arriving.selectExpr(*guards), name)
+
+
+def list_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every file of the tables."""
+    paths = [path for name in names if (path := find_table(spark, data_dir, name))]
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
 
 
 def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A short text that changes when a file of one of the tables is added, removed or rewritten."""
-    paths = [path for name in names if (path := find_table(spark, data_dir, name))]
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    listing = list_files(spark, data_dir, *names)
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64(*listing.columns)))).first()[0]

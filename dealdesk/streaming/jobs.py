@@ -20,16 +20,20 @@ from dealdesk.sources.lookups import read_lookup, read_lookups
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import find_table, read_table, stream_table
 from dealdesk.streaming.repeats import first_arrivals
-from dealdesk.streaming.sinks import append_stream, upsert_stream
+from dealdesk.streaming.sinks import append_stream, stream_session, upsert_stream
 
 FILES_PER_BATCH = 10_000
 
 
+def _arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    return stream_table(stream_session(spark), data_dir, table, files_per_batch)
+
+
 def stream_clean_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean order lines as they are exported, and append each distinct cleaned line once."""
-    raw = stream_table(spark, data_dir, "raw_order_lines", files_per_batch)
+    raw = _arrivals(spark, data_dir, "raw_order_lines", files_per_batch)
     size = total_bytes(spark, find_table(spark, data_dir, "raw_order_lines"))
     cleaned = first_arrivals(clean_lines(spread(raw, size=size), read_lookups(spark, data_dir)))
     return append_stream(cleaned, Outputs(spark, output_dir), "streamed_order_lines")
@@ -39,7 +43,7 @@ def stream_new_locations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a queue of the places that arriving orders name and the gazetteer lacks."""
-    raw = stream_table(spark, data_dir, "raw_order_lines", files_per_batch)
+    raw = _arrivals(spark, data_dir, "raw_order_lines", files_per_batch)
     seen = [F.min("exported_at").alias("first_exported_at"), F.max("exported_at").alias("last_exported_at")]
     placed = locations.tidy_places(raw, read_lookup(spark, data_dir, "city_fixes"))
     queue = locations.unknown_locations(placed, read_lookup(spark, data_dir, "gazetteer"), seen)
@@ -51,7 +55,7 @@ def stream_recommend_discounts(
 ) -> DataFrame:
     """Answer each arriving quote request once: with the best discount, or with nulls if it is invalid."""
     model = LinearCloseModel.from_terms(read_table(spark, data_dir, "model_terms"), "close")
-    requests = stream_table(spark, data_dir, "deal_contexts", files_per_batch)
+    requests = _arrivals(spark, data_dir, "deal_contexts", files_per_batch)
     answered = discounts.answer_requests(requests, model, "context_id")
     answers = answered.select("context_id", "requested_at", "is_valid", *discounts.ADVICE)
     return append_stream(answers, Outputs(spark, output_dir), "quote_answers")
@@ -62,7 +66,7 @@ def stream_monthly_pricing(
 ) -> DataFrame:
     """Keep the closed rate, the discounts and the deal value of each month and product line current."""
     month = ("year_id", "month_id")
-    deals = priced_deals(stream_table(spark, data_dir, "deals", files_per_batch))
+    deals = priced_deals(_arrivals(spark, data_dir, "deals", files_per_batch))
     summary = deals.groupBy(*month, "productline").agg(
         F.count("*").alias("n_deals"),
         F.avg("is_closed").alias("closed_rate"),
@@ -77,7 +81,7 @@ def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each model's daily accuracy, log loss and confidence current; a redelivered score counts once."""
-    scores = evaluation.judged_scores(stream_table(spark, data_dir, "score_log", files_per_batch), "actual_class")
+    scores = evaluation.judged_scores(_arrivals(spark, data_dir, "score_log", files_per_batch), "actual_class")
     per_day = first_arrivals(scores).groupBy("model_name", utc_date(F.col("scored_at")).alias("score_date"))
     daily = per_day.agg(
         F.count("*").alias("n_rows"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,7 +16,6 @@ from dealdesk.session import cached
 from dealdesk.sources.outputs import Outputs, bucket_by
 
 # No row may be dropped for being late, so state has no watermark and has to live on disk, not on the heap.
-# These apply while a stream runs, unless the session has its own values.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,17 +25,16 @@ _STATE_SETTINGS = {
 }
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for one stream, with the state settings that the session does not make itself."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in _STATE_SETTINGS.items():
+        session.conf.set(key, spark.conf.get(key, value))
+    return session
+
+
 def _catch_up(writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    session = outputs.spark.conf
-    unset = [key for key in _STATE_SETTINGS if session.get(key, None) is None]
-    for key in unset:
-        session.set(key, _STATE_SETTINGS[key])
-    try:
-        query = writer.trigger(availableNow=True).start(checkpointLocation=outputs.path(f"checkpoints/{name}"))
-        query.awaitTermination()
-    finally:
-        for key in unset:
-            session.unset(key)
+    writer.trigger(availableNow=True).start(checkpointLocation=outputs.path(f"checkpoints/{name}")).awaitTermination()
 
 
 def append_stream(rows: DataFrame, outputs: Outputs, name: str) -> DataFrame:

@@ -6,13 +6,15 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dealdesk.functions.text import NULL_TOKENS
-from dealdesk.plans.cleaning import clean_export_files, deals_from_export
-from dealdesk.plans.ingestion import audit_export_files, ingest_export_files
+from dealdesk.plans.cleaning import clean_export_files, clean_order_lines, deals_from_export
+from dealdesk.plans.ingestion import audit_export_files, ingest_export_files, upsert_order_lines
 from dealdesk.sources.export_files import EXPORT_COLUMNS, parse_files, read_export_folder
 from dealdesk.sources.lookups import LOOKUP_TABLES
 from dealdesk.sources.outputs import Outputs
+from dealdesk.sources.tables import read_table
 from tests import made_up
 from tests.helpers import assert_same_rows, stated
 
@@ -113,4 +115,35 @@ def test_lines_from_files_are_cleaned_like_the_same_lines_from_a_table(spark, tm
 
     csv_dir = made_up.write_tables(tmp_path / "csv", {name: tables[name] for name in LOOKUP_TABLES})
     (tmp_path / "csv" / "raw_order_lines.csv").write_bytes(text.getvalue().encode("latin-1"))
-    assert_same_rows(deals_from_export(spark, csv_dir), stated("deals_from_export", data_dir))
+    deals = deals_from_export(spark, csv_dir)
+    assert_same_rows(deals.drop("deal_id"), stated("clean_order_lines", data_dir).select(deals.columns[1:]))
+    assert_same_rows(deals, deals_from_export(spark, data_dir))
+
+
+def test_deals_keep_their_ids_when_more_lines_arrive(spark, awkward_dir, tmp_path):
+    tables = made_up.awkward_tables()
+    earlier = made_up.write_tables(tmp_path, {**tables, "raw_order_lines": tables["raw_order_lines"][::2]})
+    some, every = (deals_from_export(spark, folder).toArrow().to_pylist() for folder in (earlier, awkward_dir))
+    by_id = {row["deal_id"]: row for row in every}
+    assert len(some) < len(by_id) == len(every) and all(by_id[row["deal_id"]] == row for row in some)
+
+
+def test_long_and_short_csv_records_are_quarantined_and_large_ids_stay_exact(spark, tmp_path):
+    rest = ",1," + RECORD.split(",", 2)[2]
+    ids = ["9007199254740993", "9223372036854775807.0", "9007199254740993.5", "9223372036854775808", "1e-999999999"]
+    malformed = [f'2{rest},"one, too\r\nmany"', f"3{rest}".rpartition(",")[0]]
+    lines = [HEADER, ids[0] + rest, *malformed, "", *[number + rest for number in ids[1:]], ""]
+    (tmp_path / "raw_order_lines.csv").write_bytes("\r\n".join(lines).encode())
+    outputs = Outputs(spark, tmp_path / "out")
+    cleaned = clean_order_lines(spark, str(tmp_path), outputs.folder)
+    assert {row.ordernumber for row in cleaned.collect()} == {2**53 + 1, 2**63 - 1, None, 0}
+    assert upsert_order_lines(spark, str(tmp_path), outputs.folder).count() == 3
+    for table in (outputs.table("reports/malformed_order_lines"), outputs.appended_table("malformed_order_lines")):
+        assert sorted(row[1:] for row in table.read().collect()) == [("field_count", record) for record in malformed]
+    assert all(row.is_built_in for row in outputs.table("reports/cleaning_lookups").read().collect())
+
+
+def test_one_large_csv_file_is_shared_between_tasks(spark, tmp_path):
+    (tmp_path / "raw_order_lines.csv").write_text("\n".join([HEADER, *[RECORD] * 40_000]))
+    per_task = read_table(spark, str(tmp_path), "raw_order_lines").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(row["count"] for row in per_task) == 40_000

@@ -2,15 +2,18 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.plans.features import publish_deals_csv
 from dealdesk.plans.ingestion import refresh_gazetteer, upsert_order_lines
 from dealdesk.plans.pricing import export_to_recommendation, recommend_discounts
 from dealdesk.session import materialize, shared_folder
+from dealdesk.sources import files
 from dealdesk.sources.outputs import Outputs, bucket_by
 from tests import made_up
 from tests.helpers import Stopped, assert_same_rows, stated, stopping_before
@@ -67,6 +70,11 @@ def test_invalid_quote_requests_are_quarantined(spark, awkward_dir, tmp_path):
     assert {row.reason for row in rejected} == {"incomplete", "bad_grid"}
 
 
+def test_advice_without_a_model_says_so(spark, empty_dir, tmp_path):
+    recommend_discounts(spark, empty_dir, tmp_path)
+    assert Outputs(spark, tmp_path).table("reports/advice_model").read().collect() == [("close", 0)]
+
+
 def test_order_lines_survive_a_stop_and_late_older_exports(spark, awkward_dir, tmp_path):
     lines = sorted(made_up.awkward_tables()["raw_order_lines"], key=lambda row: row["exported_at"])
     newer = made_up.write_tables(tmp_path / "newer", {"raw_order_lines": lines[300:]})
@@ -80,6 +88,43 @@ def test_order_lines_survive_a_stop_and_late_older_exports(spark, awkward_dir, t
     assert Outputs(spark, tmp_path).appended_table("keyless_order_lines").read().count() == len(keyless)
 
 
+def test_a_growing_folder_is_merged_file_by_file(spark, tmp_path):
+    def deliver(name, *orders):
+        rows = [{"ordernumber": order, "orderlinenumber": 1, "exported_at": made_up.START} for order in orders]
+        made_up.write_table(tmp_path / "raw_order_lines.parquet" / f"{name}.parquet", "raw_order_lines", rows)
+
+    def run():
+        current = upsert_order_lines(spark, str(tmp_path), tmp_path / "out")
+        return sorted(row.ordernumber for row in current.collect()), keyless.read().count()
+
+    outputs = Outputs(spark, tmp_path / "out")
+    table, keyless = outputs.merged_table("current_order_lines"), outputs.appended_table("keyless_order_lines")
+    deliver("monday [1] 100%", 1, 5_000_000, None, None)
+    assert run() == run() == ([1, 5_000_000], 2) and len(table.complete()) == 1
+
+    deliver("tuesday", 2)
+    assert run() == ([1, 2, 5_000_000], 2)
+    assert sorted(row.ordernumber for row in spark.read.parquet(table.latest()).collect()) == [1, 2]
+
+    deliver("wednesday", 3, None)
+    with stopping_before("current_order_lines"), pytest.raises(Stopped):
+        run()
+    deliver("thursday", 4, None)
+    assert run() == ([1, 2, 3, 4, 5_000_000], 4)
+
+    deliver("thursday", 4, None, 6)
+    assert run() == ([1, 2, 3, 4, 6, 5_000_000], 4)
+
+
+def test_an_upsert_asks_the_file_system_no_more_as_history_grows(spark, tmp_path):
+    table, calls = Outputs(spark, tmp_path).merged_table("numbers"), []
+    for number in range(5):
+        with mock.patch.object(files, "_open", wraps=files._open) as opened:
+            table.upsert(spark.range(number, number + 1), bucket_by(F.col("id"), 1000), DataFrame.union, f"t{number}")
+        calls.append(opened.call_count)
+    assert calls[1] == calls[4] and ids(table.read()) == list(range(5))
+
+
 def test_coordinates_do_not_depend_on_the_order_of_replies(spark, awkward_dir, tmp_path):
     tables = made_up.awkward_tables()
     replies = sorted(tables["geocode_replies"], key=lambda row: row["replied_at"], reverse=True)

@@ -2,9 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dealdesk.operators.columns import SchemaError
 from dealdesk.sources.outputs import Outputs
 from dealdesk.streaming import jobs
 from tests import made_up
@@ -49,3 +51,43 @@ def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", "deal_contexts", [2])
     os.utime(f"{data_dir}/deal_contexts.parquet/2.parquet", (1e9, 1e9))
     assert jobs.stream_recommend_discounts(spark, data_dir, tmp_path / "out").count() == 300
+
+
+def rewrite(path, change):
+    pq.write_table(change(pq.read_table(path)), path, write_statistics=False)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (jobs.stream_clean_order_lines, "raw_order_lines", "msrp"),
+        (jobs.stream_new_locations, "raw_order_lines", "city"),
+        (jobs.stream_recommend_discounts, "deal_contexts", "msrp"),
+        (jobs.stream_monthly_pricing, "deals", "msrp"),
+        (jobs.stream_score_monitor, "score_log", "p_won"),
+    ],
+)
+def test_a_missing_column_stops_a_stream_and_padded_names_do_not(spark, awkward_dir, tmp_path, job, table, column):
+    data_dir, out = made_up.write_tables(tmp_path / "in", made_up.awkward_tables()), tmp_path / "out"
+    whole = pq.read_table(path := f"{data_dir}/{table}.parquet")
+    rewrite(path, lambda rows: rows.drop_columns(column))
+    with pytest.raises(SchemaError, match=column):
+        job(spark, data_dir, out)
+    assert not out.exists()
+    rewrite(path, lambda _: whole.rename_columns([f" {name.upper()}\t" for name in whole.column_names]))
+    assert_same_rows(job(spark, data_dir, out), stated(job.__name__, awkward_dir))
+
+
+def test_a_later_file_that_lacks_a_column_is_not_consumed_until_it_is_mended(spark, tmp_path):
+    jobs.stream_monthly_pricing(spark, deliver(tmp_path / "in", "deals", [0, 1]), tmp_path / "out")
+    data_dir = deliver(tmp_path / "in", "deals", [2])
+    rewrite(f"{data_dir}/deals.parquet/2.parquet", lambda rows: rows.drop_columns("msrp"))
+    with pytest.raises(StreamingQueryException, match="lacks the column 'msrp'"):
+        jobs.stream_monthly_pricing(spark, data_dir, tmp_path / "out")
+    mended = jobs.stream_monthly_pricing(spark, deliver(tmp_path / "in", "deals", [2]), tmp_path / "out")
+    assert_same_rows(mended, stated("stream_monthly_pricing", data_dir))
+
+
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "deals.parquet").mkdir()
+    assert jobs.stream_monthly_pricing(spark, str(tmp_path)).collect() == []
