@@ -6,7 +6,6 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,30 +61,20 @@ class OutcomeModel(ABC):
         return varied.withColumn(feature, F.col("_actual")).drop("_actual")
 
 
-@dataclass(frozen=True)
-class Shards:
-    """Training rows in ``count`` partitions of about ``rows_each`` rows."""
-
-    rows: DataFrame
-    count: int
-    rows_each: int
-
-
 @contextmanager
 def training_shards(
     train: DataFrame, key: str, columns: Sequence[Column | str], fewest_rows: int, most_rows: int, seed: int = SEED
-) -> Iterator[Shards]:
+) -> Iterator[DataFrame]:
     """Cache some columns of the training rows in random shards while a model is fitted.
 
-    Each core gets a shard if that leaves it ``fewest_rows``, and several once one would pass ``most_rows``.
-    A shard's rows and their order follow from the key alone, so a lost shard is rebuilt exactly as it was.
+    From ``fewest_rows`` on, the shards grow in number as fast as in size, until they hold ``most_rows``. Their
+    number, their rows and the order of those follow from the data alone. So a fit is the same on any cluster, and a
+    lost shard is rebuilt exactly as it was.
     """
     n_rows = train.count()
     if n_rows == 0:
         raise ValueError("There are no deals to train on")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(n_rows / fewest_rows))
-    n_shards = busy_cores * math.ceil(n_rows / most_rows / busy_cores)
+    n_shards = math.ceil(max(math.sqrt(n_rows / fewest_rows), n_rows / most_rows))
     lots = train.select(*columns, random_bits(key, "shard", seed).alias("_lot"))
     with cached(lots.repartition(n_shards, "_lot").sortWithinPartitions("_lot").drop("_lot")) as rows:
-        yield Shards(rows, n_shards, n_rows // n_shards)
+        yield rows

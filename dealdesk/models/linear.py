@@ -14,19 +14,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.functions.literals import double_sql, lookup_sql, name_sql, text_sql
+from dealdesk.functions.literals import double_sql, name_sql, text_sql
 from dealdesk.functions.pricing import LOST, PENDING, WON
 from dealdesk.models.base import CLOSE_FEATURES, CLOSE_PROBABILITY, STATUS_LINEAR_FEATURES, OutcomeModel
-from dealdesk.operators.encoding import MAX_CATEGORIES
+from dealdesk.operators.encoding import with_category_values
 from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
-from dealdesk.operators.sizing import collect_bounded, local_table, split_codegen
+from dealdesk.operators.sizing import local_table, split_codegen
 
 log = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
-_MOST_TERMS = 4 * MAX_CATEGORIES
-
 
 class LinearModel(OutcomeModel):
     """A model whose class scores are sums of weight times feature value."""
@@ -39,7 +37,7 @@ class LinearModel(OutcomeModel):
     @classmethod
     def from_terms(cls, terms: DataFrame, model_name: str) -> Self:
         """Load one model from a table of ``model_name``, ``class_id``, ``feature`` and ``weight``."""
-        rows = collect_bounded(terms.where(F.col("model_name") == model_name), _MOST_TERMS, f"terms of {model_name}")
+        rows = terms.where(F.col("model_name") == model_name).collect()
         if not rows:
             log.warning("There are no terms for the model %s, so all its scores are 0", model_name)
         return cls({k: {row.feature: row.weight for row in rows if row.class_id == k} for k in cls.classes})
@@ -58,11 +56,18 @@ class LinearModel(OutcomeModel):
         prefix, terms = f"{column}_", self.weights[class_id]
         return {name.removeprefix(prefix): weight for name, weight in terms.items() if name.startswith(prefix)}
 
-    def score(self, class_id: int) -> Column:
-        """The score of one class."""
-        parts = [f"{double_sql(weight)} * {value}" for value, weight in self._numeric_terms(class_id).items()]
-        parts += [lookup_sql(column, self._category_terms(class_id, column)) for column in self.features.categorical]
-        return F.expr(" + ".join(parts))
+    def with_scores(self, deals: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Add the score of each class, and give the names of those columns."""
+        parts = {k: [f"{double_sql(w)} * {value}" for value, w in self._numeric_terms(k).items()] for k in self.classes}
+        looked_up = []
+        for column in self.features.categorical:
+            terms = {f"_term_{k}_{column}": self._category_terms(k, column) for k in self.classes}
+            deals = with_category_values(deals, column, terms)
+            looked_up += terms
+            for k, term in zip(self.classes, terms):
+                parts[k].append(term)
+        scores = {f"_score_{k}": F.expr(" + ".join(summands)) for k, summands in parts.items()}
+        return deals.withColumns(scores).drop(*looked_up), list(scores)
 
     def slope(self, class_id: int, feature: str) -> float:
         """By how much a class's score rises with one unit of a numeric feature."""
@@ -72,17 +77,13 @@ class LinearModel(OutcomeModel):
     def _probabilities_sql(self, scores: Sequence[str]) -> list[str]:
         """The outputs that follow from the class scores."""
 
-    def _with_scores(self, deals: DataFrame) -> tuple[DataFrame, list[str]]:
-        scores = {f"_score_{class_id}": self.score(class_id) for class_id in self.classes}
-        return deals.withColumns(scores), list(scores)
-
     def transform(self, deals: DataFrame) -> DataFrame:
-        scored, scores = self._with_scores(deals)
+        scored, scores = self.with_scores(deals)
         return scored.withColumns(dict(zip(self.outputs, map(F.expr, self._probabilities_sql(scores))))).drop(*scores)
 
     def transform_at(self, deals: DataFrame, feature: str, values: Sequence[float]) -> DataFrame:
         """As for any model, but the features that stay fixed are scored only once."""
-        scored, scores = self._with_scores(deals.withColumns({"_actual": F.col(feature), feature: F.lit(0.0)}))
+        scored, scores = self.with_scores(deals.withColumns({"_actual": F.col(feature), feature: F.lit(0.0)}))
         columns = {}
         for place, value in enumerate(values):
             moved = [f"({s} + {double_sql(self.slope(k, feature) * value)})" for k, s in zip(self.classes, scores)]
@@ -121,7 +122,7 @@ class LinearStatusModel(LinearModel):
 
     def explain(self, deals: DataFrame, key: str) -> DataFrame:
         """A row for each deal and class: ``score``, ``odds`` against the likeliest class, and ``probability``."""
-        scored, scores = self._with_scores(deals)
+        scored, scores = self.with_scores(deals)
         steps = zip(map(str, self.classes), scores, self._odds_sql(scores), self._probabilities_sql(scores))
         cells = ", ".join(cell for row in steps for cell in row)
         return scored.select(key, F.expr(f"stack({len(scores)}, {cells}) AS (class_id, score, odds, probability)"))

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.models.base import STATUS_LINEAR_FEATURES
+from dealdesk.models.base import STATUS_LINEAR_FEATURES, training_shards
 from dealdesk.models.linear import INTERCEPT, LinearStatusModel
-from dealdesk.operators.encoding import Encoding
-from dealdesk.operators.sampling import class_sizes
+from dealdesk.operators.encoding import INPUTS, Encoding, scales_and_counts
+
+LOSS_WEIGHT = 0.5
 
 # The score of a class that training never saw; its probability is exactly 0.
 _IMPOSSIBLE = -1e300
+_SHARD_ROWS = (10_000, 2_000_000)
 
 
 @dataclass(frozen=True)
@@ -39,29 +40,32 @@ class LogisticFit:
         return LinearStatusModel(unscaled)
 
 
-def fit_status_logistic(train: DataFrame, loss_weight: float = 0.5, max_iterations: int = 1000) -> LogisticFit:
+def fit_status_logistic(
+    train: DataFrame, key: str, loss_weight: float = LOSS_WEIGHT, max_iterations: int = 1000
+) -> LogisticFit:
     """Minimise ``loss_weight`` times the summed log loss plus half the squared weights.
 
     Inputs are standardised numbers and indicators. Intercepts are not penalised and sum to 0.
     """
-    label = STATUS_LINEAR_FEATURES.label
-    sizes = class_sizes(train, label)
-    if not sizes:
-        raise ValueError("There are no deals to train on")
-    encoding = Encoding.fit(train, STATUS_LINEAR_FEATURES)
-    names = [*encoding.names, INTERCEPT]
-    if len(sizes) == 1:
-        return LogisticFit(encoding, {class_id: dict.fromkeys(names, 0.0) for class_id in sizes}, objective=0.0)
+    features = STATUS_LINEAR_FEATURES
+    with training_shards(train, key, [*features.names, features.label], *_SHARD_ROWS) as rows:
+        scales, counts = scales_and_counts(rows, features.numeric, [*features.categorical, features.label])
+        sizes = {int(label): size for label, size in counts.pop(features.label).items()}
+        encoding = Encoding(scales, {column: list(seen) for column, seen in counts.items()})
+        names = [*encoding.names, INTERCEPT]
+        if len(sizes) == 1:
+            return LogisticFit(encoding, {class_id: dict.fromkeys(names, 0.0) for class_id in sizes}, objective=0.0)
 
-    # MLlib minimises the mean loss plus regParam times half the squared weights: the objective divided by this.
-    divisor = loss_weight * sum(sizes.values())
-    examples = train.select(
-        array_to_vector(encoding.row()).alias("features"),
-        (F.array_position(F.lit(list(sizes)), F.col(label)) - 1).alias("label"),
-    )
-    fitted = LogisticRegression(
-        family="multinomial", regParam=1 / divisor, standardization=False, maxIter=max_iterations
-    ).fit(examples)
+        # MLlib minimises the mean loss plus regParam times half the squared weights: the objective divided by this.
+        divisor = loss_weight * sum(sizes.values())
+        label = F.array_position(F.lit(list(sizes)), F.col(features.label)) - 1
+        fitted = LogisticRegression(
+            featuresCol=INPUTS,
+            family="multinomial",
+            regParam=1 / divisor,
+            standardization=False,
+            maxIter=max_iterations,
+        ).fit(encoding.with_vector(rows).select(INPUTS, label.alias("label")))
     matrix = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
     weights = {class_id: dict(zip(names, row)) for class_id, row in zip(sizes, matrix.tolist())}
     return LogisticFit(encoding, weights, objective=fitted.summary.objectiveHistory[-1] * divisor)

@@ -6,23 +6,22 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.operators.encoding import Encoding
+from dealdesk.operators.encoding import INPUTS, Encoding
 from dealdesk.session import cached
 
 
 def _principal_axes(df: DataFrame, encoding: Encoding, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The mean row, the first ``k`` axes as rows, and their shares of the variance; zeros if nothing varies."""
     width = len(encoding.names)
-    with cached(df.select(array_to_vector(encoding.row()).alias("row"))) as rows:
-        if not rows.isEmpty():
-            mean, variance = rows.select(Summarizer.metrics("mean", "variance").summary(rows.row)).first()[0]
+    if not df.isEmpty():
+        with cached(encoding.with_vector(df).select(INPUTS)) as rows:
+            mean, variance = rows.select(Summarizer.metrics("mean", "variance").summary(rows[INPUTS])).first()[0]
             if variance.toArray().any():
-                fitted = PCA(k=k, inputCol="row").fit(rows)
+                fitted = PCA(k=k, inputCol=INPUTS).fit(rows)
                 return mean.toArray(), fitted.pc.toArray().T, fitted.explainedVariance.toArray()
     return np.zeros(width), np.zeros((k, width)), np.zeros(k)
 
@@ -33,9 +32,7 @@ def pca_projection(df: DataFrame, encoding: Encoding, keep: Sequence[str], k: in
     The axes are those of all rows. Each points the way that makes its largest loading positive.
     """
     mean, axes, shares = _principal_axes(df, encoding, k)
-    coordinates = []
-    for number, axis in enumerate(axes, 1):
-        loadings = axis * np.sign(axis[np.abs(axis).argmax()])
-        coordinates.append((encoding.dot(loadings) - float(mean @ loadings)).alias(f"pc{number}"))
+    loadings = {f"pc{number}": axis * np.sign(axis[np.abs(axis).argmax()]) for number, axis in enumerate(axes, 1)}
+    coordinates = [(F.col(name) - float(mean @ axis)).alias(name) for name, axis in loadings.items()]
     explained = [F.lit(share).alias(f"explained_{number}") for number, share in enumerate(shares.tolist(), 1)]
-    return df.select(*keep, *coordinates, *explained)
+    return encoding.with_products(df, loadings).select(*keep, *coordinates, *explained)

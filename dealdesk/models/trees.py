@@ -16,7 +16,7 @@ from dealdesk.session import shared_folder
 TREES = 100
 
 # Every level of every tree is a Spark job, so small shards would mostly add scheduling time.
-_SHARD_ROWS = (20_000, 2_000_000)
+_SHARD_ROWS = (10_000, 2_000_000)
 
 
 class BoostedTrees(OutcomeModel):
@@ -55,8 +55,7 @@ def fit_close_trees(
     # MLlib cuts the lineage of its running predictions only if there is a checkpoint folder.
     shared_folder(train.sparkSession)
     label = CLOSE_FEATURES.label
-    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as shards:
-        examples = shards.rows
+    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as examples:
         lines = fit_vocabularies(examples, ["productline"])["productline"]
         indexer = StringIndexerModel.from_labels(lines, "productline", "_line", handleInvalid="keep")
         # The last slot, which the encoder drops, is the one for unseen lines.

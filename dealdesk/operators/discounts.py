@@ -31,9 +31,6 @@ DEFAULT_GRID = {"discount_min": 0.0, "discount_max": 40.0, "discount_step": 1.0}
 WIDEST_DISCOUNT = 100.0
 FINEST_STEP = 0.1
 
-# Keeps a maximum such as 0.3 on a grid with step 0.1, although 0.3 / 0.1 is just below 3 in doubles.
-_GRID_SLACK = 1e-9
-
 
 def with_grid(contexts: DataFrame, defaults: Mapping[str, float] = DEFAULT_GRID) -> DataFrame:
     """Fill in the grid settings that contexts leave null or do not have."""
@@ -59,10 +56,10 @@ def valid_contexts(requests: DataFrame) -> DataFrame:
 
 
 def _with_grid_size(contexts: DataFrame) -> DataFrame:
-    steps = f"floor(try_divide(discount_max - discount_min, discount_step) + {_GRID_SLACK})"
-    return with_grid(contexts).selectExpr(
-        "*", f"int({steps} + 1) AS n_grid", "priceeach * quantityordered AS list_revenue"
-    )
+    """The grid ends at the point nearest its maximum, or one before if that point, as a double, lies above it."""
+    nearest = "rint(try_divide(discount_max - discount_min, discount_step))"
+    n_grid = f"int({nearest}) + int(discount_min + {nearest} * discount_step <= discount_max)"
+    return with_grid(contexts).selectExpr("*", f"{n_grid} AS n_grid", "priceeach * quantityordered AS list_revenue")
 
 
 def _grid_point(number: Column) -> Column:
@@ -83,8 +80,9 @@ def _every_offer(contexts: DataFrame, model: OutcomeModel) -> DataFrame:
 def _search_grid(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
     """The best offer of any model. It is picked before the shuffle, which moves one row per context."""
     standing = F.struct("expected_revenue", -F.col("grid_no"), DISCOUNT, "p_close")
-    best = _every_offer(contexts, model).groupBy(key).agg(F.max(standing).alias("_best"))
-    return contexts.join(best.select(key, "_best.*"), key)
+    carried = [F.first(name_sql(name)).alias(name) for name in contexts.columns if name != key]
+    best = _every_offer(contexts, model).groupBy(key).agg(*carried, F.max(standing).alias("_best"))
+    return best.select("*", "_best.*")
 
 
 def _solve_for_peak(contexts: DataFrame, model: LinearCloseModel) -> DataFrame:
@@ -98,7 +96,8 @@ def _solve_for_peak(contexts: DataFrame, model: LinearCloseModel) -> DataFrame:
     slope = model.slope(1, DISCOUNT)
     target = f"(_score + {double_sql(100 * slope - 1)})"
     is_regular = f"{1e-6 < slope < 1} AND list_revenue BETWEEN 1e-50 AND 1e50 AND abs({target}) < 300"
-    solved = contexts.withColumn(DISCOUNT, F.lit(0.0)).withColumn("_score", model.score(1))
+    solved, (score,) = model.with_scores(contexts.withColumn(DISCOUNT, F.lit(0.0)))
+    solved = solved.withColumnRenamed(score, "_score")
     solved = solved.withColumn("_y", F.expr(f"IF({is_regular}, log1p(exp({target})), NULL)"))
     for _ in range(3):
         solved = solved.withColumn("_y", F.expr(f"_y * (1 + {target} - ln(_y)) / (1 + _y)"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealdesk.operators.binning import even_edge, with_bin, with_empty_bins
 from dealdesk.operators.encoding import fit_scales, scale_aggregates, standardize
-from dealdesk.operators.profiling import per_column
+from dealdesk.operators.profiling import describe_numeric, per_column
 from dealdesk.operators.quantiles import QUARTILES, quantiles, stack_features
 from dealdesk.operators.sizing import attach_summary, join_lookup, pin
 
@@ -114,3 +114,24 @@ def scaling_comparison(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     rows = overall.select(F.inline("_features"), "mean_abs_mean", "mean_abs_std_gap")
     return rows.withColumn("scaled_mean", F.round("scaled_mean", 4))
+
+
+def describe_on_both_scales(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_numeric` with two rows per ``feature``, whose ``scale_name`` is 'raw' or 'scaled'.
+
+    Standardising keeps the order of values, so the scaled row follows from the raw one without a second pass.
+    """
+    is_scaled, n_values = F.col("scale_name") == "scaled", F.col("n_values")
+    deviation = F.col("std_value") * F.sqrt((n_values - 1) / n_values)
+    varies = F.col("min_value") < F.col("max_value")
+
+    def rescaled(name: str, origin: Column) -> Column:
+        value = F.col(name)
+        return F.when(~is_scaled, value).when(varies, F.try_divide(value - origin, deviation)).otherwise(value - value)
+
+    mean = F.col("mean_value")
+    places = {name: rescaled(name, mean) for name in ("mean_value", "min_value", *QUARTILES, "max_value")}
+    summary = describe_numeric(df, columns)
+    scale_name = F.explode(F.lit(["raw", "scaled"])).alias("scale_name")
+    both = summary.select(F.col("column_name").alias("feature"), scale_name, *summary.columns[1:])
+    return both.withColumns({**places, "std_value": rescaled("std_value", F.lit(0))})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +13,13 @@ from dealdesk.functions.literals import double_sql, lookup_sql, name_sql
 from dealdesk.functions.numeric import finite_or_null
 from dealdesk.operators.ordering import top_k
 from dealdesk.operators.profiling import value_counts
-from dealdesk.operators.sizing import collect_bounded, join_lookup
+from dealdesk.operators.sizing import join_lookup, local_table
 
-# Every category is a model input, and a model is sent to every task.
-MAX_CATEGORIES = 5_000
+# The column that holds a row of the design matrix as a vector for MLlib.
+INPUTS = "_inputs"
+
+# Spark searches a literal map entry by entry, so a longer list of categories is joined instead.
+MOST_LITERAL_CATEGORIES = 64
 
 # Columns that give the outcome away, and so can never be features.
 LEAKING_COLUMNS = ("status", "is_closed", "status_class")
@@ -82,21 +86,43 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Learn the sorted categories of each column in one scan."""
-    rows = collect_bounded(category_counts(df, columns), MAX_CATEGORIES, f"categories in {', '.join(columns)}")
+    """Learn the sorted categories of each column in one scan. They are part of a model, and are as large as it is."""
+    rows = category_counts(df, columns).collect()
     return {name: sorted(row.category for row in rows if row.column == name) for name in columns}
 
 
-def _one_hot_sql(column: str, vocabulary: Sequence[str]) -> str:
-    """A column's indicators as an array. It is cut from a constant, so the code is short for any vocabulary."""
-    size = len(vocabulary)
-    offset = lookup_sql(column, {category: size - slot for slot, category in enumerate(vocabulary)})
-    return f"slice(concat(array_repeat(0, {size}), array(1), array_repeat(0, {size})), int({offset}) + 1, {size})"
+def scales_and_counts(
+    df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> tuple[dict[str, Scale], dict[str, dict[str, int]]]:
+    """The scales of some columns, and the rows per category of others in sorted order, from a single scan."""
+    as_text = [F.lit("").alias("_all"), *[F.col(name).cast("string").alias(name) for name in categorical]]
+    cells = df.unpivot(list(numeric), as_text, "_column", "_category").dropna(subset="_category")
+    once = cells.withColumns({name: F.when(F.col("_column") == "_all", F.col(name)) for name in numeric})
+    scales = [F.array(*scale_aggregates(name).values()) for name in numeric]
+    counts, learned = {name: {} for name in categorical}, dict.fromkeys(numeric, Scale(None, 1.0))
+    groups = once.groupBy("_column", "_category").agg(F.count("*"), *scales)
+    for column, category, rows, *pairs in sorted(groups.collect()):
+        if column == "_all":
+            learned = {name: Scale(*pair) for name, pair in zip(numeric, pairs)}
+        else:
+            counts[column][category] = rows
+    return learned, counts
+
+
+def with_category_values(df: DataFrame, column: str, values: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """Add a column for each name in ``values``: the number listed there for the row's category, 0 if there is none."""
+    categories = sorted(set().union(*values.values()))
+    if len(categories) <= MOST_LITERAL_CATEGORIES:
+        return df.withColumns({name: F.expr(lookup_sql(column, listed)) for name, listed in values.items()})
+    rows = [(category, *[listed.get(category, 0) for listed in values.values()]) for category in categories]
+    table = local_table(df.sparkSession, rows, ", ".join(["_category string", *[f"{name} double" for name in values]]))
+    joined = join_lookup(df.withColumn("_category", F.col(column).cast("string")), table, ["_category"])
+    return joined.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in values}).drop("_category")
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A design matrix's layout: the scaled numbers, then one indicator per category, none dropped.
+    """A design matrix's layout: the scaled numbers, then one indicator per category, none dropped or pooled.
 
     A category that was not seen in training sets no indicator.
     """
@@ -107,7 +133,8 @@ class Encoding:
     @classmethod
     def fit(cls, train: DataFrame, features: FeatureSet) -> Encoding:
         """Learn scales and categories from the training rows."""
-        return cls(fit_scales(train, features.numeric), fit_vocabularies(train, features.categorical))
+        scales, counts = scales_and_counts(train, features.numeric, features.categorical)
+        return cls(scales, {column: list(seen) for column, seen in counts.items()})
 
     @property
     def names(self) -> list[str]:
@@ -119,21 +146,51 @@ class Encoding:
         """The numeric block."""
         return [scale.sql(name) for name, scale in self.scales.items()]
 
-    def indicators(self) -> Column:
-        """The indicator block, as an array of ints."""
-        blocks = [_one_hot_sql(column, seen) for column, seen in self.vocabularies.items()]
-        return F.expr(f"concat({', '.join(['CAST(array() AS array<int>)', *blocks])})")
-
-    def row(self) -> Column:
-        """The whole matrix row, as an array of doubles."""
-        return F.concat(F.expr(f"array({', '.join(self.scaled_sql())})"), self.indicators().cast("array<double>"))
-
-    def dot(self, vector: Sequence[float]) -> Column:
-        """The inner product of the matrix row with a vector, without building the row."""
-        entries = iter(vector)
-        parts = [f"{scaled} * {double_sql(next(entries))}" for scaled in self.scaled_sql()]
-        parts += [lookup_sql(column, dict(zip(seen, entries))) for column, seen in self.vocabularies.items()]
-        return F.expr(" + ".join(parts))
+    def _with_slots(self, df: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Add each category's place in its vocabulary, past the end if unseen. Also gives the vocabularies' sizes."""
+        sizes = {f"_slot_{column}": len(seen) for column, seen in self.vocabularies.items()}
+        for (column, seen), (slot, size) in zip(self.vocabularies.items(), sizes.items()):
+            df = with_category_values(df, column, {slot: dict(zip(seen, range(size, 0, -1)))})
+            df = df.withColumn(slot, (size - F.col(slot)).cast("int"))
+        return df, sizes
+
+    def with_vector(self, df: DataFrame) -> DataFrame:
+        """Add the matrix row as the vector ``INPUTS``. It is sparse, so its cost does not grow with the categories."""
+        encoded, sizes = self._with_slots(df)
+        for slot, size in sizes.items():
+            # Told the number of values, the encoder does not scan for it. It drops the last, which means unseen.
+            encoded = encoded.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+        blocks, numbers = [f"{slot}_block" for slot in sizes], [f"_scaled_{name}" for name in self.scales]
+        encoded = encoded.withColumns(dict(zip(numbers, map(F.expr, self.scaled_sql()))))
+        encoded = OneHotEncoder(inputCols=list(sizes), outputCols=blocks).fit(encoded).transform(encoded)
+        assembler = VectorAssembler(inputCols=[*numbers, *blocks], outputCol=INPUTS, handleInvalid="keep")
+        return assembler.transform(encoded).drop(*sizes, *blocks, *numbers)
+
+    def with_indicators(self, df: DataFrame) -> DataFrame:
+        """Add ``indicators``, the whole indicator block as a dense array of ints."""
+        slotted, sizes = self._with_slots(df)
+        # Each block is cut from a constant, so the code is short for any vocabulary.
+        blocks = [
+            f"slice(concat(array_repeat(0, {size}), array(1), array_repeat(0, {size})), {size + 1} - {slot}, {size})"
+            for slot, size in sizes.items()
+        ]
+        indicators = F.expr(f"concat({', '.join(['CAST(array() AS array<int>)', *blocks])})")
+        return slotted.withColumn("indicators", indicators).drop(*sizes)
+
+    def with_products(self, df: DataFrame, vectors: Mapping[str, Sequence[float]]) -> DataFrame:
+        """Add the inner product of the matrix row with each named vector, without building the row."""
+        entries = {name: iter(vector) for name, vector in vectors.items()}
+        terms = {
+            name: [f"{scaled} * {double_sql(next(own))}" for scaled in self.scaled_sql()]
+            for name, own in entries.items()
+        }
+        columns = df.columns
+        for column, seen in self.vocabularies.items():
+            listed = {f"_{name}_{column}": dict(zip(seen, own)) for name, own in entries.items()}
+            df = with_category_values(df, column, listed)
+            for name, term in zip(vectors, listed):
+                terms[name].append(term)
+        return df.select(*columns, *[F.expr(" + ".join(parts)).alias(name) for name, parts in terms.items()])
 
 
 def design_matrix(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> DataFrame:
@@ -142,19 +199,37 @@ def design_matrix(df: DataFrame, encoding: Encoding, keep: Sequence[str]) -> Dat
     n_indicators = sum(map(len, encoding.vocabularies.values()))
     if len(scaled) + n_indicators != len(set(encoding.names)):
         raise ValueError("The feature names do not match the width of the matrix")
-    return df.select(*keep, *scaled, encoding.indicators().alias("indicators"))
+    return encoding.with_indicators(df).select(*keep, *scaled, "indicators")
+
+
+def matrix_cells(df: DataFrame, encoding: Encoding, key: str) -> DataFrame:
+    """The design matrix with a row per cell: ``key``, ``column_no``, ``feature`` and ``value``."""
+    row = F.concat(F.array(*map(F.expr, encoding.scaled_sql())), F.col("indicators").cast("array<double>"))
+    cells = encoding.with_indicators(df).select(key, F.posexplode(row).alias("column_no", "value"))
+    return join_lookup(cells, column_names(df, encoding), ["column_no"]).select(key, "column_no", "feature", "value")
 
 
-def matrix_density(df: DataFrame, encoding: Encoding) -> DataFrame:
-    """One row with the size of the design matrix and the share of its cells that are not zero."""
-    nonzero = [f"int(abs({value}) > {_ZERO_TOLERANCE})" for value in encoding.scaled_sql()]
-    nonzero += [f"int({lookup_sql(name, dict.fromkeys(seen, 1))})" for name, seen in encoding.vocabularies.items()]
-    sizes = df.selectExpr(
-        "count(*) AS n_rows",
-        f"{len(encoding.names)}L AS n_columns",
-        f"coalesce(sum({' + '.join(nonzero)}), 0) AS n_nonzero",
+def column_names(df: DataFrame, encoding: Encoding) -> DataFrame:
+    """The ``feature`` behind each ``column_no`` of the table's design matrix."""
+    return local_table(df.sparkSession, enumerate(encoding.names), "column_no int, feature string")
+
+
+def matrix_density(df: DataFrame, features: FeatureSet) -> DataFrame:
+    """One row with the size of the design matrix and the share of its cells that are not zero.
+
+    Every category is an indicator and every value sets one, so categories are only counted and never fetched.
+    """
+    scales = fit_scales(df, features.numeric)
+    nonzero = [f"int(abs({scale.sql(name)}) > {_ZERO_TOLERANCE})" for name, scale in scales.items()]
+    nonzero += [f"int({name_sql(name)} IS NOT NULL)" for name in features.categorical]
+    widths = [f"{len(features.numeric)}L", *[f"count(DISTINCT {name_sql(name)})" for name in features.categorical]]
+    totals = F.count("*").alias("_rows"), F.expr(f"sum({' + '.join(nonzero)}) AS _nonzero")
+    sizes = df.groupBy(*features.categorical).agg(*totals).selectExpr(
+        "coalesce(sum(_rows), 0) AS n_rows",
+        f"{' + '.join(widths)} AS n_columns",
+        "coalesce(sum(_nonzero), 0) AS n_nonzero",
     )
-    density = F.expr("try_divide(n_nonzero, n_rows * n_columns)")
+    density = F.expr("try_divide(n_nonzero, double(n_rows) * n_columns)")
     return sizes.withColumns({"density": density, "sparsity": 1.0 - density})
 
 

@@ -118,9 +118,15 @@ def group_quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     between: Callable[[Column, Column, Column], Column] = interpolate,
+    only_where: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One row per group with values: ``by``, ``n_values`` and an exact quantile for each named probability."""
+    """One row per group with values: ``by``, ``n_values`` and an exact quantile for each named probability.
+
+    A quantile named in ``only_where`` is sought only for the groups that meet its condition.
+    """
     positions = {name: _position(F.col("n_values"), probability) for name, probability in probabilities.items()}
+    for name, condition in (only_where or {}).items():
+        positions[name] = F.when(condition, positions[name][0]), positions[name][1]
     wanted = F.array(*[rank + step for rank, _ in positions.values() for step in (0, 1)])
     found = order_statistics(df, value, wanted, by)
     at_rank = F.col("_at_rank")
@@ -141,15 +147,16 @@ def quantiles(
     probabilities: Mapping[str, float],
     by: Sequence[str] = (),
     exact: bool = True,
+    only_where: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Quantiles of several columns: ``by``, ``feature``, ``n_values`` and a column per named probability.
 
     Null and NaN are left out. Exact quantiles interpolate linearly between neighbours. Approximate ones
-    take a single scan and are values of the column.
+    take a single scan and are values of the column. ``only_where`` is as in :func:`group_quantiles`.
     """
     values = stack_features(df, columns, by).where("value IS NOT NULL AND NOT isnan(value)")
     if exact:
-        return group_quantiles(values, "value", probabilities, [*by, "feature"])
+        return group_quantiles(values, "value", probabilities, [*by, "feature"], only_where=only_where)
     sketch = F.percentile_approx("value", list(probabilities.values()), SKETCH_ACCURACY)
     estimates = [sketch[position].alias(name) for position, name in enumerate(probabilities)]
     return for_sketching(values).groupBy(*by, "feature").agg(F.count("*").alias("n_values"), *estimates)

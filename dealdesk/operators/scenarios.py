@@ -165,9 +165,10 @@ def risk_study(deals: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
-def feature_space(deals: DataFrame, model: OutcomeModel) -> DataFrame:
-    """One row: the typical value of each of the model's features, and ``_lo`` and ``_hi`` ends of the numeric ones."""
-    return typical_row(deals, model.features.numeric, model.features.categorical, further=COMMON_RANGE)
+def feature_space(deals: DataFrame, model: OutcomeModel, axes: Sequence[str]) -> DataFrame:
+    """One row: the typical value of each of the model's features, and the ``_lo`` and ``_hi`` ends of the ``axes``."""
+    features = model.features
+    return typical_row(deals, features.numeric, features.categorical, further=COMMON_RANGE, further_for=axes)
 
 
 def score_grid(space: DataFrame, model: OutcomeModel, x: str, y: str, points: int) -> DataFrame:

@@ -21,15 +21,17 @@ def typical_row(
     categorical: Sequence[str],
     by: Sequence[str] = (),
     further: Mapping[str, float] | None = None,
+    further_for: Sequence[str] = (),
     exact: bool = True,
 ) -> DataFrame:
     """Per group with rows: ``n_rows``, the median of each numeric column and the mode of each other.
 
     A tie for the mode goes to the smallest value. Each of the ``further`` named quantiles is returned
-    for every numeric column too, as ``<column>_<name>``.
+    for the numeric columns ``further_for`` too, as ``<column>_<name>``.
     """
     further = further or {}
-    spread = quantiles(df, numeric, {"median": 0.5, **further}, by, exact)
+    only_where = dict.fromkeys(further, F.col("feature").isin(*further_for))
+    spread = quantiles(df, numeric, {"median": 0.5, **further}, by, exact, only_where)
     counts = df.groupingSets([[*by, name] for name in categorical], *by, *categorical).count()
 
     def of_feature(column: str, quantile: str):
@@ -42,12 +44,22 @@ def typical_row(
             F.max("n_values").alias("n_rows"),
             *[commonest(name)[0].alias(name) for name in categorical],
             *[of_feature(name, "median").alias(name) for name in numeric],
-            *[of_feature(name, quantile).alias(f"{name}_{quantile}") for name in numeric for quantile in further],
+            *[of_feature(name, quantile).alias(f"{name}_{quantile}") for name in further_for for quantile in further],
         )
         .where("n_rows > 0")
     )
 
 
+def filter_segment(deals: DataFrame, value: str | None, by: str = "productline") -> DataFrame:
+    """The deals of one segment, or all deals if no ``value`` is given."""
+    return deals if value is None else deals.where(F.col(by) == value)
+
+
+def largest_segment(deals: DataFrame, by: str = "productline") -> str | None:
+    """The segment with the most deals, the first by name on ties; None without deals."""
+    return deals.groupBy(by).count().agg(commonest(by)[0]).first()[0]
+
+
 def median_deals(deals: DataFrame, by: str = "productline", exact: bool = True) -> DataFrame:
     """Each segment's median deal, for a whole number of items, in its commonest month and year."""
     typical = typical_row(deals, _AMOUNTS, _CALENDAR, [by], exact=exact)

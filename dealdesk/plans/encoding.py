@@ -12,7 +12,6 @@ from dealdesk.operators.cleaning import strip_text
 from dealdesk.operators.encoding import Encoding
 from dealdesk.operators.features import DISCOUNT, labelled_deals, priced_deals
 from dealdesk.operators.sampling import sample_rows
-from dealdesk.operators.sizing import local_table
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
 
@@ -25,8 +24,7 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Encode the labelled deals for the logistic model, and store the column order as ``design_matrix_names``."""
     deals = _labelled(spark, data_dir)
     layout = Encoding.fit(deals, STATUS_LINEAR_FEATURES)
-    names = local_table(spark, enumerate(layout.names), "column_no int, feature string")
-    Outputs(spark, output_dir).table("design_matrix_names").replace(names)
+    Outputs(spark, output_dir).table("design_matrix_names").replace(encoding.column_names(deals, layout))
     return encoding.design_matrix(deals, layout, ["deal_id", "status_class"])
 
 
@@ -34,9 +32,7 @@ def design_matrix_sample(spark: SparkSession, data_dir: str, rows: int = 200) ->
     """Give the cells of some random rows of the design matrix, to draw as a heat map."""
     deals = _labelled(spark, data_dir)
     layout = Encoding.fit(deals, STATUS_LINEAR_FEATURES)
-    sample = sample_rows(deals, "deal_id", rows)
-    cells = sample.select("deal_id", F.posexplode(layout.row()).alias("column_no", "value"))
-    return cells.select("deal_id", "column_no", F.lit(layout.names)[F.col("column_no")].alias("feature"), "value")
+    return encoding.matrix_cells(sample_rows(deals, "deal_id", rows), layout, "deal_id")
 
 
 def encode_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +67,11 @@ def scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.scaling_comparison(_labelled(spark, data_dir), STATUS_LINEAR_FEATURES.numeric)
 
 
+def describe_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give count, moments, extremes and quartiles of each numeric model input, on its own scale and standardised."""
+    return distributions.describe_on_both_scales(_labelled(spark, data_dir), STATUS_LINEAR_FEATURES.numeric)
+
+
 def top_indicator_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 indicators that most deals set, to spot a category that dominates or is broken."""
     return encoding.indicator_frequencies(_labelled(spark, data_dir), STATUS_LINEAR_FEATURES.categorical)
@@ -78,8 +79,7 @@ def top_indicator_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how large and how sparse the logistic model's design matrix is."""
-    deals = _labelled(spark, data_dir)
-    return encoding.matrix_density(deals, Encoding.fit(deals, STATUS_LINEAR_FEATURES))
+    return encoding.matrix_density(_labelled(spark, data_dir), STATUS_LINEAR_FEATURES)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from dealdesk.models.linear import LinearCloseModel
 from dealdesk.operators import discounts, features
 from dealdesk.operators.cleaning import clean_sales
 from dealdesk.operators.columns import with_row_id
-from dealdesk.operators.sizing import spread
-from dealdesk.operators.typical import median_deals, segment_contexts
+from dealdesk.operators.sizing import local_table, spread
+from dealdesk.operators.typical import filter_segment, largest_segment, median_deals, segment_contexts
 from dealdesk.sources.lookups import LOOKUP_TABLES, read_lookups
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import fingerprint, read_table
@@ -23,11 +23,14 @@ def _close_model(spark: SparkSession, data_dir: str) -> LinearCloseModel:
 def recommend_discounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the discount with the highest expected revenue for every open deal.
 
-    Requests that cannot be answered are stored as ``rejected_contexts``, with the reason.
+    Requests that cannot be answered are stored as ``rejected_contexts``, with the reason. The report
+    ``advice_model`` counts the model's terms; if there are none, every chance of closing is one half.
     """
-    model = _close_model(spark, data_dir)
+    model, outputs = _close_model(spark, data_dir), Outputs(spark, output_dir)
     requests = discounts.check_requests(read_table(spark, data_dir, "deal_contexts"))
-    Outputs(spark, output_dir).table("rejected_contexts").replace(requests.where("reason IS NOT NULL"))
+    outputs.table("rejected_contexts").replace(requests.where("reason IS NOT NULL"))
+    terms = local_table(spark, [("close", len(model.weights[1]))], "model_name string, n_terms int")
+    outputs.report(advice_model=terms)
     advice = discounts.recommend_discount(requests.where("reason IS NULL"), model, "context_id")
     return advice.select("context_id", *discounts.ADVICE)
 
@@ -39,17 +42,24 @@ def discount_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.select("context_id", "grid_no", "discount", "p_close", "expected_revenue", "scaled_p_close")
 
 
-def segment_discount_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sweep each product line's median deal over discounts of 0 to 40%, and mark the best one."""
-    typical = median_deals(features.complete_deals(read_table(spark, data_dir, "deals")))
+def segment_discount_curves(spark: SparkSession, data_dir: str, productline: str | None = None) -> DataFrame:
+    """Sweep the median deal of each product line, or of the one named, over discounts of 0 to 40%; mark the best."""
+    typical = median_deals(filter_segment(features.complete_deals(read_table(spark, data_dir, "deals")), productline))
     return discounts.discount_curve(typical, _close_model(spark, data_dir), "productline").selectExpr(
         "productline", "int(discount) AS discount", "p_close", "expected_profit", "expected_revenue", "is_best"
     )
 
 
-def typical_deal_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each product line's median and mean deal twice: on the usual grid, and on one that allows markups."""
-    typical = segment_contexts(features.priced_deals(read_table(spark, data_dir, "deals")))
+def product_line_curve(spark: SparkSession, data_dir: str, productline: str | None = None) -> DataFrame:
+    """Price one product line, by default the one with the most deals: its median deal at discounts of 0 to 40%."""
+    deals = features.complete_deals(read_table(spark, data_dir, "deals"))
+    typical = median_deals(filter_segment(deals, productline or largest_segment(deals)))
+    return discounts.discount_curve(typical, _close_model(spark, data_dir), "productline").drop("grid_no")
+
+
+def typical_deal_advice(spark: SparkSession, data_dir: str, productline: str | None = None) -> DataFrame:
+    """Price the median and mean deal of each product line, or of the one named, without and with markups."""
+    typical = segment_contexts(filter_segment(features.priced_deals(read_table(spark, data_dir, "deals")), productline))
     grids = "stack(2, 0D, 40D, -30D, 15D) AS (discount_min, discount_max)"
     contexts = typical.selectExpr("*", grids).withColumn("context", F.struct("productline", "center", "discount_min"))
     advice = discounts.recommend_discount(contexts, _close_model(spark, data_dir), "context")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealdesk.models.linear import LinearStatusModel
@@ -67,24 +69,24 @@ def perturbed_portfolio(spark: SparkSession, data_dir: str, output_dir: str | No
     return portfolio
 
 
-def _feature_space(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearStatusModel]:
+def _feature_space(spark: SparkSession, data_dir: str, axes: Sequence[str]) -> tuple[DataFrame, LinearStatusModel]:
     model = _status_model(spark, data_dir)
-    return scenarios.feature_space(labelled_deals(read_table(spark, data_dir, "deals")), model), model
+    return scenarios.feature_space(labelled_deals(read_table(spark, data_dir, "deals")), model, axes), model
 
 
 def probability_surface(spark: SparkSession, data_dir: str, points: int = 80) -> DataFrame:
     """Map the chance of winning over deal size and discount, for an otherwise typical deal."""
-    grid = scenarios.score_grid(*_feature_space(spark, data_dir), *GRID_AXES, points)
+    grid = scenarios.score_grid(*_feature_space(spark, data_dir, GRID_AXES), *GRID_AXES, points)
     return grid.select("x_no", "y_no", *GRID_AXES, "p_won")
 
 
 def decision_regions(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
     """Map the predicted outcome over deal size and discount, for an otherwise typical deal."""
-    grid = scenarios.score_grid(*_feature_space(spark, data_dir), *GRID_AXES, points)
+    grid = scenarios.score_grid(*_feature_space(spark, data_dir, GRID_AXES), *GRID_AXES, points)
     return grid.select("x_no", "y_no", *GRID_AXES, "predicted_class")
 
 
 def decision_cloud(spark: SparkSession, data_dir: str, points: int = 6000) -> DataFrame:
     """Predict the outcome at random combinations of deal size, discount and quantity."""
-    cloud = scenarios.score_cloud(*_feature_space(spark, data_dir), CLOUD_AXES, points)
+    cloud = scenarios.score_cloud(*_feature_space(spark, data_dir, CLOUD_AXES), CLOUD_AXES, points)
     return cloud.select("point_no", *CLOUD_AXES, "predicted_class")

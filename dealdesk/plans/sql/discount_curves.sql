@@ -4,7 +4,7 @@ WITH contexts AS (
            coalesce(discount_min, 0) AS lo, coalesce(discount_max, 40) AS hi, coalesce(discount_step, 1) AS step
     FROM deal_contexts
 ), points AS (
-    SELECT *, unnest(range(floor((hi - lo) / step + 1e-9)::INT + 1))::INT AS grid_no
+    SELECT *, unnest(range(floor((hi - lo) / step)::INT + 2))::INT AS grid_no
     FROM contexts
     WHERE productline <> '' AND month_id IS NOT NULL AND year_id IS NOT NULL AND isfinite(quantityordered)
       AND isfinite(msrp) AND isfinite(priceeach) AND -100 <= lo AND lo <= hi AND hi <= 100
@@ -17,5 +17,6 @@ WITH contexts AS (
                                    w['discount_pct_clipped'] * discount]))) AS p_close,
            priceeach * quantityordered * (1 - discount / 100) * p_close AS expected_revenue
     FROM points, close_weights
+    WHERE discount <= hi
 )
 SELECT *, p_close * max(expected_revenue) OVER (PARTITION BY context_id) AS scaled_p_close FROM curves

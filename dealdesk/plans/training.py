@@ -1,18 +1,23 @@
 """Jobs that train the four outcome models, judge them on held-out deals and put them to work.
 
 Encoding, class weights and early stopping see training rows only. Models are stored under ``models/``
-in the output folder, and their holdout reports under ``reports/``.
+in the output folder, and their holdout reports under ``reports/``. A model is tagged with the files and
+settings it was fitted on; any job that finds it in its output folder loads it instead of fitting again.
 """
 
 from __future__ import annotations
 
-from dataclasses import astuple, replace
+import hashlib
+from collections.abc import Callable
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.models.base import CLOSE_FEATURES, OutcomeModel
-from dealdesk.models.logistic import fit_status_logistic
+from dealdesk.models.base import CLOSE_FEATURES, STATUS_LINEAR_FEATURES, OutcomeModel
+from dealdesk.models.linear import LinearStatusModel
+from dealdesk.models.logistic import LOSS_WEIGHT, fit_status_logistic
+from dealdesk.models.network_gradients import batch_log, batch_measures
 from dealdesk.models.network_training import (
     CLOSE_NETWORK,
     STATUS_NETWORK,
@@ -28,10 +33,10 @@ from dealdesk.operators.ordering import with_rank
 from dealdesk.operators.sampling import stratified_split
 from dealdesk.operators.sizing import join_lookup, local_table, spread
 from dealdesk.operators.training_logs import epoch_summary
-from dealdesk.operators.typical import median_deals
+from dealdesk.operators.typical import filter_segment, median_deals
 from dealdesk.session import concurrently, materialize
 from dealdesk.sources.outputs import Outputs
-from dealdesk.sources.tables import read_table
+from dealdesk.sources.tables import fingerprint, read_table
 
 _KEY = "deal_id"
 _TRAIN, _TEST = "split_name = 'train'", "split_name = 'test'"
@@ -44,6 +49,12 @@ def _publish_scores(outputs: Outputs, name: str, model: OutcomeModel, deals: Dat
     return outputs.table(f"{name}_scores").replace(scored.select(*columns))
 
 
+def _stored_model(outputs: Outputs, data_dir: str, name: str, settings: object, fit_into: Callable[[str], None]) -> str:
+    """The folder of the model for these deals and settings. ``fit_into`` fills a new one only if there is none."""
+    tag = hashlib.sha256(f"{fingerprint(outputs.spark, data_dir, 'deals')} {settings!r}".encode()).hexdigest()[:16]
+    return outputs.model(name).find(tag) or outputs.model(name).publish(fit_into, tag)
+
+
 def _outcome_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
     return stratified_split(labelled_deals(read_table(spark, data_dir, "deals")), _KEY, "status_class", test_share)
 
@@ -52,9 +63,13 @@ def _tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(complete_deals(read_table(spark, data_dir, "deals")), _KEY, "is_closed")
 
 
-def _close_trees(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, BoostedTrees]:
-    deals = _tree_split(spark, data_dir)
-    return deals, fit_close_trees(deals.where(_TRAIN), _KEY, trees)
+def _close_trees(outputs: Outputs, data_dir: str, trees: int) -> tuple[DataFrame, BoostedTrees]:
+    deals = _tree_split(outputs.spark, data_dir)
+
+    def fit_into(folder: str) -> None:
+        fit_close_trees(deals.where(_TRAIN), _KEY, trees).save(folder)
+
+    return deals, BoostedTrees.load(_stored_model(outputs, data_dir, "close_trees", (CLOSE_FEATURES, trees), fit_into))
 
 
 def _export_holdout(outputs: Outputs, deals: DataFrame) -> DataFrame:
@@ -72,11 +87,9 @@ def train_close_trees(
 ) -> DataFrame:
     """Train boosted trees on whether a deal closes, store them and the test deals, and score all deals."""
     outputs = Outputs(spark, output_dir)
-    deals, model = _close_trees(spark, data_dir, trees)
-    saved = outputs.model("close_trees").publish(model.save)
+    deals, model = _close_trees(outputs, data_dir, trees)
     _export_holdout(outputs, deals)
-    # Scoring with the stored copy proves that it is complete.
-    scores = _publish_scores(outputs, "close_trees", BoostedTrees.load(saved), deals)
+    scores = _publish_scores(outputs, "close_trees", model, deals)
     outputs.report(close_trees=evaluation.close_report(scores, ["split_name"]))
     return scores
 
@@ -85,47 +98,66 @@ def tree_feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
     """Train the boosted trees and rank their inputs by share of the split gain."""
-    _, model = _close_trees(spark, data_dir, trees)
+    outputs = Outputs(spark, output_dir)
+    _, model = _close_trees(outputs, data_dir, trees)
     shares = local_table(spark, model.feature_importances().items(), "feature string, importance double")
     ranked = with_rank(shares, "importance_rank", F.desc("importance"), "feature")
-    return Outputs(spark, output_dir).table("tree_feature_importances").replace(ranked)
+    return outputs.table("tree_feature_importances").replace(ranked)
 
 
 def tree_discount_curves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = TREES,
+    productline: str | None = None,
 ) -> DataFrame:
-    """Train the boosted trees and sweep each product line's median deal over discounts of 0 to 40%."""
-    deals, model = _close_trees(spark, data_dir, trees)
-    typical = median_deals(deals).drop("n_deals")
+    """Train the boosted trees and sweep the median deal of each product line, or of the one named, over 0 to 40%."""
+    outputs = Outputs(spark, output_dir)
+    deals, model = _close_trees(outputs, data_dir, trees)
+    typical = median_deals(filter_segment(deals, productline)).drop("n_deals")
     curves = discounts.discount_curve(typical, model, "productline").selectExpr(
         "productline", "int(discount) AS discount", *typical.columns[1:], "p_close", "expected_profit"
     )
     # Each curve is stored in one piece. Product lines are free text, which makes poor folder names.
     by_line = curves.repartition("productline").sortWithinPartitions("productline", "discount")
-    return Outputs(spark, output_dir).table("tree_discount_curves").replace(by_line)
+    return outputs.table("tree_discount_curves").replace(by_line)
 
 
 def _history(spark: SparkSession, fit: NetworkFit) -> DataFrame:
-    rows = [(epoch.number, *astuple(epoch.train), *astuple(epoch.valid), epoch is fit.best) for epoch in fit.history]
+    rows = [(one.number, *astuple(one.train), *astuple(one.valid), one.number == fit.best_round) for one in fit.history]
     measures = [f"{split}_{name} double" for split in ("train", "val") for name in ("loss", "accuracy", "auc")]
     return local_table(spark, rows, f"round_no int, {', '.join(measures)}, is_best boolean")
 
 
-def _train_network(outputs: Outputs, name: str, deals: DataFrame, settings: NetworkSettings) -> NetworkFit:
-    fit = fit_network(deals.where(_TRAIN), _KEY, settings)
-    outputs.model(name).publish(fit.model.save)
-    outputs.report(**{f"{name}_history": _history(outputs.spark, fit)})
-    return fit
+def _network(outputs: Outputs, data_dir: str, name: str, deals: DataFrame, settings: NetworkSettings) -> NetworkFit:
+    def fit_into(folder: str) -> None:
+        fit = fit_network(deals.where(_TRAIN), _KEY, settings)
+        fit.save(folder)
+        outputs.report(**{f"{name}_history": _history(outputs.spark, fit)})
+
+    return NetworkFit.load(_stored_model(outputs, data_dir, name, settings, fit_into))
 
 
 def _close_network(outputs: Outputs, data_dir: str) -> tuple[DataFrame, NetworkFit]:
     deals = stratified_split(priced_deals(read_table(outputs.spark, data_dir, "deals")), _KEY, "is_closed")
-    return deals, _train_network(outputs, "close_network", deals, CLOSE_NETWORK)
+    return deals, _network(outputs, data_dir, "close_network", deals, CLOSE_NETWORK)
 
 
 def _status_network(outputs: Outputs, data_dir: str) -> tuple[DataFrame, NetworkFit]:
     deals = _outcome_split(outputs.spark, data_dir, test_share=0.25)
-    return deals, _train_network(outputs, "status_network", deals, STATUS_NETWORK)
+    return deals, _network(outputs, data_dir, "status_network", deals, STATUS_NETWORK)
+
+
+def _status_logistic(outputs: Outputs, data_dir: str) -> tuple[DataFrame, LinearStatusModel]:
+    spark = outputs.spark
+    deals = _outcome_split(spark, data_dir)
+
+    def fit_into(folder: str) -> None:
+        fit_status_logistic(deals.where(_TRAIN), _KEY).model().to_terms(spark, "status").write.parquet(folder)
+
+    folder = _stored_model(outputs, data_dir, "status_logistic", (STATUS_LINEAR_FEATURES, LOSS_WEIGHT), fit_into)
+    return deals, LinearStatusModel.from_terms(spark.read.parquet(folder), "status")
 
 
 def train_close_network(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,7 +170,7 @@ def train_close_network(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def early_stopping_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the close network and return its learning curve, with the epoch whose weights were stored."""
+    """Train the close network and return its learning curve, with the round whose weights were stored."""
     _, fit = _close_network(Outputs(spark, output_dir), data_dir)
     return _history(spark, fit).select("round_no", "train_loss", "val_loss", "train_auc", "val_auc", "is_best")
 
@@ -164,7 +196,7 @@ def train_status_network(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def status_network_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the status network and return its learning curve, with the epoch whose weights were stored."""
+    """Train the status network and return its learning curve, with the round whose weights were stored."""
     _, fit = _status_network(Outputs(spark, output_dir), data_dir)
     return _history(spark, fit)
 
@@ -172,10 +204,8 @@ def status_network_history(spark: SparkSession, data_dir: str, output_dir: str |
 def network_gradient_norms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the status network, then measure its loss gradient on every batch while its weights stay fixed."""
     deals, fit = _status_network(Outputs(spark, output_dir), data_dir)
-    frozen = replace(STATUS_NETWORK, learning_rate=0.0, validation_share=0.0)
-    _, batches = continue_training(fit.model, deals.where(_TRAIN), _KEY, frozen, epochs=1)
-    return batches.selectExpr(
-        "step_no AS batch_id", "n_rows", "loss", "grad_norm * n_rows AS grad_norm_sum", "grad_norm AS grad_norm_mean"
+    return batch_measures(deals.where(_TRAIN), _KEY, [fit.model]).selectExpr(
+        "batch_id", "n_rows", "loss", "grad_norm * n_rows AS grad_norm_sum", "grad_norm AS grad_norm_mean"
     )
 
 
@@ -184,12 +214,15 @@ def continued_training_log(
 ) -> DataFrame:
     """Train the status network, then go on without class weights and log every batch.
 
-    Returns each batch's loss, gradient norm and hits beside the metrics of its epoch.
+    An epoch is one round. Returns each batch's loss, gradient norm and hits under the weights at the end of the
+    epoch, beside the metrics of that epoch.
     """
     outputs = Outputs(spark, output_dir)
     deals, fit = _status_network(outputs, data_dir)
-    model, batches = continue_training(fit.model, deals.where(_TRAIN), _KEY, STATUS_NETWORK, epochs)
-    outputs.model("continued_status_network").publish(model.save)
+    train, validates = deals.where(_TRAIN), STATUS_NETWORK.validates(_KEY)
+    networks = continue_training(fit.model, train, _KEY, STATUS_NETWORK, epochs)
+    outputs.model("continued_status_network").publish(networks[-1].save)
+    batches = batch_log(train.where(~validates), train.where(validates), _KEY, networks)
     batches = outputs.table("continued_batch_log").replace(batches)
     per_epoch = outputs.table("continued_epoch_log").replace(epoch_summary(batches))
     return join_lookup(batches, per_epoch, ["run_id", "epoch_no"]).drop("run_id")
@@ -205,9 +238,7 @@ def network_what_if_study(spark: SparkSession, data_dir: str, output_dir: str |
 def train_status_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the multinomial logistic model, store it in the form of ``model_terms``, and score all labelled deals."""
     outputs = Outputs(spark, output_dir)
-    deals = _outcome_split(spark, data_dir)
-    model = fit_status_logistic(deals.where(_TRAIN)).model()
-    outputs.model("status_logistic").publish(model.to_terms(spark, "status").write.parquet)
+    deals, model = _status_logistic(outputs, data_dir)
     scores = _publish_scores(outputs, "status_logistic", model, deals)
     outputs.report(
         status_logistic=evaluation.outcome_report(scores, "status_class", ["split_name"]),
@@ -220,16 +251,27 @@ def train_status_logistic(spark: SparkSession, data_dir: str, output_dir: str |
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic model on all labelled deals and return its weights, which are comparable across features."""
-    fit = fit_status_logistic(labelled_deals(read_table(spark, data_dir, "deals")))
+    fit = fit_status_logistic(labelled_deals(read_table(spark, data_dir, "deals")), _KEY)
     rows = [(class_id, *term, fit.objective) for class_id, weights in fit.weights.items() for term in weights.items()]
     return local_table(spark, rows, "status_class int, feature string, weight double, objective double")
 
 
-def logistic_probability_surface(spark: SparkSession, data_dir: str, points: int = 80) -> DataFrame:
+def logistic_probability_surface(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, points: int = 80
+) -> DataFrame:
     """Train the logistic model and map its outcome probabilities over deal size and discount."""
-    deals = _outcome_split(spark, data_dir)
-    model = fit_status_logistic(deals.where(_TRAIN)).model()
-    return scenarios.score_grid(scenarios.feature_space(deals, model), model, *scenarios.GRID_AXES, points)
+    deals, model = _status_logistic(Outputs(spark, output_dir), data_dir)
+    space = scenarios.feature_space(deals, model, scenarios.GRID_AXES)
+    return scenarios.score_grid(space, model, *scenarios.GRID_AXES, points)
+
+
+def logistic_decision_cloud(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, points: int = 6000
+) -> DataFrame:
+    """Train the logistic model and let it predict at random combinations of deal size, discount and quantity."""
+    deals, model = _status_logistic(Outputs(spark, output_dir), data_dir)
+    space = scenarios.feature_space(deals, model, scenarios.CLOUD_AXES)
+    return scenarios.score_cloud(space, model, scenarios.CLOUD_AXES, points)
 
 
 def compare_outcome_models(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
@@ -240,7 +282,7 @@ def compare_outcome_models(spark: SparkSession, data_dir: str, trees: int = TREE
         "close_trees": lambda: fit_close_trees(train, _KEY, trees),
         "close_network": lambda: fit_network(train, _KEY, CLOSE_NETWORK).model,
         "status_network": lambda: fit_network(train, _KEY, STATUS_NETWORK).model,
-        "status_logistic": lambda: fit_status_logistic(train).model(),
+        "status_logistic": lambda: fit_status_logistic(train, _KEY).model(),
     }
     models = dict(zip(fits, concurrently(spark, *fits.values())))
     for name, model in models.items():

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from dealdesk.operators import ordering, quantiles, sizing
+from dealdesk.operators import encoding, ordering, quantiles, sizing
 from dealdesk.session import build_session
 from tests import made_up
 
@@ -27,15 +27,21 @@ def spark():
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough deals to learn from and to test distributions on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +70,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths that are meant for billions."""
-    monkeypatch.setattr(sizing, "SMALL_ROWS", 1)
+    monkeypatch.setattr(encoding, "MOST_LITERAL_CATEGORIES", 1)
     monkeypatch.setattr(sizing, "SMALL_BYTES", 1)
     monkeypatch.setattr(sizing, "MOST_SALTS", 3)
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 9)

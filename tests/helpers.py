@@ -10,10 +10,12 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from dealdesk.models.base import STATUS_LINEAR_FEATURES
 from dealdesk.sources import files
 from dealdesk.statements import duckdb_sql
 
@@ -62,6 +64,17 @@ def pairwise_auc(is_positive, scores) -> float:
     return float(np.sign(scores[is_positive, None] - scores[~is_positive]).mean() / 2 + 0.5)
 
 
+def status_probabilities(terms: pd.DataFrame, deals: pd.DataFrame) -> np.ndarray:
+    """The outcome probabilities that the terms of the status model give, term by term."""
+    features = STATUS_LINEAR_FEATURES
+    values = pd.get_dummies(deals[list(features.names)].assign(intercept=1), columns=list(features.categorical))
+    scores = np.zeros((len(deals), 3))
+    for term in terms.query("model_name == 'status' and class_id < 3").itertuples():
+        scores[:, term.class_id] += term.weight * np.asarray(values.get(term.feature, 0))
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark starts from."""
     return df._jdf.queryExecution().executedPlan().toString()

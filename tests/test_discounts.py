@@ -4,15 +4,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dealdesk.models.base import STATUS_LINEAR_FEATURES, OutcomeModel
+from dealdesk.models.base import OutcomeModel
 from dealdesk.models.linear import LinearCloseModel, LinearStatusModel
 from dealdesk.operators import discounts, scenarios
 from dealdesk.operators.features import DISCOUNT, scorable_deals
 from dealdesk.operators.sizing import local_table
+from dealdesk.plans import pricing
 from dealdesk.plans.scenarios import decision_cloud, perturbed_portfolio
+from dealdesk.plans.training import network_discount_advice
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import read_table
-from tests.helpers import assert_same_rows, stated
+from dealdesk.streaming.jobs import stream_recommend_discounts
+from tests import made_up
+from tests.helpers import assert_same_rows, stated, status_probabilities
 
 CONTEXT = (
     "id int, productline string, quantityordered double, priceeach double, msrp double, "
@@ -54,6 +58,45 @@ def test_a_buyer_who_ignores_the_price_gets_the_lowest_discount(spark):
     assert advice.select("n_grid", *discounts.ADVICE).collect() == [(41, 0, 0.5, 1500), (46, -30, 0.5, 1950)]
 
 
+def test_no_job_offers_more_than_the_maximum(spark, tmp_path):
+    # As doubles, 3 * 0.1 lies just above 0.3, while 4.3 / 0.1 is just below 43 although 43 * 0.1 is 4.3.
+    grids = {(4.9999999995, 1.0): 5, (0.3, 0.1): 3, (0.5, 0.1): 6, (4.3, 0.1): 44, (0.0, 7.0): 1, (5.9, 1.0): 6}
+    deal = {"productline": "Kites", "quantityordered": 1, "msrp": 9, "priceeach": 9, "month_id": 1, "year_id": 2024}
+    contexts = [
+        {**deal, "context_id": number, "discount_min": 0, "discount_max": highest, "discount_step": step}
+        for number, (highest, step) in enumerate(grids)
+    ]
+    # This buyer responds so strongly that the highest discount is always the best.
+    terms = [
+        {"model_name": "close", "class_id": 1, "feature": feature, "weight": weight}
+        for feature, weight in {"intercept": -9.0, DISCOUNT: 0.5}.items()
+    ]
+    tables = {"deal_contexts": contexts, "model_terms": terms, "deals": made_up.awkward_tables()["deals"]}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    last_points = [(points - 1) * step for (_, step), points in grids.items()]
+    assert all(point <= highest for point, (highest, _) in zip(last_points, grids))
+
+    for job in (pricing.recommend_discounts, stream_recommend_discounts):
+        assert [row.best_discount for row in sorted(job(spark, data_dir).collect())] == last_points
+    assert list(pricing.discount_curves(spark, data_dir).toPandas().groupby("context_id").discount.max()) == last_points
+    advice = network_discount_advice(spark, data_dir).toPandas().sort_values("context_id")
+    assert list(advice.n_grid) == list(grids.values()) and (advice.best_discount <= last_points).all()
+
+
+def test_one_product_line_is_priced_as_it_is_among_all(spark, awkward_dir, empty_dir):
+    everyone = stated("segment_discount_curves", awkward_dir)
+    largest = stated("complete_deals", awkward_dir).to_pandas().productline.mode()[0]
+    for job, named, line in [
+        (pricing.product_line_curve, None, largest),
+        (pricing.product_line_curve, "kites", "kites"),
+        (pricing.segment_discount_curves, "Sleds", "Sleds"),
+    ]:
+        found = job(spark, awkward_dir, productline=named).select(everyone.column_names)
+        assert_same_rows(found, everyone.filter(everyone["productline"].to_numpy() == line))
+    assert {row.productline for row in pricing.typical_deal_advice(spark, awkward_dir, "Sleds").collect()} == {"Sleds"}
+    assert pricing.product_line_curve(spark, empty_dir).collect() == []
+
+
 def test_any_model_can_recommend(spark, awkward_dir):
     model = Opaque(LinearCloseModel.from_terms(read_table(spark, awkward_dir, "model_terms"), "close"))
     contexts = discounts.valid_contexts(read_table(spark, awkward_dir, "deal_contexts"))
@@ -68,15 +111,8 @@ def test_any_model_can_be_swept_and_stressed(spark, awkward_dir):
     assert_same_rows(scenarios.stress_test(deals, model, "deal_id"), stated("stress_test", awkward_dir))
 
 
-def status_probabilities(data_dir, deals):
-    features = STATUS_LINEAR_FEATURES
-    values = pd.get_dummies(deals[list(features.names)].assign(intercept=1), columns=list(features.categorical))
-    terms = pd.read_parquet(f"{data_dir}/model_terms.parquet").query("model_name == 'status' and class_id < 3")
-    scores = np.zeros((len(deals), 3))
-    for term in terms.itertuples():
-        scores[:, term.class_id] += term.weight * np.asarray(values.get(term.feature, 0))
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def stored_terms(data_dir):
+    return pd.read_parquet(f"{data_dir}/model_terms.parquet")
 
 
 def test_perturbed_portfolio(spark, data_dir, tmp_path):
@@ -90,7 +126,7 @@ def test_perturbed_portfolio(spark, data_dir, tmp_path):
     halves = np.histogram(portfolio[DISCOUNT], 2, deals[DISCOUNT].quantile([0.01, 0.99]))[0]
     assert halves.sum() == 200 and halves.min() >= 75
 
-    expected = status_probabilities(data_dir, drawn.assign(**portfolio[[*jittered, DISCOUNT]]))
+    expected = status_probabilities(stored_terms(data_dir), drawn.assign(**portfolio[[*jittered, DISCOUNT]]))
     assert np.allclose(portfolio[["p_lost", "p_pending", "p_won"]], expected)
     assert np.allclose(portfolio.expected_profit, expected @ [0, 0.4, 1] * drawn.deal_size)
 
@@ -110,7 +146,7 @@ def test_decision_cloud(spark, data_dir):
     assert sorted(cloud.point_no) == list(range(6000))
     assert octants.sum() == 6000 and abs(octants - 750).max() < 100
     points = cloud.assign(**stated("baseline_deal", data_dir).drop_columns(axes).to_pylist()[0])
-    assert (cloud.predicted_class == status_probabilities(data_dir, points).argmax(axis=1)).all()
+    assert (cloud.predicted_class == status_probabilities(stored_terms(data_dir), points).argmax(axis=1)).all()
 
 
 def test_no_deals_give_no_portfolio(spark, empty_dir):
