@@ -5,17 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from dealdesk.catalog import jobs
 from dealdesk.operators.columns import SchemaError
 from dealdesk.session import build_session
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dealdesk", description="Sales-pricing analytics on Spark.")
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dealdesk", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -27,9 +27,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Each of its optional parameters is an option of the same name."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the pricing jobs. Each optional parameter is an option."""
+    options = vars(_parser(offered or jobs()).parse_args(argv))
     job, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dealdesk").setLevel(logging.INFO)

@@ -14,7 +14,11 @@ JOBS = jobs()
 @pytest.fixture
 def result(spark, tmp_path):
     """Runs a job on the given tables and returns its rows in sorted order."""
-    return lambda name, **tables: sorted(map(tuple, JOBS[name](spark, made_up.write_tables(tmp_path, tables)).collect()))
+
+    def run(name, **tables):
+        return sorted(map(tuple, JOBS[name](spark, made_up.write_tables(tmp_path, tables)).collect()))
+
+    return run
 
 
 def about(rows):
@@ -53,7 +57,8 @@ def test_calibration_bins_include_their_upper_edge(result):
 
 def test_probability_summary_keeps_percentages_and_counts_gaps(result):
     log = scores((2, 0.1, 0.2, 0.7), (None, 10, 30, 60), (0, math.nan, 0.5, 0.5), (0, 0.5, None, 0.5))
-    assert result("probability_summary", score_log=log) == about([("m", "test", 4, 2, 0.1, 60, 5.05, 15.1, 30.35, 30.35, 99)])
+    expected = ("m", "test", 4, 2, 0.1, 60, 5.05, 15.1, 30.35, 30.35, 99)
+    assert result("probability_summary", score_log=log) == about([expected])
 
 
 def test_epochs_begin_where_training_steps_change_epoch(result):
@@ -69,7 +74,8 @@ def test_a_run_stops_after_five_epochs_without_a_strict_gain(result):
 
 
 def test_whiskers_end_at_values_within_reach(result):
-    rows = {row[:2]: row[2:] for row in result("feature_box_stats", deals=deals_with("quantityordered", [1, 2, 3, 4, 40]))}
+    deals = deals_with("quantityordered", [1, 2, 3, 4, 40])
+    rows = {row[:2]: row[2:] for row in result("feature_box_stats", deals=deals)}
     # The box is 2..4, so the whiskers reach -1..7. The mean is 10 and the variance 1130 / 5.
     assert rows["quantityordered", "raw"] == (1, 2, 3, 4, 4, 1)
     assert rows["quantityordered", "scaled"] == pytest.approx((*[gap / 226**0.5 for gap in (-9, -8, -7, -6, -6)], 1))
@@ -93,8 +99,8 @@ def test_scaling_comparison_with_constant_features(result):
 
 
 def test_contexts_are_encoded_with_what_the_deals_teach(result):
-    past = [("Sleds", 10), ("Sleds", 30), ("kites", 10), ("Kites", 30)]
-    deals = [made_up.deal(n, productline=line, quantityordered=size, priceeach=90) for n, (line, size) in enumerate(past)]
+    past = [(1, "Sleds", 10), (2, "Sleds", 30), (3, "kites", 10), (4, "Kites", 30)]
+    deals = [made_up.deal(n, productline=line, quantityordered=size, priceeach=90) for n, line, size in past]
     known = {"quantityordered": 45, "msrp": 103, "priceeach": math.inf, "month_id": 4, "asked_discount": 70}
     lines = [" kites\t", "Sleds", "Kites", "Yachts", None]
     contexts = [{"context_id": number, "productline": line, **known} for number, line in enumerate(lines)]
@@ -108,4 +114,5 @@ def test_batch_gradients_of_a_model_without_opinion(result):
     deals = deals_with("status", ["Shipped"] * 64) + [made_up.deal(99, status="Cancelled", productline="Sleds")]
     # Every chance is 1/3. A won deal of 20 kites gives (1/3, -40/3, 0, 0), the lost sleds (-2/3, 20/3, 1/3, 0).
     won, lost = 1601**0.5 / 3, 405**0.5 / 3
-    assert result("batch_gradient_norms", deals=deals, model_terms=terms) == about([(0, 64, 64 * won, won), (1, 1, lost, lost)])
+    expected = [(0, 64, 64 * won, won), (1, 1, lost, lost)]
+    assert result("batch_gradient_norms", deals=deals, model_terms=terms) == about(expected)
