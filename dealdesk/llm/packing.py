@@ -27,7 +27,7 @@ CAPACITY = 2048
 END_ID = 1
 PIECES_PER_SHARD = 12_000
 
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _SEQUENCE_BITS = 24
 
 

@@ -1,33 +1,45 @@
-"""Token ids for whole batches of texts.
+"""Token ids for whole batches of texts: those of the ``tokenizers`` library, at a fraction of its cost.
 
 A byte-level BPE tokenizer never joins across the space in front of a word, and a batch holds far fewer distinct
-words than words. Each distinct word is therefore tokenized once and its ids are copied to every place where it
-occurs. The ids are those of tokenizing each text by itself, at a fifth of the cost.
+words than words. Each distinct word is therefore tokenized once, by ``tiktoken`` with the same vocabulary, and its
+ids are copied to every place where it occurs. Any other kind of tokenizer is applied text by text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, pairwise
+import json
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 _WORDS_PER_STRING = 200
-_STRINGS_PER_CALL = 64
+# tiktoken slows down on very long words and can run out of stack, so longer strings go to the other library.
+_LONGEST_QUICK_STRING = 8192
+
+# How byte-level tokenizers split a text, and the bytes that stand for themselves in their vocabularies.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - _PRINTABLE_BYTES), 256))
 
 # First bytes of UTF-8 characters, none of which is white space.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    added = tokenizer.get_added_tokens_decoder().values()
-    spanning = any(one.lstrip or one.rstrip or " " in one.content or not one.content.isascii() for one in added)
-    return plain and tokenizer.normalizer is None and not spanning
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether the tokenizer only splits by the usual pattern and then merges bytes in the order of its ids."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if definition["normalizer"] or splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [splitter["add_prefix_space"], not splitter.get("use_regex", True)]
+    for added in definition["added_tokens"]:
+        extras += [added["lstrip"], added["rstrip"], added["single_word"], " " in added["content"]]
+    merged_ids = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model["merges"]]
+    return not any(extras) and all(earlier < later for earlier, later in pairwise([-1, *merged_ids]))
 
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,18 +61,19 @@ class BatchTokenizer:
     """A tokenizer of the ``tokenizers`` library, given as JSON, that adds no special tokens, padding or truncation."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = _splits_at_words(self._tokenizer)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._definition, self._general, self._quick = definition, None, None
+        if _is_plain_byte_bpe(parsed := json.loads(definition)):
+            added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+            ordinary = ((token, rank) for token, rank in parsed["model"]["vocab"].items() if token not in added)
+            ranks = {token.translate(_OTHER_BYTES).encode("latin-1"): rank for token, rank in ordinary}
+            self._quick = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+            every = ranks | {token.encode(): rank for token, rank in added.items()}
+            self._token_bytes = np.bincount(list(every.values()), list(map(len, every))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. The texts must be valid UTF-8 and not null."""
-        if not self._by_word:
-            return (np.array(ids, np.uint32) for ids in self._encode_each(texts.to_pylist()))
+        if not self._quick:
+            return (self._encode_generally(text.as_py()) for text in texts)
         data, offsets = _buffers(texts.cast(pa.large_binary()))
         marks = _word_starts(data, offsets)
         marks[offsets] = True
@@ -76,11 +89,18 @@ class BatchTokenizer:
         data, offsets = _buffers(words)
         starts_string = ~_word_starts(data, offsets)[offsets]
         starts_string[::_WORDS_PER_STRING] = True
-        strings = [str(data[start:end], "utf-8") for start, end in pairwise(offsets[starts_string])]
-        ids = np.fromiter(chain.from_iterable(self._encode_each(strings)), np.uint32)
+        strings = (str(data[start:end], "utf-8") for start, end in pairwise(offsets[starts_string]))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._encode_string, strings)])
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
 
-    def _encode_each(self, strings: Sequence[str]) -> Iterator[list[int]]:
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL]
-            yield from (encoded.ids for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    def _encode_string(self, text: str) -> np.ndarray:
+        if len(text) > _LONGEST_QUICK_STRING:
+            return self._encode_generally(text)
+        return self._quick.encode_to_numpy(text, allowed_special="all")
+
+    def _encode_generally(self, text: str) -> np.ndarray:
+        if not self._general:
+            self._general = Tokenizer.from_str(self._definition)
+            self._general.no_padding()
+            self._general.no_truncation()
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
