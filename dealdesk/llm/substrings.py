@@ -22,8 +22,7 @@ from dealdesk.llm.frames import per_row, text_of, unused_name, with_fields
 from dealdesk.session import materialize
 
 RADIUS = 20
-MAX_CHUNK_BYTES = 256
-MIN_PASSAGE_BYTES = 80
+MIN_PASSAGE_BYTES = 112
 
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _SALTS = 64
@@ -40,16 +39,16 @@ def gear_hashes(text: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_ends(text: bytes, radius: int = RADIUS, max_bytes: int = MAX_CHUNK_BYTES) -> list[int]:
+def chunk_ends(text: bytes, radius: int = RADIUS) -> list[int]:
     """Where the chunks end: after each byte whose gear hash is the lowest within ``radius`` bytes on both sides.
 
     Chunks average ``2 * radius + 1`` bytes. Unlike a bit mask with a minimum size, this rule does not depend on the
-    previous cut, so a copy agrees with its source from its first cut on. Where no hash stands out, as in a run of
-    one character, a chunk ends after ``max_bytes``.
+    previous cut, so a copy agrees with its source from its first cut on. A chunk that would pass ``5 * radius``
+    bytes, as in a text that repeats one word, ends at its first lowest hash beyond the radius.
     """
-    cuts = []
+    cuts, longest = [], 5 * radius
+    hashes = lowest = gear_hashes(text)
     if len(text) > 2 * radius:
-        hashes = lowest = gear_hashes(text)
         width = 1
         while step := min(width, radius - width):
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
@@ -58,8 +57,9 @@ def chunk_ends(text: bytes, radius: int = RADIUS, max_bytes: int = MAX_CHUNK_BYT
         cuts = (np.flatnonzero(stands_out) + radius + 1).tolist()
     ends = []
     for start, end in pairwise([0, *cuts, len(text)] if text else []):
-        if end - start > max_bytes:
-            ends.extend(range(start + max_bytes, end, max_bytes))
+        while end - start > longest:
+            start += radius + int(hashes[start + radius : start + longest].argmin()) + 1
+            ends.append(start)
         ends.append(end)
     return ends
 
@@ -137,8 +137,8 @@ def remove_repeated_passages(
 
     A passage is a run of repeated chunks of at least ``min_passage_bytes``, so common phrases stay. The chunks at
     the rim of a copy take in its surroundings and stay too, about 50 bytes at each end; with the defaults, copies of
-    50 words or more are found. All rows and columns are returned, with the new ``text``, ``removed_chars`` and
-    ``removed_spans`` (code points of the old text, end exclusive), which replace columns of the same names.
+    270 bytes, some 50 words, are found. All rows and columns are returned, with the new ``text``, ``removed_chars``
+    and ``removed_spans`` (code points of the old text, end exclusive), which replace columns of the same names.
 
     Repeats within one id do not count, so repeated rows get the same result. Rows with a null id, and null or empty
     texts, stay as they are and own nothing. An empty table gives an empty result.

@@ -16,15 +16,22 @@ def chunks(text):
 
 @given(st.binary(max_size=300) | st.text("ab", max_size=300).map(str.encode), st.integers(1, 12))
 def test_cuts_are_local_minima_of_the_rolling_hash(text, radius):
-    hashes, ends = [0], []
+    hashes, ends = [0], [0]
     for byte in text:
         hashes.append((2 * hashes[-1] + int(substrings._GEAR[byte])) % 2**16)
     for end in range(1, len(text) + 1):
         inside = radius < end <= len(text) - radius
         lowest = inside and min(hashes[end - radius : end]) > hashes[end] <= min(hashes[end + 1 : end + radius + 1])
-        if lowest or end == len(text) or end - (ends[-1] if ends else 0) == 40:
+        if lowest or end == len(text):
+            while end - ends[-1] > 5 * radius:
+                ends.append(min(range(ends[-1] + radius + 1, ends[-1] + 5 * radius + 1), key=hashes.__getitem__))
             ends.append(end)
-    assert chunk_ends(text, radius, max_bytes=40) == ends
+    assert chunk_ends(text, radius) == ends[1:]
+
+
+def test_a_repeated_word_gives_the_same_chunks_at_any_shift():
+    run = b"again " * 60
+    assert all(set(chunks(run)[1:-1]) <= set(chunks(b"x" * shift + run)) for shift in range(12))
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -59,7 +66,8 @@ def test_whole_copies_go_even_without_spaces(spark):
 
 def test_odd_rows(spark):
     rows = [*odd_documents(), (None, prose(2)), (7, prose(8) * 3)]
-    docs = with_clashes(documents(spark, [*rows, (8, prose(2)), (8, prose(11))]), "repeats", "identity", "removed_chars")
+    docs = documents(spark, [*rows, (8, prose(2)), (8, prose(11))])
+    docs = with_clashes(docs, "repeats", "identity", "removed_chars")
     found = remove_repeated_passages(docs)
     assert found.columns == [*docs.columns, "removed_spans"]
     assert rows_of(found.select("doc_id", "text")) == sorted([*rows, (8, ""), (8, prose(11))], key=repr)
