@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealdesk.llm import decontamination, html_text, packing, pii, quality, simhash, substrings, urls
+from dealdesk.llm import chat, decontamination, html_text, packing, pii, quality, simhash, spotsigs, substrings, urls
 from dealdesk.llm.boosting import Forest
 from dealdesk.operators.sizing import spread
 
@@ -63,6 +63,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similar_pairs(spark: SparkSession, data_dir: str, threshold: float = spotsigs.THRESHOLD) -> DataFrame:
+    """Link documents by their SpotSigs: each to the first with the same fingerprint, and those to all similar ones."""
+    members, links = spotsigs.similar_documents(_documents(spark, data_dir), threshold)
+    return links.union(members.where("class_id < doc_id").select("class_id", "doc_id", F.lit(1.0)))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the conversations of the log ``chat_events`` and render them with their loss masks."""
+    return chat.format_chats(read_corpus(spark, data_dir, "chat_events"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every document the words and the items that it shares with the benchmark, and say where."""
     found = decontamination.find_contamination(_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))

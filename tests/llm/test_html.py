@@ -25,7 +25,10 @@ CASES = {
     "visibility comes back": ('<p style="visibility:hidden">no <b style="visibility: visible">a</b></p>', "a"),
     "dialogs": ("<dialog>no</dialog><dialog open>a</dialog>", "a"),
     "preformatted": ("<p>a<pre>\n  x  y\n\n <b>z</b></pre>b  c", "a\n\n  x  y\n\n z\n\nb c"),
-    "nested lists": ("<ul><li>a<br>b<ol start=9><li>c<li>d<li value=3>e</ol><li>f</ul>", "* a\n  b\n  9. c\n  10. d\n  3. e\n* f"),
+    "nested lists": (
+        "<ul><li>a<br>b<ol start=9><li>c<li>d<li value=3>e</ol><li>f</ul>",
+        "* a\n  b\n  9. c\n  10. d\n  3. e\n* f",
+    ),
     "quotes and definitions": ("<blockquote>a<br>b</blockquote><dl><dt>c<dd>d<dt>e</dl>", "  a\n  b\n\nc\n  d\ne"),
     "implied rows and cells": ("<table><td>Name<th>n<tr><td>Ox<td>100</table>", "Name  n\nOx    100"),
     "caption and stray text": ("<table><caption>C<tr><td>a</td></tr>x</table>y", "C\nx\na\n\ny"),

@@ -18,8 +18,9 @@ from dealdesk.llm.packing import assemble_sequences, closest_fill, minimum_slack
 from dealdesk.llm.tokens import BatchTokenizer
 from tests.llm.corpora import documents, odd_documents, prose, rows_of, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "a", "'s", "'", "É", "漢", "😀", "12", "—"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, " the", "<|endoftext|>"])).map("".join)
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\u3000", "\x85", "\x1c"]
+WORDS = ["a", "'s", "'", "É", "漢", "😀", "12", "—", " the", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(SPACES + WORDS)).map("".join)
 
 
 @pytest.fixture(scope="module")

@@ -94,8 +94,8 @@ def test_words_nearby_move_the_score(spark):
 
 def test_long_runs_and_many_spans_take_linear_time(spark):
     many = "é a@b.cd " * 50_000
-    texts = ["1" * 500_000, "1 " * 200_000, "a" * 500_000 + " @", "a@" + "b." * 200_000 + "c", "+1" + "(" * 300_000, many]
-    assert [len(spans) for spans in spans_of(spark, texts)] == [0, 0, 0, 1, 0, 50_000]
+    texts = ["1" * 500_000, "1 " * 200_000, "a" * 500_000 + " @", "a@" + "b." * 200_000 + "c", "+1" + "(" * 300_000]
+    assert [len(spans) for spans in spans_of(spark, [*texts, many])] == [0, 0, 0, 1, 0, 50_000]
     assert redact_pii(documents(spark, [(1, many)])).first().text == "é <EMAIL> " * 50_000
 
 

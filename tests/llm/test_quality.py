@@ -52,7 +52,8 @@ def test_a_stump_takes_the_best_of_all_splits():
         return (truth[rows] - chance).sum() / (rows.sum() * chance * (1 - chance) + 1)
 
     def gain(feature, cut):
-        return sum(step(rows) * (truth[rows] - chance).sum() for rows in (values[:, feature] < cut, values[:, feature] > cut))
+        left = values[:, feature] < cut
+        return sum(step(rows) * (truth[rows] - chance).sum() for rows in (left, ~left))
 
     feature, cut = max(((f, c + 0.5) for f in range(3) for c in range(7)), key=lambda split: gain(*split))
     assert (forest.features[0, 0], forest.thresholds[0, 0]) == (feature, cut)

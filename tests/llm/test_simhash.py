@@ -73,8 +73,8 @@ def test_links_connect_what_all_near_pairs_connect(spark, tile_rows):
 
 def test_components_of_chains_and_hubs_across_many_shards(spark):
     nodes = random.Random(2).sample(range(-1000, 1000), 260)
-    edges = [*zip(nodes[:60], nodes[1:61]), *((nodes[61], leaf) for leaf in nodes[62:200]), *zip(nodes[200::2], nodes[201::2])]
-    edges += [(nodes[0], nodes[0]), edges[3]]
+    edges = [*zip(nodes[:60], nodes[1:61]), *((nodes[61], leaf) for leaf in nodes[62:200])]
+    edges += [*zip(nodes[200::2], nodes[201::2]), (nodes[0], nodes[0]), edges[3]]
     found = connected_components(local_table(spark, edges, "src bigint, dst bigint"), edges_per_shard=40)
     assert rows_of(found) == sorted(plain_roots(nodes, edges).items(), key=repr)
 
