@@ -54,7 +54,8 @@ def product_line_curve(spark: SparkSession, data_dir: str, productline: str | No
     """Price one product line, by default the one with the most deals: its median deal at discounts of 0 to 40%."""
     deals = features.complete_deals(read_table(spark, data_dir, "deals"))
     typical = median_deals(filter_segment(deals, productline or largest_segment(deals)))
-    return discounts.discount_curve(typical, _close_model(spark, data_dir), "productline").drop("grid_no")
+    curve = discounts.discount_curve(typical, _close_model(spark, data_dir), "productline")
+    return curve.withColumn("discount", F.col("discount").cast("int")).drop("grid_no")
 
 
 def typical_deal_advice(spark: SparkSession, data_dir: str, productline: str | None = None) -> DataFrame:
