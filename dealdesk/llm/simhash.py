@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.llm import golay
@@ -24,10 +24,11 @@ from dealdesk.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-TILE_ROWS = 1024
+BUCKET_ROWS = 8192
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_MEMBERS_AT_ONCE = 1 << 18
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -54,43 +55,52 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "fingerprint": fingerprints[owners]})
 
 
+def _join_buckets(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
+    """Join each bucket with itself on bit distance. Only a spanning forest of the matches is returned."""
+    members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
+    bucket_end = np.repeat(np.cumsum(sizes), sizes)
+    nodes, node_of = np.unique(members, return_inverse=True)
+    roots, left = np.arange(len(nodes)), np.arange(len(members))
+    for gap in range(1, sizes.max()):
+        left = left[left + gap < bucket_end[left]]
+        near = left[np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64)) <= max_distance]
+        roots = unite(roots, node_of[near], node_of[near + gap])
+    linked = nodes[roots] != nodes
+    return pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
+
+
 def _verified_links(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Join each tile with itself on bit distance. Only a spanning forest of the matches leaves the task."""
     for batch in batches:
-        members = batch["members"].flatten().to_numpy()
-        sizes = batch["members"].value_lengths().to_numpy()
-        tile_end = np.repeat(np.cumsum(sizes), sizes)
-        nodes, node_of = np.unique(members, return_inverse=True)
-        roots, left = np.arange(len(nodes)), np.arange(len(members))
-        for gap in range(1, sizes.max(initial=0)):
-            left = left[left + gap < tile_end[left]]
-            near = left[np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64)) <= max_distance]
-            roots = unite(roots, node_of[near], node_of[near + gap])
-        linked = nodes[roots] != nodes
-        yield pa.record_batch({"src": nodes[linked], "dst": nodes[roots[linked]]})
-
-
-def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
+        portion = np.cumsum(batch["members"].value_lengths()) // _MEMBERS_AT_ONCE
+        for first, end in pairwise([*np.unique(portion, return_index=True)[1], len(portion)]):
+            yield _join_buckets(batch["members"][first:end], max_distance)
+
+
+def _masks(max_distance: int) -> Column:
+    """Every way to blank out that many of a fingerprint's 16 hexadecimal digits."""
+    blanks = [sum(0xF << 4 * digit for digit in digits) for digits in combinations(range(16), max_distance)]
+    return F.expr(f"array({', '.join(f'{mask}L' for mask in ~np.array(blanks, np.uint64).view(np.int64))})")
+
+
+def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Edges (``src``, ``dst``) with the same components as all pairs of distinct fingerprints within the distance.
 
-    A key with more than ``tile_rows`` fingerprints is cut into blocks of about that size, and every two blocks meet
-    in a tile of their own. No task holds more than a tile, and no pair is skipped.
+    A huge group of near copies crowds some Golay keys with more than ``bucket_rows`` fingerprints. Those are keyed
+    again, once for each way to blank out three hexadecimal digits. Every near pair still shares a key, but no more
+    than 4,096 fingerprints can, so the work stays linear in the size of the group and no link is lost.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The keys find every pair only up to a distance of {golay.MAX_DISTANCE}")
     keyed = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key int, fingerprint bigint")
-    crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    tiles = (
-        join_lookup(keyed, materialize(crowded), ["key"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("key", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
-    )
-    return tiles.mapInArrow(partial(_verified_links, max_distance=max_distance), "src bigint, dst bigint")
+    crowded = materialize(keyed.groupBy("key").count().where(F.col("count") > bucket_rows).select("key"))
+    if not crowded.isEmpty():
+        dense = join_lookup(keyed, crowded, ["key"], "semi").select("fingerprint").distinct()
+        masked = dense.withColumn("mask", F.explode(_masks(max_distance)))
+        finer = masked.selectExpr("xxhash64(mask, fingerprint & mask) AS key", "fingerprint")
+        keyed = join_lookup(keyed, crowded, ["key"], "anti").unionByName(finer)
+    buckets = keyed.groupBy("key").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    verify = partial(_verified_links, max_distance=max_distance)
+    return buckets.select("members").mapInArrow(verify, "src bigint, dst bigint")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

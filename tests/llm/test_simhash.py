@@ -60,14 +60,14 @@ def test_unrelated_values_seldom_share_a_key():
     assert len(keys) - len(np.unique(keys)) < 1e-6 * 20_000**2 / 2
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 7])
-def test_links_connect_what_all_near_pairs_connect(spark, tile_rows):
+@pytest.mark.parametrize("bucket_rows", [8192, 7, 1])
+def test_links_connect_what_all_near_pairs_connect(spark, bucket_rows):
     rng, prints = random.Random(1), set()
     for size, noise in [(300, 6), (40, 3), *[(3, 4)] * 100]:
         centre = rng.getrandbits(64)
         flips = (rng.sample(range(64), rng.randint(0, noise)) for _ in range(size))
         prints |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
-    links = near_links(local_table(spark, [(p,) for p in prints], "fingerprint bigint"), tile_rows=tile_rows).collect()
+    links = near_links(local_table(spark, zip(prints), "fingerprint bigint"), bucket_rows=bucket_rows).collect()
     assert plain_roots(prints, links) == plain_roots(prints, near_pairs(prints))
 
 
