@@ -81,16 +81,18 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = BatchTokenizer(definition.value)
     for docs in (part for batch in batches for part in _slices(batch)):
-        pieces, copies = [], Counter()
-        for doc_id, ids in zip(docs["doc_id"].to_pylist(), tokenizer.encode(docs["text"]), strict=True):
+        doc_ids, row_numbers = docs["doc_id"].to_pylist(), docs["row_no"].to_pylist()
+        uses, pieces = Counter(doc_ids), []
+        for doc_id, row_no, ids in zip(doc_ids, row_numbers, tokenizer.encode(docs["text"]), strict=True):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-            copies[doc_id] += 1
+            # A row that is repeated again and again would otherwise fill a single shard.
+            salt = row_no if uses[doc_id] > 1 else 0
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
-                pieces.append((doc_id, copies[doc_id], start, len(piece), len(ids), piece.tobytes()))
+                pieces.append((doc_id, salt, start, len(piece), len(ids), piece.tobytes()))
         *numbers, payloads = zip(*pieces)
         columns = [pa.array(column, pa.int64()) for column in numbers] + [pa.array(payloads, pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "copy", "start", "length", "doc_tokens", "ids"])
+        yield pa.record_batch(columns, ["doc_id", "salt", "start", "length", "doc_tokens", "ids"])
 
 
 def _place(shard: pa.Table, capacity: int) -> pa.Table:
@@ -135,10 +137,10 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
     pieces = (
-        docs.mapInArrow(cut, "doc_id long, copy long, start long, length long, doc_tokens long, ids binary")
+        docs.withColumn("row_no", F.monotonically_increasing_id())
+        .mapInArrow(cut, "doc_id long, salt long, start long, length long, doc_tokens long, ids binary")
         .withColumn("ids_crc32", F.crc32("ids"))
-        # Numbering the copies of an id spreads even a row that is repeated millions of times.
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy", "start", "ids_crc32"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "salt", "start", "ids_crc32"), F.lit(shards)))
         .select("shard", "doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["ids"] if with_ids else []))
     )
     placed = pieces.drop("shard").schema.add("sequence_id", "long").add("offset", "long")
