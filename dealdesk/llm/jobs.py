@@ -45,15 +45,14 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def _quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Forest:
-    return quality.fit_quality(docs, read_corpus(spark, data_dir, "labels").where(~_held_out()))
+def _quality_model(spark: SparkSession, data_dir: str) -> Forest:
+    return quality.fit_quality(_documents(spark, data_dir), read_corpus(spark, data_dir, "labels").where(~_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality. The labels of the ``held_out`` fifth are never learnt, so they can judge it."""
-    docs = _documents(spark, data_dir)
-    score = quality.quality_score(_quality_model(spark, docs, data_dir))
-    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    score = quality.quality_score(_quality_model(spark, data_dir))
+    scored = _documents(spark, data_dir).select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
@@ -129,9 +128,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. If none of them is labelled, all stay."""
-    docs = spread(docs)
-    return quality.keep_good(docs, _quality_model(spark, docs, data_dir))
+    """Drop what a classifier, learnt from the folder's labelled documents, rejects. Without labels, all stay."""
+    return quality.keep_good(spread(docs), _quality_model(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
