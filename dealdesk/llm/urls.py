@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealdesk.llm.frames import salted_join, text_of, unused_name
-from dealdesk.operators.sizing import join_lookup
 from dealdesk.session import materialize
 
 ORDER = 5
 HOLD_OUT_ONE_IN = 5
+MOST_BROADCAST_GRAMS = 500_000
 VERDICTS = ALLOW, BLOCK = "allow", "block"
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,6 +75,17 @@ def _suffixes(order: int) -> Column:
     return F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(1, order + 1))))
 
 
+def _look_up(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join facts to a stored table of grams, in which ``uses`` is at least the number of a gram's facts.
+
+    Fewer than ``MOST_BROADCAST_GRAMS`` grams can each have more than one in that many of all uses. Those are
+    broadcast, so most facts never move, and no key among the facts that are shuffled is hot.
+    """
+    is_frequent = F.col("uses") > (table.agg(F.sum("uses")).first()[0] or 0) / MOST_BROADCAST_GRAMS
+    frequent, rare = F.broadcast(table.where(is_frequent)), table.where(~is_frequent)
+    return facts.join(frequent, key).unionByName(facts.join(frequent, key, "anti").join(rare, key))
+
+
 def _gram_weights(grams: DataFrame, order: int) -> DataFrame:
     """For each distinct gram, ln P(last character | the others) under the rejected model minus the accepted one.
 
@@ -82,9 +93,9 @@ def _gram_weights(grams: DataFrame, order: int) -> DataFrame:
     the probability under the context without its first character. An unseen context leaves that unchanged, so each
     prediction uses the longest context that the data supports.
     """
-    counts = grams.groupBy("gram").agg(*(F.count_if(F.col("teaches") == model).alias(model) for model in VERDICTS))
-    counts = counts.withColumn("suffix", _suffixes(order))
-    counts = counts.groupBy("suffix").agg(*(F.sum(model).alias(model) for model in VERDICTS))
+    taught = [F.count_if(F.col("teaches") == model).alias(model) for model in VERDICTS]
+    counts = grams.groupBy("gram").agg(*taught, F.count("*").alias("uses")).withColumn("suffix", _suffixes(order))
+    counts = counts.groupBy("suffix").agg(*(F.sum(name).alias(name) for name in (*VERDICTS, "uses")))
     # A context has at most one row per character of the alphabet, which bounds the window.
     context = Window.partitionBy(F.left("suffix", F.length("suffix") - 1))
     terms = {}
@@ -93,7 +104,7 @@ def _gram_weights(grams: DataFrame, order: int) -> DataFrame:
         mass = F.sum(model).over(context) + followers
         terms[f"{model}_own"] = F.coalesce(F.try_divide(model, mass), F.lit(0.0))
         terms[f"{model}_backoff"] = F.coalesce(F.try_divide(followers, mass), F.lit(1.0))
-    smoothed = materialize(counts.withColumns(terms).select("suffix", *terms))
+    smoothed = materialize(counts.withColumns(terms).select("suffix", "uses", *terms))
 
     def log_probability(model: str) -> Column:
         probability = F.lit(_UNSEEN_CHARACTER)
@@ -104,8 +115,9 @@ def _gram_weights(grams: DataFrame, order: int) -> DataFrame:
         return F.log(probability)
 
     longest = smoothed.where(F.length("suffix") == order).select(F.col("suffix").alias("gram"))
-    chains = join_lookup(longest.withColumn("suffix", _suffixes(order)), smoothed, ["suffix"], "inner")
-    return materialize(chains.groupBy("gram").agg((log_probability(BLOCK) - log_probability(ALLOW)).alias("weight")))
+    chains = _look_up(longest.withColumn("suffix", _suffixes(order)), smoothed, "suffix")
+    weight = log_probability(BLOCK) - log_probability(ALLOW)
+    return materialize(chains.groupBy("gram").agg(weight.alias("weight"), F.min("uses").alias("uses")))
 
 
 def _calibration(scores: DataFrame) -> tuple[float, float] | None:
@@ -145,7 +157,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = ORDER, bloc
     urls = materialize(urls.withColumns({key: F.unhex(F.md5(url)), "ruled": ruled, "teaches": teaches}))
 
     grams = urls.select(key, "ruled", "teaches", F.explode(_grams(F.col("url"), order)).alias("gram"))
-    weighed = join_lookup(grams, _gram_weights(grams, order), ["gram"], "inner")
+    weighed = _look_up(grams, _gram_weights(grams, order), "gram")
     scores = materialize(weighed.groupBy(key, "ruled", "teaches").agg(F.avg("weight").alias("log_ratio")))
 
     p_block = F.lit(None).cast("double")

@@ -73,10 +73,9 @@ def test_the_longest_fitting_rule_decides(spark):
         assert row.verdict in ("allow", "block") and row.url_key == row.salt == "mine"
 
 
-@pytest.mark.parametrize("sizes", ["as they are", "as_if_large"])
-def test_unruled_urls_follow_those_they_resemble(spark, request, sizes):
-    if sizes == "as_if_large":
-        request.getfixturevalue(sizes)
+@pytest.mark.parametrize("broadcast_grams", [500_000, 300])
+def test_unruled_urls_follow_those_they_resemble(spark, monkeypatch, broadcast_grams):
+    monkeypatch.setattr("dealdesk.llm.urls.MOST_BROADCAST_GRAMS", broadcast_grams)
     good, bad = invented_urls("good.test", False, 150), invented_urls("bad.test", True, 100)
     fine, spam = invented_urls("other.test", False, 50), invented_urls("other.test", True, 50)
     judged = judge_urls(pages(spark, [*good, *bad, *fine, *spam, *[bad[0]] * 200, "http://😀.test/😀"]), RULES)
