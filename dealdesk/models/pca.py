@@ -1,29 +1,58 @@
-"""Principal components of the design matrix, to see whether the outcome classes separate."""
+"""Principal components of the design matrix, to see whether the outcome classes separate.
+
+MLlib's PCA builds the whole covariance matrix, which grows with the square of the categories. Sums per combination
+of categories determine that matrix too, and take one aggregation.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealdesk.operators.encoding import INPUTS, Encoding
-from dealdesk.session import cached
+from dealdesk.functions.randomness import SEED
+from dealdesk.operators.encoding import Encoding
+
+# The axes are sought in a subspace of this size, which this many products with the covariance turn towards them.
+_SUBSPACE, _PRODUCTS = 64, 30
 
 
 def _principal_axes(df: DataFrame, encoding: Encoding, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The mean row, the first ``k`` axes as rows, and their shares of the variance; zeros if nothing varies."""
-    width = len(encoding.names)
-    if not df.isEmpty():
-        with cached(encoding.with_vector(df).select(INPUTS)) as rows:
-            mean, variance = rows.select(Summarizer.metrics("mean", "variance").summary(rows[INPUTS])).first()[0]
-            if variance.toArray().any():
-                fitted = PCA(k=k, inputCol=INPUTS).fit(rows)
-                return mean.toArray(), fitted.pc.toArray().T, fitted.explainedVariance.toArray()
-    return np.zeros(width), np.zeros((k, width)), np.zeros(k)
+    scaled, place = encoding.scaled_sql(), {name: number for number, name in enumerate(encoding.names)}
+    width, n_numbers = len(place), len(scaled)
+    totals = F.array(*[F.expr(f"sum({value})") for value in scaled]).alias("totals")
+    pairs = [sorted([first, second]) for first in scaled for second in scaled]
+    products = F.array(*[F.expr(f"sum(({first}) * ({second}))") for first, second in pairs]).alias("products")
+    groups = df.groupBy(*encoding.vocabularies).agg(F.count("*").alias("n_rows"), totals, products).collect()
+    if len(groups) <= 1 and not any(any(group.products) for group in groups):
+        return np.zeros(width), np.zeros((k, width)), np.zeros(k)
+
+    n_rows = sum(group.n_rows for group in groups)
+    shares = np.array([[group.n_rows] for group in groups]) / n_rows
+    numbers = np.array([group.totals for group in groups]) / n_rows
+    moments = np.sum([group.products for group in groups], axis=0).reshape(n_numbers, n_numbers) / n_rows
+    ones = np.array([[place[f"{column}_{group[column]}"] for group in groups] for column in encoding.vocabularies])
+    mean = np.append(numbers.sum(axis=0), np.zeros(width - n_numbers))
+    for columns in ones:
+        np.add.at(mean, columns, shares[:, 0])
+
+    def times_covariance(vectors: np.ndarray) -> np.ndarray:
+        on_numbers, on_ones = vectors[:n_numbers], vectors[ones].sum(axis=0)
+        result = -np.outer(mean, mean @ vectors)
+        result[:n_numbers] += moments @ on_numbers + numbers.T @ on_ones
+        for columns in ones:
+            np.add.at(result, columns, numbers @ on_numbers + shares * on_ones)
+        return result
+
+    basis = np.random.default_rng(SEED).normal(size=(width, min(width, _SUBSPACE)))
+    for _ in range(_PRODUCTS):
+        basis = np.linalg.qr(times_covariance(basis))[0]
+    variances, directions = np.linalg.eigh(basis.T @ times_covariance(basis))
+    total_variance = np.trace(moments) + len(ones) - mean @ mean
+    return mean, (basis @ directions).T[::-1][:k], variances[::-1][:k].clip(min=0) / total_variance
 
 
 def pca_projection(df: DataFrame, encoding: Encoding, keep: Sequence[str], k: int = 2) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealdesk.models import pca
 from dealdesk.models.base import CLOSE_FEATURES, STATUS_LINEAR_FEATURES, STATUS_NETWORK_FEATURES
