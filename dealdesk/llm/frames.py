@@ -21,7 +21,8 @@ def text_of(column: str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if ids are null or reused. Only rows with the same id and text share a key."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # With nullable fields the key keeps its type when stored, so a join on it needs no cast and no extra shuffle.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
