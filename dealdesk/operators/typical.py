@@ -37,7 +37,7 @@ def typical_row(
     def of_feature(column: str, quantile: str):
         return F.max(F.when(F.col("feature") == column, F.col(quantile)))
 
-    return pin(
+    return (
         spread.unionByName(counts, allowMissingColumns=True)
         .groupBy(*by)
         .agg(
@@ -62,7 +62,7 @@ def largest_segment(deals: DataFrame, by: str = "productline") -> str | None:
 
 def median_deals(deals: DataFrame, by: str = "productline", exact: bool = True) -> DataFrame:
     """Each segment's median deal, for a whole number of items, in its commonest month and year."""
-    typical = typical_row(deals, _AMOUNTS, _CALENDAR, [by], exact=exact)
+    typical = pin(typical_row(deals, _AMOUNTS, _CALENDAR, [by], exact=exact))
     whole = typical.withColumn("quantityordered", F.col("quantityordered").cast("int"))
     return whole.select(by, F.col("n_rows").alias("n_deals"), *_AMOUNTS, *_CALENDAR)
 
