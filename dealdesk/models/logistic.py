@@ -40,6 +40,26 @@ class LogisticFit:
         return LinearStatusModel(unscaled)
 
 
+def _centred(matrix: np.ndarray, counts: Mapping[str, Mapping[str, int]], n_rows: int) -> np.ndarray:
+    """Move what all categories of a column have in common to the intercepts, which are the matrix's last column.
+
+    That changes no training score and lowers the penalty, so the exact minimum has this form. The optimiser stops
+    well short of it, since the penalty is all that pulls that way; yet it decides how an unseen category is scored.
+    """
+    centred, start = matrix.copy(), matrix.shape[1] - 1 - sum(map(len, counts.values()))
+    for seen in counts.values():
+        block, start = slice(start, start + len(seen)), start + len(seen)
+        if sum(seen.values()) == n_rows:
+            common = matrix[:, block].mean(axis=1, keepdims=True)
+            centred[:, block] -= common
+            centred[:, -1:] += common
+    return centred - centred.mean(axis=0)
+
+
+def _penalty(matrix: np.ndarray) -> float:
+    return float(np.square(matrix[:, :-1]).sum() / 2)
+
+
 def fit_status_logistic(
     train: DataFrame, key: str, loss_weight: float = LOSS_WEIGHT, max_iterations: int = 1000
 ) -> LogisticFit:
@@ -67,5 +87,7 @@ def fit_status_logistic(
             maxIter=max_iterations,
         ).fit(encoding.with_vector(rows).select(INPUTS, label.alias("label")))
     matrix = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
-    weights = {class_id: dict(zip(names, row)) for class_id, row in zip(sizes, matrix.tolist())}
-    return LogisticFit(encoding, weights, objective=fitted.summary.objectiveHistory[-1] * divisor)
+    centred = _centred(matrix, counts, sum(sizes.values()))
+    weights = {class_id: dict(zip(names, row)) for class_id, row in zip(sizes, centred.tolist())}
+    objective = fitted.summary.objectiveHistory[-1] * divisor - _penalty(matrix) + _penalty(centred)
+    return LogisticFit(encoding, weights, objective)
