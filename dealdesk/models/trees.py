@@ -14,6 +14,8 @@ from dealdesk.operators.encoding import fit_vocabularies
 from dealdesk.session import shared_folder
 
 TREES = 100
+DEPTH = 3
+LEARNING_RATE = 0.1
 
 # Every level of every tree is a Spark job, so small shards would mostly add scheduling time.
 _SHARD_ROWS = (10_000, 2_000_000)
@@ -49,7 +51,12 @@ class BoostedTrees(OutcomeModel):
 
 
 def fit_close_trees(
-    train: DataFrame, key: str, trees: int = TREES, depth: int = 3, learning_rate: float = 0.1, seed: int = SEED
+    train: DataFrame,
+    key: str,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    learning_rate: float = LEARNING_RATE,
+    seed: int = SEED,
 ) -> BoostedTrees:
     """Fit the trees on unscaled numbers and product-line indicators. An unseen product line sets no indicator."""
     # MLlib cuts the lineage of its running predictions only if there is a checkpoint folder.

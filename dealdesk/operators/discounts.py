@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.functions.literals import double_sql, name_sql
-from dealdesk.functions.numeric import is_finite
+from dealdesk.functions.numeric import finite_or_null, is_finite
 from dealdesk.functions.pricing import expected_revenue
 from dealdesk.functions.probability import sigmoid
 from dealdesk.models.base import OutcomeModel
@@ -40,10 +40,15 @@ def with_grid(contexts: DataFrame, defaults: Mapping[str, float] = DEFAULT_GRID)
     )
 
 
+def _is_complete() -> Column:
+    """Whether a request has everything that a close model needs; false or null if it does not."""
+    return reduce(operator.and_, map(is_filled, ESSENTIAL_FIELDS), is_finite(F.col("quantityordered")))
+
+
 def check_requests(requests: DataFrame) -> DataFrame:
     """Prepare quote requests as contexts, and add the ``reason`` why one cannot be answered, if any."""
     lowest, highest, step = map(F.col, DEFAULT_GRID)
-    is_complete = reduce(operator.and_, map(is_filled, ESSENTIAL_FIELDS), is_finite(F.col("quantityordered")))
+    is_complete = _is_complete()
     has_range = (lowest >= -WIDEST_DISCOUNT) & (lowest <= highest) & (highest <= WIDEST_DISCOUNT)
     has_grid = has_range & is_finite(step) & (step >= FINEST_STEP)
     reason = F.when(is_complete & has_grid, None).when(is_complete, "bad_grid").otherwise("incomplete")
@@ -139,6 +144,28 @@ def answer_requests(requests: DataFrame, model: LinearCloseModel, key: str) -> D
     return recommend_discount(checked.withColumns(if_valid(DEFAULT_GRID)), model, key).withColumns(if_valid(ADVICE))
 
 
+def judge_asked_discounts(requests: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
+    """What each request is worth at the ``discount`` it asks for, which is not clipped, or 0 if it is not finite.
+
+    Returns ``key``, ``is_valid``, ``discount``, ``list_revenue``, ``p_close`` and ``expected_revenue``; the last
+    three are null for an incomplete request. Grids are ignored, and nothing is shuffled.
+    """
+    asked, is_valid = F.coalesce(finite_or_null(F.col("asked_discount")), F.lit(0.0)), F.col("is_valid")
+    checked = strip_text(requests, ["productline"]).withColumns(
+        {"is_valid": F.coalesce(_is_complete(), F.lit(False)), "discount": asked, DISCOUNT: asked}
+    )
+    # Models refuse missing numbers, so an incomplete request is scored on zeros and its score is discarded.
+    numbers = {name: F.when(is_valid, F.col(name)).otherwise(0) for name in model.features.numeric}
+    quotes = model.transform(checked.withColumns(numbers)).select(
+        key,
+        "is_valid",
+        "discount",
+        F.when(is_valid, F.expr("priceeach * quantityordered")).alias("list_revenue"),
+        F.when(is_valid, F.col("p_close")).alias("p_close"),
+    )
+    return quotes.withColumn("expected_revenue", expected_revenue(*map(F.col, ["list_revenue", "discount", "p_close"])))
+
+
 def discount_curve(contexts: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
     """A row for each context and grid point: ``grid_no``, ``discount``, ``p_close`` and what the offer is worth.
 

@@ -16,6 +16,9 @@ from dealdesk.operators.sizing import attach_summary, join_lookup, pin
 # Whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 
+# A statistic nearer to 0 than this is rounding noise, such as the sine of June.
+_NOISE = 1e-9
+
 
 def _extents(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per feature: ``least``, ``most``, and the ``mean`` and ``deviation`` that standardise it."""
@@ -120,18 +123,20 @@ def describe_on_both_scales(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`describe_numeric` with two rows per ``feature``, whose ``scale_name`` is 'raw' or 'scaled'.
 
     Standardising keeps the order of values, so the scaled row follows from the raw one without a second pass.
+    Rounding noise is given as 0, and a column without values has no rows.
     """
     is_scaled, n_values = F.col("scale_name") == "scaled", F.col("n_values")
     deviation = F.col("std_value") * F.sqrt((n_values - 1) / n_values)
     varies = F.col("min_value") < F.col("max_value")
 
     def rescaled(name: str, origin: Column) -> Column:
-        value = F.col(name)
-        return F.when(~is_scaled, value).when(varies, F.try_divide(value - origin, deviation)).otherwise(value - value)
+        raw = F.col(name)
+        value = F.when(~is_scaled, raw).when(varies, F.try_divide(raw - origin, deviation)).otherwise(raw - raw)
+        return F.when(F.abs(value) < _NOISE, 0.0).otherwise(value)
 
     mean = F.col("mean_value")
     places = {name: rescaled(name, mean) for name in ("mean_value", "min_value", *QUARTILES, "max_value")}
-    summary = describe_numeric(df, columns)
+    summary = describe_numeric(df, columns).where("n_values > 0")
     scale_name = F.explode(F.lit(["raw", "scaled"])).alias("scale_name")
     both = summary.select(F.col("column_name").alias("feature"), scale_name, *summary.columns[1:])
     return both.withColumns({**places, "std_value": rescaled("std_value", F.lit(0))})

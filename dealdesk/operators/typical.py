@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealdesk.functions.numeric import add_up, finite_or_null
 from dealdesk.operators.profiling import commonest
 from dealdesk.operators.quantiles import quantiles
-from dealdesk.operators.sizing import pin
+from dealdesk.operators.sizing import attach_summary, pin
 
 _AMOUNTS = ("quantityordered", "msrp", "priceeach")
 _CALENDAR = ("month_id", "year_id")
+DEAL_FIELDS = (*_AMOUNTS, *_CALENDAR)
 
 
 def typical_row(
@@ -64,13 +66,36 @@ def median_deals(deals: DataFrame, by: str = "productline", exact: bool = True)
     """Each segment's median deal, for a whole number of items, in its commonest month and year."""
     typical = pin(typical_row(deals, _AMOUNTS, _CALENDAR, [by], exact=exact))
     whole = typical.withColumn("quantityordered", F.col("quantityordered").cast("int"))
-    return whole.select(by, F.col("n_rows").alias("n_deals"), *_AMOUNTS, *_CALENDAR)
+    return whole.select(by, F.col("n_rows").alias("n_deals"), *DEAL_FIELDS)
+
+
+def mean_deals(deals: DataFrame, by: str = "productline") -> DataFrame:
+    """Each segment's mean deal, unrounded, in its commonest month and year. It takes one scan of complete deals."""
+    totals = [F.count("*").alias("count"), *[F.sum(F.col(name).cast("double")).alias(name) for name in _AMOUNTS]]
+    # A deal is counted once for each calendar column, which leaves the means as they are.
+    cells = deals.groupingSets([[by, name] for name in _CALENDAR], by, *_CALENDAR).agg(*totals)
+    return cells.groupBy(by).agg(
+        F.expr(f"sum(count) DIV {len(_CALENDAR)} AS n_deals"),
+        *[(F.sum(name) / F.sum("count")).alias(name) for name in _AMOUNTS],
+        *[commonest(name)[0].alias(name) for name in _CALENDAR],
+    )
 
 
 def segment_contexts(deals: DataFrame, by: str = "productline", exact: bool = True) -> DataFrame:
     """Two deals to price for each segment, told apart by ``center``: its median deal and its mean deal."""
-    medians = median_deals(deals, by, exact)
-    averages = deals.groupBy(by).agg(*[F.avg(name).alias(name) for name in _AMOUNTS])
-    means = averages.join(medians.drop(*_AMOUNTS), by)
+    medians, means = median_deals(deals, by, exact), mean_deals(deals, by)
     both = medians.withColumn("center", F.lit("median")).unionByName(means.withColumn("center", F.lit("mean")))
-    return both.select(by, "center", "n_deals", *_AMOUNTS, *_CALENDAR)
+    return both.select(by, "center", "n_deals", *DEAL_FIELDS)
+
+
+def fill_gaps(requests: DataFrame, typical: DataFrame, by: str = "productline") -> DataFrame:
+    """Fill each null, NaN or infinite field from the segment's ``typical`` deal, and count those in ``n_filled``.
+
+    Zero and negative values are not gaps. A request whose segment has no typical deal stays as it is.
+    """
+    fillers = {name: f"_typical_{name}" for name in DEAL_FIELDS}
+    joined = attach_summary(requests, typical.select(by, *fillers).withColumnsRenamed(fillers), [by])
+    fills = {name: finite_or_null(F.col(name).cast("double")).isNull() & F.isnotnull(fillers[name]) for name in fillers}
+    filled = {name: F.when(fills[name], F.col(filler)).otherwise(F.col(name)) for name, filler in fillers.items()}
+    n_filled = add_up(fill.cast("int") for fill in fills.values()).cast("int")
+    return joined.withColumns({**filled, "n_filled": n_filled}).drop(*fillers.values())

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from dealdesk.models.linear import LinearCloseModel
 from dealdesk.operators import discounts, features
-from dealdesk.operators.cleaning import clean_sales
+from dealdesk.operators.cleaning import clean_sales, strip_text
 from dealdesk.operators.columns import with_row_id
 from dealdesk.operators.sizing import local_table, spread
-from dealdesk.operators.typical import filter_segment, largest_segment, median_deals, segment_contexts
+from dealdesk.operators.typical import (
+    DEAL_FIELDS,
+    fill_gaps,
+    filter_segment,
+    largest_segment,
+    mean_deals,
+    median_deals,
+    segment_contexts,
+)
 from dealdesk.sources.lookups import LOOKUP_TABLES, read_lookups
 from dealdesk.sources.outputs import Outputs
 from dealdesk.sources.tables import fingerprint, read_table
@@ -20,21 +28,41 @@ def _close_model(spark: SparkSession, data_dir: str) -> LinearCloseModel:
     return LinearCloseModel.from_terms(read_table(spark, data_dir, "model_terms"), "close")
 
 
+def _advise(outputs: Outputs, data_dir: str, requests: DataFrame, quarantine: str) -> DataFrame:
+    """Recommend for the requests that can be answered, and store the others in the table ``quarantine``."""
+    model, checked = _close_model(outputs.spark, data_dir), discounts.check_requests(requests)
+    outputs.table(quarantine).replace(checked.where("reason IS NOT NULL"))
+    terms = local_table(outputs.spark, [("close", len(model.weights[1]))], "model_name string, n_terms int")
+    outputs.report(advice_model=terms)
+    return discounts.recommend_discount(checked.where("reason IS NULL"), model, "context_id")
+
+
 def recommend_discounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the discount with the highest expected revenue for every open deal.
 
     Requests that cannot be answered are stored as ``rejected_contexts``, with the reason. The report
     ``advice_model`` counts the model's terms; if there are none, every chance of closing is one half.
     """
-    model, outputs = _close_model(spark, data_dir), Outputs(spark, output_dir)
-    requests = discounts.check_requests(read_table(spark, data_dir, "deal_contexts"))
-    outputs.table("rejected_contexts").replace(requests.where("reason IS NOT NULL"))
-    terms = local_table(spark, [("close", len(model.weights[1]))], "model_name string, n_terms int")
-    outputs.report(advice_model=terms)
-    advice = discounts.recommend_discount(requests.where("reason IS NULL"), model, "context_id")
+    requests = read_table(spark, data_dir, "deal_contexts")
+    advice = _advise(Outputs(spark, output_dir), data_dir, requests, "rejected_contexts")
     return advice.select("context_id", *discounts.ADVICE)
 
 
+def price_line_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, productline: str | None = None
+) -> DataFrame:
+    """Price the open deals of one product line, or of all, taking what they leave open from the line's mean deal.
+
+    So a request that names only its line gets the advice for that mean deal. Requests that still cannot be
+    answered are stored as ``rejected_line_quotes``, with the reason.
+    """
+    deals = filter_segment(features.priced_deals(read_table(spark, data_dir, "deals")), productline)
+    requests = filter_segment(strip_text(read_table(spark, data_dir, "deal_contexts"), ["productline"]), productline)
+    completed = fill_gaps(requests, mean_deals(deals))
+    advice = _advise(Outputs(spark, output_dir), data_dir, completed, "rejected_line_quotes")
+    return advice.select("context_id", "productline", *DEAL_FIELDS, "n_filled", *discounts.ADVICE)
+
+
 def discount_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every open deal's chance of closing and expected revenue at each discount of its grid."""
     contexts = discounts.valid_contexts(spread(read_table(spark, data_dir, "deal_contexts"), "context_id"))

@@ -2,18 +2,21 @@
 
 Encoding, class weights and early stopping see training rows only. Models are stored under ``models/``
 in the output folder, and their holdout reports under ``reports/``. A model is tagged with the files and
-settings it was fitted on; any job that finds it in its output folder loads it instead of fitting again.
+settings it was fitted on, which its ``_origin.json`` spells out; any job that finds it in its output
+folder loads it instead of fitting again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealdesk.functions.randomness import SEED
+from dealdesk.models.backtest import backtest
 from dealdesk.models.base import CLOSE_FEATURES, STATUS_LINEAR_FEATURES, OutcomeModel
 from dealdesk.models.linear import LinearStatusModel
 from dealdesk.models.logistic import LOSS_WEIGHT, fit_status_logistic
@@ -26,7 +29,7 @@ from dealdesk.models.network_training import (
     continue_training,
     fit_network,
 )
-from dealdesk.models.trees import TREES, BoostedTrees, fit_close_trees
+from dealdesk.models.trees import DEPTH, LEARNING_RATE, TREES, BoostedTrees, fit_close_trees
 from dealdesk.operators import discounts, evaluation, scenarios
 from dealdesk.operators.features import complete_deals, labelled_deals, priced_deals
 from dealdesk.operators.ordering import with_rank
@@ -34,9 +37,10 @@ from dealdesk.operators.sampling import stratified_split
 from dealdesk.operators.sizing import join_lookup, local_table, spread
 from dealdesk.operators.training_logs import epoch_summary
 from dealdesk.operators.typical import filter_segment, median_deals
-from dealdesk.session import concurrently, materialize
+from dealdesk.session import concurrently, lasting_path, materialize
+from dealdesk.sources.files import write_json
 from dealdesk.sources.outputs import Outputs
-from dealdesk.sources.tables import fingerprint, read_table
+from dealdesk.sources.tables import fingerprint, read_table, table_path
 
 _KEY = "deal_id"
 _TRAIN, _TEST = "split_name = 'train'", "split_name = 'test'"
@@ -51,8 +55,15 @@ def _publish_scores(outputs: Outputs, name: str, model: OutcomeModel, deals: Dat
 
 def _stored_model(outputs: Outputs, data_dir: str, name: str, settings: object, fit_into: Callable[[str], None]) -> str:
     """The folder of the model for these deals and settings. ``fit_into`` fills a new one only if there is none."""
-    tag = hashlib.sha256(f"{fingerprint(outputs.spark, data_dir, 'deals')} {settings!r}".encode()).hexdigest()[:16]
-    return outputs.model(name).find(tag) or outputs.model(name).publish(fit_into, tag)
+    spark = outputs.spark
+    origin = {"fingerprint": fingerprint(spark, data_dir, "deals"), "settings": repr(settings), "split_seed": SEED}
+    tag = hashlib.sha256(repr(origin).encode()).hexdigest()[:16]
+
+    def write(folder: str) -> None:
+        fit_into(folder)
+        write_json(spark, f"{folder}/_origin.json", {"deals": table_path(spark, data_dir, "deals"), **origin})
+
+    return outputs.model(name).find(tag) or outputs.model(name).publish(write, tag)
 
 
 def _outcome_split(spark: SparkSession, data_dir: str, test_share: float = 0.2) -> DataFrame:
@@ -63,18 +74,29 @@ def _tree_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stratified_split(complete_deals(read_table(spark, data_dir, "deals")), _KEY, "is_closed")
 
 
-def _close_trees(outputs: Outputs, data_dir: str, trees: int) -> tuple[DataFrame, BoostedTrees]:
-    deals = _tree_split(outputs.spark, data_dir)
+def _holdout(deals: DataFrame) -> DataFrame:
+    return deals.where(_TEST).select(*CLOSE_FEATURES.names, CLOSE_FEATURES.label)
+
+
+def _stored_trees(outputs: Outputs, data_dir: str, trees: int, split: DataFrame | None = None) -> str:
+    """The folder of the trees and their ``holdout``. If they are there already, no deal is read."""
+    settings = {"trees": trees, "depth": DEPTH, "learning_rate": LEARNING_RATE}
 
     def fit_into(folder: str) -> None:
-        fit_close_trees(deals.where(_TRAIN), _KEY, trees).save(folder)
+        deals = _tree_split(outputs.spark, data_dir) if split is None else split
+        fit_close_trees(deals.where(_TRAIN), _KEY, **settings).save(folder)
+        _holdout(deals).write.parquet(f"{folder}/holdout")
 
-    return deals, BoostedTrees.load(_stored_model(outputs, data_dir, "close_trees", (CLOSE_FEATURES, trees), fit_into))
+    return _stored_model(outputs, data_dir, "close_trees", (CLOSE_FEATURES, settings), fit_into)
 
 
 def _export_holdout(outputs: Outputs, deals: DataFrame) -> DataFrame:
-    holdout = deals.where(_TEST).select(*CLOSE_FEATURES.names, CLOSE_FEATURES.label)
-    return outputs.csv_table("close_holdout").replace(holdout)
+    return outputs.csv_table("close_holdout").replace(_holdout(deals))
+
+
+def _ranked_importances(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    shares = local_table(spark, model.feature_importances().items(), "feature string, importance double")
+    return with_rank(shares, "importance_rank", F.desc("importance"), "feature")
 
 
 def export_close_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,8 +108,8 @@ def train_close_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
     """Train boosted trees on whether a deal closes, store them and the test deals, and score all deals."""
-    outputs = Outputs(spark, output_dir)
-    deals, model = _close_trees(outputs, data_dir, trees)
+    outputs, deals = Outputs(spark, output_dir), _tree_split(spark, data_dir)
+    model = BoostedTrees.load(_stored_trees(outputs, data_dir, trees, deals))
     _export_holdout(outputs, deals)
     scores = _publish_scores(outputs, "close_trees", model, deals)
     outputs.report(close_trees=evaluation.close_report(scores, ["split_name"]))
@@ -99,10 +121,26 @@ def tree_feature_importances(
 ) -> DataFrame:
     """Train the boosted trees and rank their inputs by share of the split gain."""
     outputs = Outputs(spark, output_dir)
-    _, model = _close_trees(outputs, data_dir, trees)
-    shares = local_table(spark, model.feature_importances().items(), "feature string, importance double")
-    ranked = with_rank(shares, "importance_rank", F.desc("importance"), "feature")
-    return outputs.table("tree_feature_importances").replace(ranked)
+    model = BoostedTrees.load(_stored_trees(outputs, data_dir, trees))
+    return outputs.table("tree_feature_importances").replace(_ranked_importances(spark, model))
+
+
+def saved_model_quotes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+) -> DataFrame:
+    """Judge every open deal's asked discount with the stored trees, which are fitted only if none are current.
+
+    The quotes are stored as ``model_quotes``, and the loaded model's test accuracy and importances are reported.
+    Without an ``output_dir``, all runs on one data folder share a place in the shared folder, and so one fit.
+    """
+    outputs = Outputs(spark, output_dir or lasting_path(spark, f"quotes for {data_dir}"))
+    requests = spread(read_table(spark, data_dir, "deal_contexts"), "context_id")
+    folder = _stored_trees(outputs, data_dir, trees)
+    model = BoostedTrees.load(folder)
+    hits = evaluation.binary_accuracy(F.col(CLOSE_FEATURES.label) == 1, "p_close").alias("accuracy")
+    tested = model.transform(spark.read.parquet(f"{folder}/holdout")).agg(F.count("*").alias("n_test"), hits)
+    outputs.report(quote_model_accuracy=tested, quote_model_importances=_ranked_importances(spark, model))
+    return outputs.table("model_quotes").replace(discounts.judge_asked_discounts(requests, model, "context_id"))
 
 
 def tree_discount_curves(
@@ -114,7 +152,8 @@ def tree_discount_curves(
 ) -> DataFrame:
     """Train the boosted trees and sweep the median deal of each product line, or of the one named, over 0 to 40%."""
     outputs = Outputs(spark, output_dir)
-    deals, model = _close_trees(outputs, data_dir, trees)
+    model = BoostedTrees.load(_stored_trees(outputs, data_dir, trees))
+    deals = complete_deals(read_table(spark, data_dir, "deals"))
     typical = median_deals(filter_segment(deals, productline)).drop("n_deals")
     curves = discounts.discount_curve(typical, model, "productline").selectExpr(
         "productline", "int(discount) AS discount", *typical.columns[1:], "p_close", "expected_profit"
@@ -256,12 +295,18 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "status_class int, feature string, weight double, objective double")
 
 
+def _logistic_space(outputs: Outputs, data_dir: str, axes: Sequence[str]) -> tuple[DataFrame, LinearStatusModel]:
+    """The trained model and the space to explore with it. Without labelled deals, that is empty and none is fitted."""
+    deals = labelled_deals(read_table(outputs.spark, data_dir, "deals"))
+    model = LinearStatusModel({}) if deals.isEmpty() else _status_logistic(outputs, data_dir)[1]
+    return scenarios.feature_space(deals, model, axes), model
+
+
 def logistic_probability_surface(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, points: int = 80
 ) -> DataFrame:
     """Train the logistic model and map its outcome probabilities over deal size and discount."""
-    deals, model = _status_logistic(Outputs(spark, output_dir), data_dir)
-    space = scenarios.feature_space(deals, model, scenarios.GRID_AXES)
+    space, model = _logistic_space(Outputs(spark, output_dir), data_dir, scenarios.GRID_AXES)
     return scenarios.score_grid(space, model, *scenarios.GRID_AXES, points)
 
 
@@ -269,11 +314,20 @@ def logistic_decision_cloud(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, points: int = 6000
 ) -> DataFrame:
     """Train the logistic model and let it predict at random combinations of deal size, discount and quantity."""
-    deals, model = _status_logistic(Outputs(spark, output_dir), data_dir)
-    space = scenarios.feature_space(deals, model, scenarios.CLOUD_AXES)
+    space, model = _logistic_space(Outputs(spark, output_dir), data_dir, scenarios.CLOUD_AXES)
     return scenarios.score_cloud(space, model, scenarios.CLOUD_AXES, points)
 
 
+def backtest_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See whether the logistic model holds up over time: predict each year from the years before it alone.
+
+    Returns each year's log loss and accuracy, and the profit that the model expected beside what was realised.
+    """
+    columns = (_KEY, *STATUS_LINEAR_FEATURES.names, STATUS_LINEAR_FEATURES.label, "deal_size")
+    deals = materialize(labelled_deals(read_table(spark, data_dir, "deals")).select(*columns))
+    return backtest(deals, lambda earlier: fit_status_logistic(earlier, _KEY).model())
+
+
 def compare_outcome_models(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Train all four models on one split, and compare how well each tells won test deals from the rest."""
     deals = _outcome_split(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -53,8 +54,9 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="dealdesk-")
-    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dealdesk-"))
+        folder = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -64,6 +66,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/dealdesk/{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that is the same whenever the ``purpose`` is, so that a later run finds it again."""
+    return f"{shared_folder(spark)}/dealdesk/{hashlib.sha256(purpose.encode()).hexdigest()[:32]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where they outlive any executor."""
     path = scratch_path(df.sparkSession)
@@ -81,8 +88,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def concurrently(spark: SparkSession, *steps: Callable[[], Result], at_once: int = 8) -> list[Result]:
     """Run independent steps side by side, so that the cluster is not idle between the short jobs of one."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
