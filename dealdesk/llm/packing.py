@@ -79,14 +79,17 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = BatchTokenizer(definition.value)
+    """The pieces of a partition. Further copies of a row get a ``salt``, or they would all fill the same shard.
+
+    The salt counts equal rows only, so a repeated task yields the same pieces in whatever order its rows arrive.
+    """
+    tokenizer, copies = BatchTokenizer(definition.value), Counter()
     for docs in (part for batch in batches for part in _slices(batch)):
-        doc_ids, row_numbers = docs["doc_id"].to_pylist(), docs["row_no"].to_pylist()
-        uses, pieces = Counter(doc_ids), []
-        for doc_id, row_no, ids in zip(doc_ids, row_numbers, tokenizer.encode(docs["text"]), strict=True):
+        rows, pieces = zip(*(docs[name].to_pylist() for name in ("doc_id", "row_hash", "partition"))), []
+        for (doc_id, row_hash, partition), ids in zip(rows, tokenizer.encode(docs["text"]), strict=True):
             ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-            # A row that is repeated again and again would otherwise fill a single shard.
-            salt = row_no if uses[doc_id] > 1 else 0
+            salt = (partition << 32) + copies[row_hash] if copies[row_hash] else 0
+            copies[row_hash] += 1
             for start in range(0, len(ids), capacity):
                 piece = ids[start : start + capacity]
                 pieces.append((doc_id, salt, start, len(piece), len(ids), piece.tobytes()))
@@ -137,7 +140,7 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     cut = partial(_cut, definition=definition, capacity=capacity, end_id=end_id)
     pieces = (
-        docs.withColumn("row_no", F.monotonically_increasing_id())
+        docs.withColumns({"row_hash": F.xxhash64("doc_id", "text"), "partition": F.spark_partition_id()})
         .mapInArrow(cut, "doc_id long, salt long, start long, length long, doc_tokens long, ids binary")
         .withColumn("ids_crc32", F.crc32("ids"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "salt", "start", "ids_crc32"), F.lit(shards)))

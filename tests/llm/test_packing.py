@@ -100,5 +100,12 @@ def test_one_repeated_row_is_spread_over_shards(spark, tokenizer_file):
     assert max(Counter(row.sequence_id for row in pieces.collect()).values()) < 300
 
 
+def test_a_task_that_gets_its_rows_in_another_order_packs_alike(spark, tokenizer_file):
+    rows = [(doc_id, prose(n % 7, 5 + n % 7)) for doc_id in (None, 1) for n in range(100)]
+    options = {"capacity": 64, "with_ids": False, "pieces_per_shard": 50}
+    first, again = (pack_documents(documents(spark, order), tokenizer_file, **options) for order in (rows, rows[::-1]))
+    assert rows_of(first) == rows_of(again)
+
+
 def test_an_empty_table(spark, tokenizer_file):
     assert assemble_sequences(pack_documents(documents(spark, []), tokenizer_file)).collect() == []
