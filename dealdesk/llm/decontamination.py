@@ -1,7 +1,7 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Every window of consecutive benchmark words is a pattern of one automaton, which scans each normalised text once.
-The corpus is never shuffled. Words are runs of ASCII digits, letters and non-ASCII characters, with A-Z lower-cased,
+That needs no shuffle. Words are runs of ASCII digits, letters and non-ASCII characters, with A-Z lower-cased,
 so changes to case, punctuation or line breaks do not hide a passage.
 """
 
@@ -11,12 +11,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealdesk.llm.frames import per_row, text_of, unused_name, with_fields
+from dealdesk.operators.sizing import join_lookup
 from dealdesk.session import materialize
 
 WINDOW_WORDS = 10
@@ -99,18 +101,43 @@ def _item_sets(benchmark: DataFrame, fields: Sequence[str], text_bytes: int) ->
         yield [tuple(item) for item in chosen.collect()]
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_of("text"), 256))
+
+
+def _with_earlier(docs: DataFrame, column: str, passes: Sequence[DataFrame]) -> DataFrame:
+    """Add what the ``passes`` (``digest``, ``found``) saw in each text. Each has at most one row per digest."""
+    if not passes:
+        return docs.withColumn(column, F.lit(None).cast(_FINDINGS))
+    digest = unused_name(docs, "digest")
+    lists = [F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("item_ids", "hits")]
+    earlier = reduce(DataFrame.union, passes).groupBy("digest").agg(F.struct(*lists)).toDF(digest, column)
+    return join_lookup(docs.withColumn(digest, _digest()), materialize(earlier), [digest]).drop(digest)
+
+
 def _scanned(
     docs: DataFrame, column: str, benchmark: DataFrame, fields: Sequence[str], window_words: int, text_bytes: int
 ) -> DataFrame:
+    """Add the findings. All passes but the last store only the hits, so the corpus is never written."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
-    docs = docs.withColumn(column, F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_item_sets(benchmark, fields, text_bytes)):
+    text = text_of("text").cast("binary")
+
+    def findings(items: list[tuple], *earlier: Column) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        inputs = text_of("text").cast("binary"), F.col(column)
-        findings = per_row(lambda shared=shared: Scanner(shared.value, window_words).scan, _FINDINGS, *inputs)
-        docs = (materialize(docs) if number else docs).withColumn(column, findings)
-    return docs
+        return per_row(lambda: Scanner(shared.value, window_words).scan, _FINDINGS, text, *earlier)
+
+    def stored_hits(items: list[tuple]) -> DataFrame:
+        # A filter on the rows would be pushed down as a second scan with an automaton of its own.
+        if_hit = F.explode(F.filter(F.array(findings(items)), lambda found: found["n_hit"] > 0))
+        return materialize(docs.select(_digest().alias("digest"), if_hit.alias("found")).distinct())
+
+    item_sets, passes = _item_sets(benchmark, fields, text_bytes), []
+    items = next(item_sets)
+    for following in item_sets:
+        passes.append(stored_hits(items))
+        items = following
+    return _with_earlier(docs, column, passes).withColumn(column, findings(items, F.col(column)))
 
 
 def find_contamination(
@@ -129,7 +156,8 @@ def find_contamination(
 
     Null has no words, in a document or an item. An item without an id hits words but is not listed. Repeated items
     count once, and repeated documents are each judged. An empty benchmark hits nothing. A benchmark of more than
-    ``automaton_text_bytes`` is split over several automata and passes, with the same result.
+    ``automaton_text_bytes`` is split over several automata and passes, with the same result; the texts are then
+    shuffled once if the hits are too many to broadcast.
     """
     column = unused_name(docs, "findings")
     scanned = _scanned(docs, column, benchmark, fields, window_words, automaton_text_bytes)

@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from dealdesk.llm import decontamination
 from dealdesk.llm.decontamination import drop_contaminated, find_contamination
 from dealdesk.operators.sizing import local_table
+from dealdesk.session import materialize
 from tests.llm.corpora import documents, odd_documents, prose, rows_of, with_clashes
 
 
@@ -68,6 +70,24 @@ def test_only_documents_with_a_whole_window_are_dropped(spark):
     assert sorted(row.n_hit for row in find_contamination(docs, items).collect()) == [0] * len(clean) + [10, 30]
 
 
+def test_a_benchmark_of_several_automata_stores_hits_but_no_texts(spark, monkeypatch, as_if_large):
+    stored = []
+
+    def store(df):
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", store)
+    items = [(n, prose(70 + n, 12)) for n in range(8)]
+    leaked = [(None, " | ".join(text for _, text in items))] * 50
+    docs = with_clashes(documents(spark, odd_documents() + leaked), "digest", "found")
+    found = find_contamination(docs, benchmark(spark, items), automaton_text_bytes=250)
+    assert found.columns == [*docs.columns, "n_words", "n_hit", "item_ids", "hits"]
+    counts = sorted((row.n_hit, len(row.item_ids)) for row in found.collect())
+    assert counts == [(0, 0)] * len(odd_documents()) + [(96, 8)] * 50
+    assert len(stored) > 2 and all("text" not in table.columns and table.count() <= 1 for table in stored)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, odd_documents()), benchmark(spark, [])).count() == len(odd_documents())
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
