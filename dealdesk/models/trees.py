@@ -1,53 +1,120 @@
-"""Gradient-boosted trees that predict whether a deal closes, as an MLlib pipeline."""
+"""Gradient-boosted trees that predict whether a deal closes.
+
+Each level of a tree is chosen from histograms that Spark sums over all training rows. Bins, loss and gain are those of
+MLlib's ``GBTClassifier``, and so are the trees, unless two splits gain the same.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealdesk.functions.literals import name_sql
 from dealdesk.functions.randomness import SEED
 from dealdesk.models.base import CLOSE_FEATURES, CLOSE_PROBABILITY, OutcomeModel, training_shards
-from dealdesk.operators.encoding import fit_vocabularies
-from dealdesk.session import shared_folder
+from dealdesk.models.tree_blocks import Split, Tree, close_chances, margins
+from dealdesk.models.tree_examples import BinnedExamples, binned_examples
+from dealdesk.operators.encoding import Encoding, Scale, fit_vocabularies
+from dealdesk.sources.files import read_json, write_json
 
 TREES = 100
 DEPTH = 3
 LEARNING_RATE = 0.1
+MODEL_FILE = "trees.json"
 
-# Every level of every tree is a Spark job, so small shards would mostly add scheduling time.
 _SHARD_ROWS = (10_000, 2_000_000)
+# Gains within this share of each other are equal but for the order of sums, which follows the tasks.
+_TIE = 1e-10
+
+
+def _encoding(lines: Sequence[str]) -> Encoding:
+    return Encoding(dict.fromkeys(CLOSE_FEATURES.numeric, Scale(0.0, 1.0)), {"productline": lines})
 
 
+@dataclass(frozen=True, eq=False)
 class BoostedTrees(OutcomeModel):
-    """A pipeline of product-line indexer, one-hot encoder, assembler and tree ensemble."""
+    """Trees over the unscaled numbers and an indicator for each of the product ``lines``."""
 
     features = CLOSE_FEATURES
     outputs = CLOSE_PROBABILITY
 
-    def __init__(self, pipeline: PipelineModel):
-        self.pipeline = pipeline
+    lines: Sequence[str]
+    trees: Sequence[Tree]
 
     @classmethod
     def load(cls, path: str) -> BoostedTrees:
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        lines, stored = read_json(SparkSession.active(), f"{path}/{MODEL_FILE}")
+        trees = [Tree([[Split(*one) for one in splits] for splits in levels], leaves) for levels, leaves in stored]
+        return cls(lines, trees)
 
     def save(self, path: str) -> None:
         """Write the model with its encoding to a new folder."""
-        self.pipeline.save(path)
+        write_json(SparkSession.active(), f"{path}/{MODEL_FILE}", [self.lines, self.trees])
 
     def transform(self, deals: DataFrame) -> DataFrame:
-        kept = [name for name in deals.columns if name not in self.outputs]
-        return self.pipeline.transform(deals).select(*kept, vector_to_array("_probability")[1].alias("p_close"))
+        (encoded, numbers, places), trees = _encoding(self.lines).compact(deals), self.trees
+
+        def score(*columns: pa.Array) -> pa.Array:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
+            if np.isnan(values).any():
+                raise ValueError("An input is missing or NaN")
+            return pa.array(close_chances(margins(trees, values[:-1], values[-1], 0.0)))
+
+        kept = [name_sql(name) for name in deals.columns if name not in self.outputs]
+        return encoded.select(*kept, F.arrow_udf(score, "double")(*numbers, *places).alias("p_close"))
 
     def feature_importances(self) -> dict[str, float]:
         """Each input's share of the gain of all splits."""
-        indexer, *_, ensemble = self.pipeline.stages
-        names = [*[f"productline_{line}" for line in indexer.labelsArray[0]], *self.features.numeric]
-        return dict(zip(names, ensemble.featureImportances.toArray().tolist(), strict=True))
+        names = _encoding(self.lines).names
+        gains = np.zeros(len(names))
+        for split in (one for tree in self.trees for splits in tree.levels for one in splits):
+            gains[split.place] += split.gain
+        return dict(zip(names, (gains / (gains.sum() or 1)).tolist(), strict=True))
+
+
+def _best_split(node: int, histograms: Sequence[np.ndarray]) -> tuple[Split | None, np.ndarray]:
+    """The split of a node that lowers the squared error most, if any does, and the mean target on either side.
+
+    Its threshold is the last bin that goes left. Indicators win a tie, then earlier numbers, then lower bins.
+    """
+    *numbers, lines = (histogram[..., node] for histogram in histograms)
+    n_rows, total = whole = lines.sum(axis=1)
+    n_left, left = np.hstack([whole[:, None] - lines[:, :-1], *[bins.cumsum(axis=1) for bins in numbers]])
+    means = np.array([left / np.maximum(n_left, 1), (total - left) / np.maximum(n_rows - n_left, 1)])
+    gains = (means[0] - means[1]) ** 2 * n_left * (n_rows - n_left) / max(n_rows, 1)
+    if gains.max() <= np.finfo(float).eps * n_rows:
+        return None, np.full(2, total / max(n_rows, 1))
+    choices = [(place, 0) for place in range(lines.shape[1] - 1)]
+    choices += [(place, last) for place, bins in enumerate(numbers) for last in range(bins.shape[1])]
+    best = np.argmax(gains >= gains.max() * (1 - _TIE))
+    return Split(node, *choices[best], float(gains[best])), means[:, best]
+
+
+def _next_tree(examples: BinnedExamples, trees: Sequence[Tree], depth: int, weight: float) -> Tree:
+    levels = []
+    for level in range(depth):
+        histograms = examples.histograms(trees, levels)
+        splits, means = zip(*[_best_split(node, histograms) for node in range(2**level)])
+        levels.append(list(filter(None, splits)))
+    if not levels:
+        n_rows, total = examples.histograms(trees, levels)[-1].sum(axis=1)
+        means = [total / n_rows]
+    return Tree(levels, (weight * np.concatenate(means)).tolist())
+
+
+def _unbinned(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
+    """The same tree for numbers in place of their bins."""
+
+    def threshold(split: Split) -> float:
+        return float(edges[split.place][split.threshold]) if split.place < len(edges) else 0.0
+
+    return tree._replace(levels=[[one._replace(threshold=threshold(one)) for one in splits] for splits in tree.levels])
 
 
 def fit_close_trees(
@@ -59,19 +126,10 @@ def fit_close_trees(
     seed: int = SEED,
 ) -> BoostedTrees:
     """Fit the trees on unscaled numbers and product-line indicators. An unseen product line sets no indicator."""
-    # MLlib cuts the lineage of its running predictions only if there is a checkpoint folder.
-    shared_folder(train.sparkSession)
-    label = CLOSE_FEATURES.label
-    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as examples:
-        lines = fit_vocabularies(examples, ["productline"])["productline"]
-        indexer = StringIndexerModel.from_labels(lines, "productline", "_line", handleInvalid="keep")
-        # The last slot, which the encoder drops, is the one for unseen lines.
-        encoder = OneHotEncoder(inputCol="_line", outputCol="_indicators").fit(indexer.transform(examples))
-        assembler = VectorAssembler(inputCols=["_indicators", *CLOSE_FEATURES.numeric], outputCol="_inputs")
-        encoding = [indexer, encoder, assembler]
-        classifier = GBTClassifier(
-            featuresCol="_inputs", labelCol=label, maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=seed
-        )
-        ensemble = classifier.fit(PipelineModel(encoding).transform(examples))
-    ensemble.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-    return BoostedTrees(PipelineModel([*encoding, ensemble]))
+    label, grown = CLOSE_FEATURES.label, []
+    with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as shards:
+        lines = fit_vocabularies(shards, ["productline"])["productline"]
+        with binned_examples(shards, _encoding(lines), label, seed) as examples:
+            for _ in range(trees):
+                grown.append(_next_tree(examples, grown, depth, learning_rate if grown else 1.0))
+    return BoostedTrees(lines, [_unbinned(tree, examples.edges) for tree in grown])

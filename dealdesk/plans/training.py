@@ -29,7 +29,7 @@ from dealdesk.models.network_training import (
     continue_training,
     fit_network,
 )
-from dealdesk.models.trees import DEPTH, LEARNING_RATE, TREES, BoostedTrees, fit_close_trees
+from dealdesk.models.trees import DEPTH, LEARNING_RATE, MODEL_FILE, TREES, BoostedTrees, fit_close_trees
 from dealdesk.operators import discounts, evaluation, scenarios
 from dealdesk.operators.features import complete_deals, labelled_deals, priced_deals
 from dealdesk.operators.ordering import with_rank
@@ -87,7 +87,7 @@ def _stored_trees(outputs: Outputs, data_dir: str, trees: int, split: DataFrame
         fit_close_trees(deals.where(_TRAIN), _KEY, **settings).save(folder)
         _holdout(deals).write.parquet(f"{folder}/holdout")
 
-    return _stored_model(outputs, data_dir, "close_trees", (CLOSE_FEATURES, settings), fit_into)
+    return _stored_model(outputs, data_dir, "close_trees", (CLOSE_FEATURES, settings, MODEL_FILE), fit_into)
 
 
 def _export_holdout(outputs: Outputs, deals: DataFrame) -> DataFrame:
