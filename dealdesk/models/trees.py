@@ -1,7 +1,7 @@
 """Gradient-boosted trees that predict whether a deal closes.
 
 Each level of a tree is chosen from histograms that Spark sums over all training rows. Bins, loss and gain are those of
-MLlib's ``GBTClassifier``, and so are the trees, unless two splits gain the same.
+MLlib's ``GBTClassifier``, and so are the trees, unless two splits gain the same. Small tables are left to MLlib.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dealdesk.functions.randomness import SEED
 from dealdesk.models.base import CLOSE_FEATURES, CLOSE_PROBABILITY, OutcomeModel, training_shards
 from dealdesk.models.tree_blocks import Split, Tree, close_chances, margins
 from dealdesk.models.tree_examples import BinnedExamples, binned_examples
+from dealdesk.models.tree_mllib import mllib_trees
 from dealdesk.operators.encoding import Encoding, Scale, fit_vocabularies
 from dealdesk.sources.files import read_json, write_json
 
@@ -27,7 +28,10 @@ DEPTH = 3
 LEARNING_RATE = 0.1
 MODEL_FILE = "trees.json"
 
+# Every level of every tree is a Spark job, so small shards would mostly add scheduling time.
 _SHARD_ROWS = (10_000, 2_000_000)
+# Up to so many rows, a fit's time goes to starting those jobs, which binned blocks do not shorten.
+_MOST_MLLIB_ROWS = 200_000
 # Gains within this share of each other are equal but for the order of sums, which follows the tasks.
 _TIE = 1e-10
 
@@ -129,6 +133,9 @@ def fit_close_trees(
     label, grown = CLOSE_FEATURES.label, []
     with training_shards(train, key, [*CLOSE_FEATURES.names, label], *_SHARD_ROWS, seed) as shards:
         lines = fit_vocabularies(shards, ["productline"])["productline"]
+        if shards.count() <= _MOST_MLLIB_ROWS:
+            settings = {"maxIter": trees, "maxDepth": depth, "stepSize": learning_rate, "seed": seed}
+            return BoostedTrees(lines, mllib_trees(shards, lines, **settings))
         with binned_examples(shards, _encoding(lines), label, seed) as examples:
             for _ in range(trees):
                 grown.append(_next_tree(examples, grown, depth, learning_rate if grown else 1.0))

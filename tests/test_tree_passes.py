@@ -45,9 +45,10 @@ def pipeline(deals):
         return Pipeline(stages=stages).fit(shards)
 
 
-@pytest.fixture(scope="module")
-def model(deals):
+@pytest.fixture(scope="module", params=[0, trees._MOST_MLLIB_ROWS], ids=["as_if_large", "small"])
+def model(request, deals):
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trees, "_MOST_MLLIB_ROWS", request.param)
         for name, limit in {"_PIECE_ROWS": 900, "_FEWEST_TASK_ROWS": 10_000, "_UNCACHED_TREES": 2}.items():
             patch.setattr(tree_examples, name, limit)
         return fit_close_trees(deals, "deal_id", N_TREES)
