@@ -5,8 +5,10 @@ A block is a matrix of ``numbers``, with one column per deal, and the ``places``
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,11 @@ from pyspark import cloudpickle
 # Executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Pair = tuple[int, int]
+
+# A table of so many sums stays in the processor's cache.
+_MOST_CELLS = 40_000
+
 
 class Split(NamedTuple):
     """A row in that ``node`` of a level goes right if its input at that ``place`` is above the ``threshold``."""
@@ -32,7 +39,7 @@ class Tree(NamedTuple):
     leaves: Sequence[float]
 
 
-def _nodes(levels: Sequence[Sequence[Split]], numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+def reached_nodes(levels: Sequence[Sequence[Split]], numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The node below these levels that each row reaches, counted from the left."""
     nodes = np.zeros(len(places), np.min_scalar_type(2 ** len(levels)))
     for splits in levels:
@@ -48,7 +55,7 @@ def margins(trees: Sequence[Tree], numbers: np.ndarray, places: np.ndarray, star
     """Half the log odds that each deal closes, given the ``start`` that earlier trees made."""
     total = np.zeros(len(places)) + start
     for levels, leaves in trees:
-        total += np.take(leaves, _nodes(levels, numbers, places))
+        total += np.take(leaves, reached_nodes(levels, numbers, places))
     return total
 
 
@@ -58,13 +65,32 @@ def close_chances(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-2 * margin))
 
 
-def histograms(
-    levels: Sequence[Sequence[Split]], widths: Sequence[int], bins: np.ndarray, places: np.ndarray, targets: np.ndarray
-) -> np.ndarray:
-    """Rows and summed targets per bin and node. The bins of all numbers follow each other, and then the places."""
-    n_nodes, nodes, found = 2 ** len(levels), _nodes(levels, bins, places), []
-    for values, width in zip([*bins, places], widths, strict=True):
-        n_cells = width * n_nodes
-        cells = (values.astype(np.min_scalar_type(n_cells)) * n_nodes + nodes).astype(np.intp)
-        found.append([np.bincount(cells, amounts, n_cells) for amounts in (None, targets)])
-    return np.hstack(found).reshape(2, -1, n_nodes)
+def covering_groups(pairs: Collection[Pair], widths: Sequence[int]) -> dict[Pair, tuple[int, ...]]:
+    """For each pair of columns a group that holds it. Groups are few, and small unless they are just the pair."""
+    larger = (group for size in range(3, len(widths) + 1) for group in combinations(range(len(widths)), size))
+    choices, groups = [*pairs, *[one for one in larger if math.prod(widths[i] for i in one) <= _MOST_CELLS]], {}
+    while missing := set(pairs) - set(groups):
+        best = max(choices, key=lambda group: len(missing.intersection(combinations(group, 2))))
+        groups |= dict.fromkeys(sorted(missing.intersection(combinations(best, 2))), best)
+    return groups
+
+
+def pair_sums(
+    blocks: Iterable[tuple[Sequence[np.ndarray], np.ndarray]],
+    groups: Mapping[Pair, tuple[int, ...]],
+    widths: Sequence[int],
+    dtype: type,
+) -> dict[Pair, np.ndarray]:
+    """From blocks of columns and amounts: the sums by the values of each pair. A row is added once for each group."""
+    tables = {group: np.zeros([widths[column] for column in group], dtype) for group in set(groups.values())}
+    for columns, amounts in blocks:
+        for (first, *others), table in tables.items():
+            cells = columns[first].astype(np.min_scalar_type(table.size))
+            for column in others:
+                cells *= widths[column]
+                cells += columns[column]
+            np.add.at(table.reshape(-1), cells.astype(np.intp), amounts)
+    return {
+        pair: tables[group].sum(axis=tuple(axis for axis, column in enumerate(group) if column not in pair))
+        for pair, group in groups.items()
+    }

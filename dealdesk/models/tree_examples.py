@@ -6,14 +6,25 @@ import math
 import pickle
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame
-
-from dealdesk.models.tree_blocks import Split, Tree, close_chances, histograms, margins
+from pyspark.sql import functions as F
+
+from dealdesk.models.tree_blocks import (
+    Pair,
+    Split,
+    Tree,
+    close_chances,
+    covering_groups,
+    margins,
+    pair_sums,
+    reached_nodes,
+)
 from dealdesk.operators.encoding import Encoding
 
 # MLlib's defaults: so many bins, whose edges come from a sample of about so many rows.
@@ -24,6 +35,8 @@ _PIECE_ROWS = 32_768
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 100_000, 4_000_000
 # A pass applies the trees that the cached margins lack, so the margins are brought up to date after so many.
 _UNCACHED_TREES = 10
+# With more indicators, the sums for all pairs of inputs would cost more than the pass that they save.
+_MOST_PAIRED_PLACES = 1_000
 
 
 def _probes(rows: DataFrame, share: float, seed: int) -> DataFrame:
@@ -57,13 +70,16 @@ def _edges(probes: np.ndarray, n_expected: float) -> np.ndarray:
 class BinnedExamples:
     """``pieces`` of bins, indicator places, labels as -1 or 1, and the margins of the first ``n_applied`` trees.
 
-    ``edges`` part the bins of each number, and ``widths`` counts those bins and then the places.
+    ``edges`` part the bins of each number, and ``widths`` counts those bins and then the places. ``paired`` has
+    rows and summed targets by the values of every two inputs, for the tree after the first ``n_paired``.
     """
 
     pieces: RDD
     edges: Sequence[np.ndarray]
     widths: Sequence[int]
     n_applied: int = 0
+    paired: dict[Pair, np.ndarray] = field(default_factory=dict)
+    n_paired: int | None = None
 
     def _apply(self, trees: Sequence[Tree]) -> None:
         outdated, recent = self.pieces, trees[self.n_applied :]
@@ -74,20 +90,52 @@ class BinnedExamples:
             outdated.unpersist()
         self.n_applied = len(trees)
 
-    def histograms(self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]]) -> list[np.ndarray]:
-        """For each number and for the places: rows and summed targets per bin and node of the tree after ``trees``.
+    def _sums(
+        self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]], pairs: Sequence[Pair], count_rows: bool
+    ) -> dict[Pair, np.ndarray]:
+        """One pass that sums the targets by pairs of columns, which are the numbers, the place and the node.
 
         The targets of the first tree are the labels, and those of later ones the downhill slopes of the log loss.
+        Rows are counted in the imaginary part, so that one addition serves both.
         """
         if len(trees) - self.n_applied >= _UNCACHED_TREES:
             self._apply(trees)
-        recent, is_first, widths = trees[self.n_applied :], not trees, self.widths
+        recent, is_first, widths = trees[self.n_applied :], not trees, [*self.widths, 2 ** len(levels)]
+        groups, per_row = covering_groups(pairs, widths), 1j if count_rows else 0.0
 
-        def totals(bins: np.ndarray, places: np.ndarray, signs: np.ndarray, start: np.ndarray) -> np.ndarray:
+        def block(bins: np.ndarray, places: np.ndarray, signs: np.ndarray, start: np.ndarray) -> tuple:
             targets = signs if is_first else 4 * signs * close_chances(-signs * margins(recent, bins, places, start))
-            return histograms(levels, widths, bins, places, targets)
+            return [*bins, places, reached_nodes(levels, bins, places)], targets + per_row
+
+        def totals(own: Iterator[tuple]) -> list[dict[Pair, np.ndarray]]:
+            return [pair_sums((block(*piece) for piece in own), groups, widths, type(per_row))]
+
+        return self.pieces.mapPartitions(totals).reduce(lambda one, other: {at: one[at] + other[at] for at in one})
+
+    def _upper_histograms(self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]]) -> list[np.ndarray]:
+        """Down to the root's children a node depends on a single input, so one pass over pairs serves both levels."""
+        columns = range(len(self.widths))
+        if self.n_paired != len(trees):
+            known = self.paired
+            sums = self._sums(trees, [], list(combinations(columns, 2)), count_rows=not known)
+            self.paired = {at: np.array([known[at][0] if known else one.imag, one.real]) for at, one in sums.items()}
+            self.n_paired = len(trees)
+        root = min([split.place for splits in levels for split in splits] + [columns[-1]])
+        values = np.arange(self.widths[root])
+        in_node = np.eye(2 ** len(levels))[reached_nodes(levels, np.tile(values, (columns[-1], 1)), values)]
+        before = [self.paired[column, root] for column in columns[:root]]
+        after = [self.paired[root, column].swapaxes(1, 2) for column in columns[root + 1 :]]
+        found = [table @ in_node for table in before + after]
+        found.insert(root, (before + after)[0].sum(axis=1)[..., None] * in_node)
+        return found
 
-        return np.split(self.pieces.map(lambda piece: totals(*piece)).reduce(np.add), np.cumsum(widths[:-1]), axis=1)
+    def histograms(self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]]) -> list[np.ndarray]:
+        """For each number and for the places: rows and summed targets per bin and node of the tree after ``trees``."""
+        if len(levels) <= 1 and self.widths[-1] <= _MOST_PAIRED_PLACES:
+            return self._upper_histograms(trees, levels)
+        pairs = [(column, len(self.widths)) for column in range(len(self.widths))]
+        sums = self._sums(trees, levels, pairs, count_rows=True)
+        return [np.array([sums[pair].imag, sums[pair].real]) for pair in pairs]
 
 
 @contextmanager
@@ -103,7 +151,8 @@ def binned_examples(shards: DataFrame, encoding: Encoding, label: str, seed: int
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (parts := list(filter(len, parts))):
             return
-        labels, lines, *values = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
+        cells = np.concatenate([part.column(0).flatten().to_numpy(zero_copy_only=False) for part in parts])
+        labels, lines, *values = cells.reshape(sum(map(len, parts)), -1).T.copy()
         if any(np.isnan(column).any() for column in values) or not np.isin(labels, (0, 1)).all():
             raise ValueError(f"An input is missing or NaN, or {label} is neither 0 nor 1")
         bins = np.array([own.searchsorted(column).astype(np.uint8) for own, column in zip(edges, values)])
@@ -113,7 +162,9 @@ def binned_examples(shards: DataFrame, encoding: Encoding, label: str, seed: int
         for turn, piece in enumerate(pieces, TaskContext.get().partitionId() * n_pieces):
             yield pa.record_batch({"partition": [turn % tasks], "piece": [pickle.dumps((*piece, 0.0))]})
 
-    dealt = encoded.select(label, *places, *numbers).mapInArrow(cut, "partition bigint, piece binary").rdd
+    # Spark hands over one array faster than as many columns.
+    rows = encoded.select(F.array(F.col(label).cast("double"), *places, *numbers).alias("row"))
+    dealt = rows.mapInArrow(cut, "partition bigint, piece binary").rdd
     pieces = dealt.partitionBy(tasks, int).values().map(pickle.loads).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     examples = BinnedExamples(pieces, edges, [*[len(own) + 1 for own in edges], width])
     try:

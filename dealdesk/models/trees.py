@@ -28,7 +28,7 @@ DEPTH = 3
 LEARNING_RATE = 0.1
 MODEL_FILE = "trees.json"
 
-# Every level of every tree is a Spark job, so small shards would mostly add scheduling time.
+# Every tree takes several Spark jobs, so small shards would mostly add scheduling time.
 _SHARD_ROWS = (10_000, 2_000_000)
 # Up to so many rows, a fit's time goes to starting those jobs, which binned blocks do not shorten.
 _MOST_MLLIB_ROWS = 200_000
