@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dealdesk.functions.numeric import add_up, is_finite, share_of
 from dealdesk.functions.probability import DECISION_THRESHOLD, likeliest, probability_of, surprise
 from dealdesk.operators.binning import with_bin, with_empty_bins
-from dealdesk.operators.ordering import range_cuts, running_sum, with_preceding
+from dealdesk.operators.ordering import range_cuts, running_sum, with_preceding, with_range
 
 OUTCOME_PROBABILITIES = ("p_lost", "p_pending", "p_won")
 ROC_THRESHOLDS = 200
@@ -63,11 +63,20 @@ def _kind_counts(is_positive: Column) -> list[Column]:
 def roc_auc(scored: DataFrame, is_positive: Column, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve: the share of positive-negative pairs in the right order.
 
-    Ties count half. No pairs are formed: each distinct score only needs the count of negatives below it.
+    Ties count half. No pairs are formed: each distinct score only needs the count of negatives below it. Each range
+    of scores is reduced to one row, and those rows then give the pairs between ranges, so scores are grouped only once.
     """
+    below, lower = {"lower": running_sum(F.col("negatives"))}, F.coalesce("lower", F.lit(0)).cast("double")
     per_score = scored.groupBy(*by, score).agg(*_kind_counts(is_positive))
-    ranked = with_preceding(per_score, score, range_cuts(scored, score), {"lower": running_sum(F.col("negatives"))}, by)
-    ordered_pairs = F.sum(F.col("positives") * (F.coalesce("lower", F.lit(0)) + F.col("negatives") / 2))
+    ranged, part = with_range(per_score, score, range_cuts(scored, score), "_range"), [*by, "_range"]
+    within = with_preceding(ranged, score, [], below, part)
+    per_range = within.groupBy(*part).agg(
+        F.sum(F.col("positives") * (lower + F.col("negatives") / 2)).alias("inner_pairs"),
+        F.sum("positives").alias("positives"),
+        F.sum("negatives").alias("negatives"),
+    )
+    ranked = with_preceding(per_range, "_range", [], below, by)
+    ordered_pairs = F.sum(F.col("inner_pairs") + F.col("positives") * lower)
     return ranked.groupBy(*by).agg(
         F.sum("positives").alias("n_positive"),
         F.sum("negatives").alias("n_negative"),

@@ -60,6 +60,13 @@ def random_bits_cuts(n_rows: int) -> list[float]:
     return [(cut / ranges - 0.5) * 2.0**64 for cut in range(1, ranges)]
 
 
+def with_range(df: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of the range between ``cuts`` in which a numeric column lies."""
+    if not cuts:
+        return df.withColumn(name, F.lit(0.0))
+    return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=name).transform(df)
+
+
 def with_preceding(
     df: DataFrame, order: str, cuts: Sequence[float], columns: Mapping[str, Running], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -77,10 +84,9 @@ def with_preceding(
     if not cuts:
         return df.withColumns(over_earlier(values, by, order))
 
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="_range")
     # One struct key lets the window and the join share a shuffle, and makes null groups match.
     part = F.struct(*by, "_range").alias("_part")
-    ranged = bucketizer.transform(df)
+    ranged = with_range(df, order, cuts, "_range")
     totals = ranged.groupBy(*by, "_range").agg(*[columns[name].aggregate(values[name]).alias(name) for name in columns])
     carried = over_earlier({name: F.col(name) for name in columns}, by, "_range")
     carry = totals.select(part, *[value.alias(f"_carry_{name}") for name, value in carried.items()])
