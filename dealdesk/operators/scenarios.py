@@ -20,7 +20,7 @@ from dealdesk.operators.evaluation import OUTCOME_PROBABILITIES
 from dealdesk.operators.features import DISCOUNT
 from dealdesk.operators.sampling import COMMON_RANGE, bootstrap, jitter, redraw_uniform
 from dealdesk.operators.typical import typical_row
-from dealdesk.session import materialize
+from dealdesk.session import concurrently, materialize
 
 SWEEP_DISCOUNTS = tuple(range(-5, 41, 5))
 STRESS_DISCOUNT = 50.0
@@ -156,12 +156,13 @@ def risk_study(deals: DataFrame, model: OutcomeModel, key: str) -> DataFrame:
         return scored.groupBy(discount.alias("discount_lo"), discount.alias("discount_hi")).agg(*measures)
 
     parts = {
-        "observed": binned(with_profit(model.transform(deals))),
-        "portfolio": binned(perturbed_portfolio(deals, model, key)),
-        "sweep": averaged(scenario_sweep(deals, model, key), F.col("discount")),
-        "stress": averaged(stress_test(deals, model, key), F.lit(STRESS_DISCOUNT)),
+        "observed": lambda: binned(with_profit(model.transform(deals))),
+        "portfolio": lambda: binned(perturbed_portfolio(deals, model, key)),
+        "sweep": lambda: averaged(scenario_sweep(deals, model, key), F.col("discount")),
+        "stress": lambda: averaged(stress_test(deals, model, key), F.lit(STRESS_DISCOUNT)),
     }
-    labelled = [part.select(F.lit(name).alias("scenario"), "*") for name, part in parts.items()]
+    prepared = concurrently(deals.sparkSession, *parts.values())
+    labelled = [part.select(F.lit(name).alias("scenario"), "*") for name, part in zip(parts, prepared)]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
