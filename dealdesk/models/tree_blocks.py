@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ Pair = tuple[int, int]
 
 # A table of so many sums stays in the processor's cache.
 _MOST_CELLS = 40_000
+# Several trees share one table of summed leaves, so that a row is looked up once for all of them.
+_MOST_JOINT_LEAVES = 512
 
 
 class Split(NamedTuple):
@@ -39,26 +42,48 @@ class Tree(NamedTuple):
     leaves: Sequence[float]
 
 
-def reached_nodes(levels: Sequence[Sequence[Split]], numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The node below these levels that each row reaches, counted from the left."""
-    nodes = np.zeros(len(places), np.min_scalar_type(2 ** len(levels)))
+def _comparisons(numbers: np.ndarray, places: np.ndarray) -> Callable[[int, float], np.ndarray]:
+    """Tells which rows have an input above a threshold. Many splits ask the same, so the answers are kept."""
+    return cache(lambda place, threshold: numbers[place] > threshold if place < len(numbers) else places == place)
+
+
+def _descend(levels: Sequence[Sequence[Split]], above: Callable[[int, float], np.ndarray], n_rows: int) -> np.ndarray:
+    nodes = np.zeros(n_rows, np.min_scalar_type(2 ** len(levels)))
     for splits in levels:
-        goes_right = np.zeros(len(places), bool)
+        below = nodes + nodes
         for node, place, threshold, _ in splits:
-            goes_right |= (nodes == node) & (numbers[place] > threshold if place < len(numbers) else places == place)
-        nodes += nodes
-        nodes += goes_right.view(np.uint8)
+            below += ((nodes == node) & above(place, threshold)).view(np.uint8)
+        nodes = below
     return nodes
 
 
+def reached_nodes(levels: Sequence[Sequence[Split]], numbers: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The node below these levels that each row reaches, counted from the left."""
+    return _descend(levels, _comparisons(numbers, places), len(places))
+
+
 def margins(trees: Sequence[Tree], numbers: np.ndarray, places: np.ndarray, start: np.ndarray | float) -> np.ndarray:
     """Half the log odds that each deal closes, given the ``start`` that earlier trees made."""
-    total = np.zeros(len(places)) + start
-    for levels, leaves in trees:
-        total += np.take(leaves, reached_nodes(levels, numbers, places))
+    total, above = np.full(len(places), start, float), _comparisons(numbers, places)
+    sums, cells = np.zeros(1), np.uint8(0)
+    for number, (levels, leaves) in enumerate(trees, 1):
+        sums = np.add.outer(sums, leaves).ravel()
+        cells = cells.astype(np.min_scalar_type(len(sums))) * len(leaves) + _descend(levels, above, len(places))
+        if number == len(trees) or len(sums) * len(trees[number].leaves) > _MOST_JOINT_LEAVES:
+            total += sums.take(cells.astype(np.intp), mode="clip")
+            sums, cells = np.zeros(1), np.uint8(0)
     return total
 
 
+def downhill_slopes(margin: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """How fast each deal's log loss falls as its margin rises, for labels of -1 or 1."""
+    odds = margin * (2 * signs)
+    with np.errstate(over="ignore"):
+        np.exp(odds, out=odds)
+    odds += 1.0
+    return np.divide(4 * signs, odds, out=odds)
+
+
 def close_chances(margin: np.ndarray) -> np.ndarray:
     """The probabilities that margins stand for."""
     with np.errstate(over="ignore"):
