@@ -19,12 +19,13 @@ from dealdesk.models.tree_blocks import (
     Pair,
     Split,
     Tree,
-    close_chances,
     covering_groups,
+    downhill_slopes,
     margins,
     pair_sums,
     reached_nodes,
 )
+from dealdesk.models.workers import settle_worker
 from dealdesk.operators.encoding import Encoding
 
 # MLlib's defaults: so many bins, whose edges come from a sample of about so many rows.
@@ -66,6 +67,16 @@ def _edges(probes: np.ndarray, n_expected: float) -> np.ndarray:
     return np.array(edges)
 
 
+def _smaller_children(splits: Sequence[Split], parents: Sequence[np.ndarray]) -> np.ndarray:
+    """For each node of a level with these histograms, the child that its split gives fewer rows."""
+    *numbers, lines = (histogram[0] for histogram in parents)
+    n_rows = lines.sum(axis=0)
+    n_right = np.zeros(len(n_rows))
+    for node, place, last, _ in splits:
+        n_right[node] = numbers[place][last + 1 :, node].sum() if place < len(numbers) else lines[place, node]
+    return 2 * np.arange(len(n_rows)) + (2 * n_right <= n_rows)
+
+
 @dataclass
 class BinnedExamples:
     """``pieces`` of bins, indicator places, labels as -1 or 1, and the margins of the first ``n_applied`` trees.
@@ -91,7 +102,12 @@ class BinnedExamples:
         self.n_applied = len(trees)
 
     def _sums(
-        self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]], pairs: Sequence[Pair], count_rows: bool
+        self,
+        trees: Sequence[Tree],
+        levels: Sequence[Sequence[Split]],
+        pairs: Sequence[Pair],
+        count_rows: bool,
+        only_nodes: Sequence[int] = (),
     ) -> dict[Pair, np.ndarray]:
         """One pass that sums the targets by pairs of columns, which are the numbers, the place and the node.
 
@@ -104,10 +120,16 @@ class BinnedExamples:
         groups, per_row = covering_groups(pairs, widths), 1j if count_rows else 0.0
 
         def block(bins: np.ndarray, places: np.ndarray, signs: np.ndarray, start: np.ndarray) -> tuple:
-            targets = signs if is_first else 4 * signs * close_chances(-signs * margins(recent, bins, places, start))
-            return [*bins, places, reached_nodes(levels, bins, places)], targets + per_row
+            nodes = reached_nodes(levels, bins, places)
+            if only_nodes:
+                rows = np.flatnonzero(np.any([nodes == node for node in only_nodes], axis=0))
+                bins, places, signs, nodes = (one.take(rows, -1, mode="clip") for one in (bins, places, signs, nodes))
+                start = start.take(rows, mode="clip") if np.ndim(start) else start
+            targets = signs if is_first else downhill_slopes(margins(recent, bins, places, start), signs)
+            return [*bins, places, nodes], targets + per_row
 
         def totals(own: Iterator[tuple]) -> list[dict[Pair, np.ndarray]]:
+            settle_worker()
             return [pair_sums((block(*piece) for piece in own), groups, widths, type(per_row))]
 
         return self.pieces.mapPartitions(totals).reduce(lambda one, other: {at: one[at] + other[at] for at in one})
@@ -129,14 +151,32 @@ class BinnedExamples:
         found.insert(root, (before + after)[0].sum(axis=1)[..., None] * in_node)
         return found
 
-    def histograms(self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]]) -> list[np.ndarray]:
-        """For each number and for the places: rows and summed targets per bin and node of the tree after ``trees``."""
-        if len(levels) <= 1 and self.widths[-1] <= _MOST_PAIRED_PLACES:
-            return self._upper_histograms(trees, levels)
+    def _node_histograms(
+        self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]], only_nodes: Sequence[int] = ()
+    ) -> list[np.ndarray]:
         pairs = [(column, len(self.widths)) for column in range(len(self.widths))]
-        sums = self._sums(trees, levels, pairs, count_rows=True)
+        sums = self._sums(trees, levels, pairs, count_rows=True, only_nodes=only_nodes)
         return [np.array([sums[pair].imag, sums[pair].real]) for pair in pairs]
 
+    def histograms(
+        self, trees: Sequence[Tree], levels: Sequence[Sequence[Split]], parents: Sequence[np.ndarray] = ()
+    ) -> list[np.ndarray]:
+        """For each number and for the places: rows and summed targets per bin and node of the tree after ``trees``.
+
+        Given the histograms of the ``parents``, only the smaller child of each is summed, and the other is the rest.
+        """
+        if len(levels) <= 1 and self.widths[-1] <= _MOST_PAIRED_PLACES:
+            return self._upper_histograms(trees, levels)
+        if not parents:
+            return self._node_histograms(trees, levels)
+        smaller = _smaller_children(levels[-1], parents)
+        found = self._node_histograms(trees, levels, smaller.tolist())
+        for own, parent in zip(found, parents):
+            own[..., smaller ^ 1] = parent - own[..., smaller]
+            # An empty bin would otherwise keep the rounding error of the difference.
+            own[1, own[0] == 0] = 0
+        return found
+
 
 @contextmanager
 def binned_examples(shards: DataFrame, encoding: Encoding, label: str, seed: int) -> Iterator[BinnedExamples]:

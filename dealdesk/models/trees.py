@@ -101,9 +101,9 @@ def _best_split(node: int, histograms: Sequence[np.ndarray]) -> tuple[Split | No
 
 
 def _next_tree(examples: BinnedExamples, trees: Sequence[Tree], depth: int, weight: float) -> Tree:
-    levels = []
+    levels, histograms = [], []
     for level in range(depth):
-        histograms = examples.histograms(trees, levels)
+        histograms = examples.histograms(trees, levels, histograms)
         splits, means = zip(*[_best_split(node, histograms) for node in range(2**level)])
         levels.append(list(filter(None, splits)))
     if not levels:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from dealdesk.models import trees
-from dealdesk.models.tree_blocks import Split, Tree
+from dealdesk.models.tree_blocks import Split, Tree, reached_nodes
 from dealdesk.models.tree_examples import BinnedExamples
 
 BINS = (32, 32, 32, 32, 12, 1)
@@ -40,3 +40,23 @@ def test_histograms_hold_every_row_whatever_the_root_splits_on(spark, n_places):
                 cells = 2 * values.astype(int) + goes_right
                 expected = [np.bincount(cells, amounts, found[0].size) for amounts in (None, targets)]
                 assert np.allclose(found.reshape(2, -1), expected, rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("children", [[Split(0, 1, 3, 1), Split(1, 8, 0, 1)], [Split(1, 2, 25, 1)], []])
+def test_only_the_smaller_children_are_summed_and_the_rest_follows(spark, children):
+    examples, bins, places, signs = made_up(spark, 18)
+    earlier, levels = [Tree([], [0.3])], [[Split(0, 0, 9, 1)], children]
+    parents, passes, sums = examples.histograms(earlier, levels[:1]), [], examples._sums
+
+    def recorded(*arguments, **options):
+        passes.append(sums(*arguments, **options))
+        return passes[-1]
+
+    with mock.patch.object(examples, "_sums", recorded):
+        histograms = examples.histograms(earlier, levels, parents)
+    nodes, targets = reached_nodes(levels, bins, places), 4 * signs / (1 + np.exp(0.6 * signs))
+    n_smaller = np.bincount(nodes, minlength=4).reshape(2, 2).min(axis=1).sum()
+    assert [one[0, 7].imag.sum() for one in passes] == [n_smaller]
+    for values, found in zip([*bins, places], histograms, strict=True):
+        expected = [np.bincount(4 * values.astype(int) + nodes, amounts, found[0].size) for amounts in (None, targets)]
+        assert np.allclose(found.reshape(2, -1), expected, rtol=0, atol=1e-9)
